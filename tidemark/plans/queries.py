@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tidemark import contract as C
 from tidemark.functions import mercator_x, mercator_y
-from tidemark.operators import fuse, quality, spatial
-from tidemark.session import run_dir
+from tidemark.operators import covariates, fuse, quality, samples, spatial
+from tidemark.session import cut_lineage, run_dir
 from tidemark.sources.tables import read_table
 
 
@@ -136,3 +136,95 @@ def nearest_port_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbor_density_15km(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.neighbor_density(typed_sites(spark, data_dir))
+
+
+# ---------------------------------------------------------------- samples
+
+def site_sample_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return samples.site_sample_means(read_table(spark, data_dir, "grain_samples"))
+
+
+def fallback_sample_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return samples.fallback_sample_means(read_table(spark, data_dir, "grain_samples"))
+
+
+def isotope_site_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return samples.isotope_site_means(read_table(spark, data_dir, "isotope_samples"))
+
+
+def _materialised_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cut_lineage(merged_sites(spark, data_dir))
+
+
+def fill_hierarchical_fines(spark: SparkSession, data_dir: str) -> DataFrame:
+    grain = read_table(spark, data_dir, "grain_samples")
+    out = samples.fill_hierarchical(
+        _materialised_merged(spark, data_dir), samples.site_sample_means(grain),
+        samples.fallback_sample_means(grain), "percent_fines", C.DEFAULT_PERCENT_FINES,
+    )
+    return out.select("source_rank", "record_no", "percent_fines", F.col("percent_fines_tier").alias("tier"))
+
+
+def join_isotope_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    means = samples.isotope_site_means(read_table(spark, data_dir, "isotope_samples"))
+    out = samples.join_isotope_signatures(_materialised_merged(spark, data_dir), means)
+    return out.select("source_rank", "record_no", "d13C", "d15N", F.col("isotope_matched").alias("matched"))
+
+
+def enrich_sample_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = samples.enrich_sample_measures(
+        _materialised_merged(spark, data_dir),
+        read_table(spark, data_dir, "grain_samples"),
+        read_table(spark, data_dir, "isotope_samples"),
+    )
+    return out.select("source_rank", "record_no", "site_id", "percent_fines", "percent_oc", "d13C", "d15N")
+
+
+# ---------------------------------------------------------------- covariates
+
+def trailing_station_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return covariates.trailing_station_means(
+        read_table(spark, data_dir, "stations"), read_table(spark, data_dir, "station_readings")
+    )
+
+
+def region_station_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return covariates.region_station_covariates(
+        read_table(spark, data_dir, "stations"), read_table(spark, data_dir, "station_readings")
+    )
+
+
+def grid_box_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    cells = covariates.site_cells(typed_sites(spark, data_dir))
+    return covariates.grid_box_means(cells, read_table(spark, data_dir, "ocean_grid")).drop("ki", "kj")
+
+
+def site_ocean_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = covariates.site_ocean_covariates(
+        merged_sites(spark, data_dir),
+        read_table(spark, data_dir, "ocean_grid"),
+        read_table(spark, data_dir, "stations"),
+        read_table(spark, data_dir, "station_readings"),
+    )
+    return out.select("source_rank", "record_no", "sea_surface_temperature_c", "sea_surface_salinity_pss",
+                      "buoy_temperature_c", "buoy_salinity_pss")
+
+
+def parse_covariate_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    return covariates.parse_covariate_cache(read_table(spark, data_dir, "covariate_cache"))
+
+
+def covariate_cache_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return covariates.covariate_cache_misses(
+        typed_sites(spark, data_dir), read_table(spark, data_dir, "covariate_cache")
+    )
+
+
+def refresh_ocean_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeds a fresh store from the landed lookup, then refreshes it incrementally."""
+    store = f"{run_dir(spark, 'refresh_ocean_covariates')}/store"
+    read_table(spark, data_dir, "covariate_cache").write.parquet(store)
+    out = covariates.refresh_ocean_covariates(
+        typed_sites(spark, data_dir), read_table(spark, data_dir, "ocean_grid"), store
+    )
+    return _write_and_read(out, f"{store}_result")
