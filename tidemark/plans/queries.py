@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark import contract as C
 from tidemark.functions import mercator_x, mercator_y
-from tidemark.operators import covariates, fuse, quality, samples, spatial
+from tidemark.operators import covariates, fuse, polygons, quality, samples, spatial
 from tidemark.session import cut_lineage, run_dir
 from tidemark.sources.tables import read_table
 
@@ -228,3 +228,33 @@ def refresh_ocean_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
         typed_sites(spark, data_dir), read_table(spark, data_dir, "ocean_grid"), store
     )
     return _write_and_read(out, f"{store}_result")
+
+
+# ---------------------------------------------------------------- polygons
+
+def normalize_polygon_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return polygons.normalize_polygon_features(
+        read_table(spark, data_dir, "habitat_polygons"), read_table(spark, data_dir, "sediment_polygons"))
+
+
+def polygons_to_mercator(spark: SparkSession, data_dir: str) -> DataFrame:
+    return polygons.polygons_to_mercator(
+        read_table(spark, data_dir, "habitat_polygons"), read_table(spark, data_dir, "sediment_polygons"))
+
+
+def polygon_centroid_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return polygons.polygon_centroid_area(read_table(spark, data_dir, "habitat_polygons")).select(
+        "feature_no", "mercator_area_m2", "latitude", "longitude", "habitat_area_ha")
+
+
+def recode_sediment_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return polygons.recode_sediment_classes(read_table(spark, data_dir, "sediment_polygons"))
+
+
+def nearest_sediment_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
+    return polygons.nearest_sediment_polygon(
+        read_table(spark, data_dir, "habitat_polygons"), read_table(spark, data_dir, "sediment_polygons"))
+
+
+def sequential_polygon_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return polygons.sequential_polygon_ids(read_table(spark, data_dir, "habitat_polygons"))
