@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark import contract as C
 from tidemark.functions import mercator_x, mercator_y
-from tidemark.operators import covariates, fuse, polygons, quality, samples, spatial
+from tidemark.operators import covariates, diagnostics, features, fuse, models, polygons, quality, samples, spatial
 from tidemark.session import cut_lineage, run_dir
 from tidemark.sources.tables import read_table
 
@@ -258,3 +258,108 @@ def nearest_sediment_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequential_polygon_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return polygons.sequential_polygon_ids(read_table(spark, data_dir, "habitat_polygons"))
+
+
+# ---------------------------------------------------------------- diagnostics of the stand-in predictions
+
+def _baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cut_lineage(spatial.donor_baseline_predictions(typed_sites(spark, data_dir)))
+
+
+def baseline_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.regression_metrics(_baseline(spark, data_dir))
+
+
+def residual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.residual_summary(_baseline(spark, data_dir))
+
+
+def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.residual_histogram(_baseline(spark, data_dir))
+
+
+def residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.residual_density(_baseline(spark, data_dir))
+
+
+# ---------------------------------------------------------------- features
+
+def one_hot_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.one_hot_long(typed_sites(spark, data_dir).transform(fuse.fill_unknown_sediment))
+
+
+def _median_columns() -> list[str]:
+    return ["latitude", "longitude", "measurement_depth_cm", "survey_year", "sequestration_rate_gCm2yr"]
+
+
+def median_fill_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    cols = _median_columns()
+    return features.median_fill(typed_sites(spark, data_dir), cols).select("record_no", *cols, "filled_count")
+
+
+def approx_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    cols = _median_columns()
+    return features.median_fill(typed_sites(spark, data_dir), cols, approximate=True).select(
+        "record_no", *cols, "filled_count")
+
+
+def spatial_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.spatial_clusters(typed_sites(spark, data_dir))
+
+
+# ---------------------------------------------------------------- models on the seed records
+
+def _training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cut_lineage(fuse.load_site_records(read_table(spark, data_dir, "site_records")))
+
+
+def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    sites = _training_frame(spark, data_dir)
+    train = sites.where(~F.col("is_carbon_gap"))
+    imp = models.Imputer.fit(train, models.BASIC_FEATURES)
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"),
+                               F.coalesce(F.col(f).cast("double"), F.lit(imp.medians[f])).alias("value"))
+                      for f in imp.kept])
+    return sites.select("record_no", (~F.col("is_carbon_gap")).alias("is_training"), F.explode(pairs).alias("_p")) \
+        .select("record_no", "_p.feature", "_p.value", "is_training")
+
+
+def _fit_on_seed(spark: SparkSession, data_dir: str, members: list[str]) -> DataFrame:
+    sites = _training_frame(spark, data_dir)
+    train = sites.where(~F.col("is_carbon_gap"))
+    out, _, _ = models.fit_predict(train, sites, models.BASIC_FEATURES, C.TARGET, members, ["record_no"])
+    return out
+
+
+def random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _fit_on_seed(spark, data_dir, [models.FOREST])
+    return out.select("record_no", F.col(f"pred_{models.FOREST}").alias("prediction"))
+
+
+def boosted_trees_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = [f"gbt_{p}" for p in models.GBT_PRESETS]
+    out = cut_lineage(_fit_on_seed(spark, data_dir, names))
+    parts = [out.select(F.lit(p).alias("preset"), "record_no", F.col(f"pred_gbt_{p}").alias("prediction"))
+             for p in models.GBT_PRESETS]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+def voting_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    members = models.ENSEMBLE
+    out = _fit_on_seed(spark, data_dir, members)
+    return out.select("record_no", models.mean_of([f"pred_{m}" for m in members]).alias("prediction"),
+                      F.lit(len(members)).cast("int").alias("member_count"))
+
+
+def cross_val_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    sites = _training_frame(spark, data_dir).where(~F.col("is_carbon_gap"))
+    out = models.cross_val_predict(sites, "record_no", models.BASIC_FEATURES, C.TARGET, [models.FOREST], k=5)
+    return out.select("record_no", "fold", "actual", F.col(f"pred_{models.FOREST}").alias("prediction"))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    sites = _training_frame(spark, data_dir).where(~F.col("is_carbon_gap"))
+    return models.feature_importance(sites, models.BASIC_FEATURES, C.TARGET)
