@@ -66,9 +66,17 @@ def one_hot_wide(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Adds one boolean column ``<column>_<value>`` per observed level (names sanitised)."""
     columns = columns or ONE_HOT_COLUMNS
     new = {}
+    taken = {c.lower() for c in df.columns}
     for c in columns:
         for v in vocabulary(df, c):
-            new[safe_name(f"{c}_{v}")] = F.coalesce(F.col(c) == F.lit(v), F.lit(False))
+            # Spark resolves names without case, so variants such as 'Kelp' and
+            # 'kelp ' get numbered suffixes instead of colliding.
+            base = name = safe_name(f"{c}_{v}")
+            i = 2
+            while name.lower() in taken:
+                name, i = f"{base}_{i}", i + 1
+            taken.add(name.lower())
+            new[name] = F.coalesce(F.col(c) == F.lit(v), F.lit(False))
     return df.withColumns(new) if new else df
 
 
@@ -123,4 +131,5 @@ def spatial_clusters(
 def select_features(df: DataFrame, prefixes: list[str] | None = None, excludes: list[str] | None = None) -> list[str]:
     prefixes = prefixes or FEATURE_PREFIXES
     excludes = excludes if excludes is not None else FEATURE_EXCLUDES
-    return [c for c in df.columns if c.startswith(tuple(prefixes)) and c not in excludes]
+    numeric = {"double", "float", "int", "bigint", "smallint", "tinyint", "boolean"}
+    return [c for c, t in df.dtypes if c.startswith(tuple(prefixes)) and c not in excludes and t in numeric]

@@ -14,6 +14,9 @@ from tidemark import contract as C
 from tidemark.functions import mercator_x, mercator_y
 from tidemark.operators import covariates, diagnostics, features, fuse, models, polygons, quality, samples, spatial
 from tidemark.session import cut_lineage, run_dir
+from tidemark.plans import jobs
+from tidemark.sources.csv import read_csv, write_csv
+from tidemark.streaming import readings
 from tidemark.sources.tables import read_table
 
 
@@ -363,3 +366,88 @@ def cross_val_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = _training_frame(spark, data_dir).where(~F.col("is_carbon_gap"))
     return models.feature_importance(sites, models.BASIC_FEATURES, C.TARGET)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    schema = read_table(spark, data_dir, "station_readings").schema
+    return readings.telemetry_stream(spark, data_dir.rstrip("/"), schema, file_glob="station_readings.parquet")
+
+
+def ingest_station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.ingest_station_readings(
+        spark, _telemetry(spark, data_dir), read_table(spark, data_dir, "stations"),
+        run_dir(spark, "ingest_station_readings"))
+
+
+def stream_station_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.stream_station_daily_means(
+        spark, _telemetry(spark, data_dir), read_table(spark, data_dir, "stations"),
+        run_dir(spark, "stream_station_daily_means"))
+
+
+# ---------------------------------------------------------------- composite jobs
+
+def _tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:
+    return {n: read_table(spark, data_dir, n) for n in names}
+
+
+def polygons_to_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proxy site rows; the unified table with them appended at rank 2 is written too."""
+    seed = typed_sites(spark, data_dir)
+    proxies = cut_lineage(jobs.polygons_to_sites(
+        read_table(spark, data_dir, "habitat_polygons"), read_table(spark, data_dir, "sediment_polygons"), seed))
+    unified = fuse.merge_site_sources(
+        read_table(spark, data_dir, "site_records"), read_table(spark, data_dir, "core_surveys"),
+        read_table(spark, data_dir, "carbon_surveys"),
+        extra=[(C.RANK_POLYGONS, jobs.proxy_site_frame(proxies))],
+    )
+    unified.write.parquet(f"{run_dir(spark, 'polygons_to_sites')}/unified_sites")
+    return proxies.drop("record_no")
+
+
+def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir, ["stations", "station_readings", "ocean_grid", "covariate_cache"])
+    store = f"{run_dir(spark, 'build_feature_table')}/covariate_store"
+    t["covariate_cache"].write.parquet(store)
+    table = jobs.build_feature_table(cut_lineage(merged_sites(spark, data_dir)), t["stations"],
+                                     t["station_readings"], t["ocean_grid"], store)
+    return table.select("source_rank", "record_no", "site_id", "is_carbon_gap", C.TARGET,
+                        *features.select_features(table))
+
+
+def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cut_lineage(samples.enrich_sample_measures(
+        _materialised_merged(spark, data_dir), read_table(spark, data_dir, "grain_samples"),
+        read_table(spark, data_dir, "isotope_samples")))
+
+
+def predict_carbon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap predictions; the filled table is published as headed CSV as well."""
+    t = _tables(spark, data_dir, ["stations", "station_readings", "ocean_grid"])
+    table = jobs.build_feature_table(_enriched(spark, data_dir), t["stations"], t["station_readings"], t["ocean_grid"])
+    filled = cut_lineage(jobs.predict_gaps(table))
+    write_csv(filled.select(*jobs.published_columns(filled)), f"{run_dir(spark, 'predict_carbon_gaps')}/filled_csv")
+    return filled.where(F.col("is_carbon_gap")).select(
+        "source_rank", "record_no", "site_id", C.TARGET, "predicted_carbon_density_gCm2", "carbon_density_gCm2_final")
+
+
+def evaluate_gap_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = jobs.build_feature_table(_enriched(spark, data_dir))
+    return jobs.evaluate_models(table)
+
+
+def fill_carbon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = ["site_records", "core_surveys", "carbon_surveys", "habitat_polygons", "sediment_polygons",
+             "grain_samples", "isotope_samples", "stations", "station_readings", "ocean_grid", "covariate_cache"]
+    return jobs.fill_carbon_gaps(spark, _tables(spark, data_dir, names), run_dir(spark, "fill_carbon_gaps"))
+
+
+def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    cols = ["source_rank", "record_no", "site_id", "site_name", "latitude", "longitude", C.TARGET,
+            "survey_year", "data_source", "notes"]
+    merged = merged_sites(spark, data_dir).select(*cols)
+    path = f"{run_dir(spark, 'csv_export_roundtrip')}/sites_csv"
+    write_csv(merged, path)
+    return read_csv(spark, path, merged.schema)
