@@ -220,3 +220,77 @@ def fill_carbon_gaps(
 
 
 __all__ = ["polygons_to_sites", "build_feature_table", "predict_gaps", "evaluate_models", "fill_carbon_gaps"]
+
+
+# ---------------------------------------------------------------- evaluation entry points
+
+NOTEBOOK_PREFIXES = [
+    "habitat_area_ha", "anthropogenic_stress_index", "percent_fines", "percent_oc", "d13C", "d15N",
+    "sea_surface_temperature", "sea_surface_salinity", "buoy_temperature", "buoy_salinity",
+    "neighbor_density_15km", "spatial_cluster_",
+]
+FIGURE_PREFIXES = [
+    "latitude", "longitude", "anthropogenic_stress_index", "sea_surface_temperature_c",
+    "sea_surface_salinity_pss", "neighbor_density_15km", "spatial_cluster_",
+]
+
+
+def notebook_evaluation(spark: SparkSession, filled_csv: str, schema, out_dir: str,
+                        suite: list[str] | None = None, k: int | None = 5) -> DataFrame:
+    """Second entry point: reads a published filled table, cross-validates a model
+    suite on its measured rows and reports residuals and the top ten features.
+
+    Returns the ranked metrics; residual summary, histogram, density and the
+    top features are written under ``out_dir``.
+    """
+    from tidemark.operators import diagnostics
+
+    suite = suite or [models.FOREST, "gbt_deep"]
+    table = with_site_key(read_csv(spark, filled_csv, schema))
+    feats = features.select_features(table, NOTEBOOK_PREFIXES, excludes=["latitude", "longitude"])
+    labelled = cut_lineage(table.where(~F.col("is_carbon_gap") & F.col(C.TARGET).isNotNull()))
+    oof = cut_lineage(models.cross_val_predict(labelled, KEY, feats, C.TARGET, suite, k))
+    oof = oof.withColumn("pred_vote", models.mean_of([f"pred_{m}" for m in suite]))
+    rows = []
+    for m in suite + ["vote"]:
+        r = models.regression_metrics(oof.select("actual", F.col(f"pred_{m}").alias("prediction"))).first()
+        rows.append((m, r["rmse"], r["r2"], r["n"]))
+    metrics = spark.createDataFrame(rows, "model STRING, rmse DOUBLE, r2 DOUBLE, n BIGINT")
+    resid = oof.select("actual", F.col("pred_vote").alias("prediction"),
+                       (F.col("actual") - F.col("pred_vote")).alias("residual"))
+    diagnostics.residual_summary(resid).write.mode("overwrite").parquet(f"{out_dir}/residual_summary")
+    diagnostics.residual_histogram(resid).write.mode("overwrite").parquet(f"{out_dir}/residual_histogram")
+    diagnostics.residual_density(resid).write.mode("overwrite").parquet(f"{out_dir}/residual_density")
+    models.feature_importance(labelled, feats, C.TARGET).where(F.col("rank") <= 10) \
+        .write.mode("overwrite").parquet(f"{out_dir}/top_features")
+    from pyspark.sql import Window
+    # One row per model: a tiny ranking.
+    return metrics.withColumn("rank", F.row_number().over(
+        Window.orderBy(F.desc_nulls_last("r2"), F.asc("model"))).cast("int"))
+
+
+def diagnostic_figures_data(merged: DataFrame, out_dir: str, k: int | None = 10) -> DataFrame:
+    """Third entry point: the coverage-map table and out-of-fold diagnostics of
+    measured eelgrass sites (the gap flag is ignored; features are median-filled
+    before the split, as the figures do). ``k=None`` gives leave-one-out.
+
+    Returns (site_key, actual, prediction, residual); the map table and the
+    metrics, histogram and density are written under ``out_dir``.
+    """
+    from tidemark.functions import mercator_x, mercator_y
+    from tidemark.operators import diagnostics
+
+    located = merged.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    located.select("source_rank", "record_no", mercator_x("longitude").alias("x"), mercator_y("latitude").alias("y"),
+                   "data_source").write.mode("overwrite").parquet(f"{out_dir}/map_points")
+    table = build_feature_table(merged)
+    rows = table.where((F.col("habitat_type") == F.lit("eelgrass")) & F.col(C.TARGET).isNotNull())
+    feats = features.select_features(rows, FIGURE_PREFIXES, excludes=["spatial_cluster_id"])
+    rows = cut_lineage(features.median_fill(rows, feats).drop("filled_count"))
+    oof = models.cross_val_predict(rows, KEY, feats, C.TARGET, [models.FOREST], k)
+    pred = cut_lineage(oof.select(KEY, "actual", F.col(f"pred_{models.FOREST}").alias("prediction"),
+                                  (F.col("actual") - F.col(f"pred_{models.FOREST}")).alias("residual")))
+    models.regression_metrics(pred).write.mode("overwrite").parquet(f"{out_dir}/metrics")
+    diagnostics.residual_histogram(pred).write.mode("overwrite").parquet(f"{out_dir}/residual_histogram")
+    diagnostics.residual_density(pred).write.mode("overwrite").parquet(f"{out_dir}/residual_density")
+    return pred

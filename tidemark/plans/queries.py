@@ -451,3 +451,17 @@ def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'csv_export_roundtrip')}/sites_csv"
     write_csv(merged, path)
     return read_csv(spark, path, merged.schema)
+
+
+def notebook_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes a filled table from the site sources, then evaluates it as the notebook does."""
+    out = run_dir(spark, "notebook_evaluation")
+    table = jobs.build_feature_table(_materialised_merged(spark, data_dir))
+    filled = cut_lineage(jobs.predict_gaps(table))
+    published = filled.select(*jobs.published_columns(filled))
+    write_csv(published, f"{out}/filled_csv")
+    return jobs.notebook_evaluation(spark, f"{out}/filled_csv", published.schema, out)
+
+
+def diagnostic_figures_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.diagnostic_figures_data(_materialised_merged(spark, data_dir), run_dir(spark, "diagnostic_figures_data"))
