@@ -103,15 +103,16 @@ def approx_medians(
 
 def fill_with_medians(df: DataFrame, columns: list[str], medians: dict[str, float | None]) -> DataFrame:
     """Replaces NULLs (and NaN) of each column by its median; adds ``filled_count``."""
-    out = df
     filled = F.lit(0)
+    replaced = {}
     for c in columns:
         x = F.col(c).cast("double")
         missing = x.isNull() | F.isnan(x)
         m = medians.get(c)
         filled = filled + F.when(missing & F.lit(m is not None), F.lit(1)).otherwise(F.lit(0))
-        out = out.withColumn(c, F.when(missing, F.lit(m).cast("double")).otherwise(x))
-    return out.withColumn("filled_count", filled.cast("int"))
+        replaced[c] = F.when(missing, F.lit(m).cast("double")).otherwise(x)
+    # Count on the original values, then replace them all in one projection.
+    return df.withColumn("filled_count", filled.cast("int")).withColumns(replaced)
 
 
 def median_map(medians: DataFrame) -> dict[str, float]:
