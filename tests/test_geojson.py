@@ -44,3 +44,17 @@ def test_feature_lines_keep_order(spark):
     assert [r.geom_type for r in rows] == ["Polygon", "MultiPolygon", None]
     area = polygons.area_and_centroid(df.where("coordinates IS NOT NULL").withColumnRenamed("feature_index", "feature_no"))
     assert area.count() == 2
+
+
+def test_lookup_json_round_trips_through_the_parser(spark):
+    from tidemark.operators.covariates import parse_covariate_cache
+    from tidemark.sources.lookup import read_lookup_json
+
+    folder = tempfile.mkdtemp(prefix="tidemark-lookup-")
+    # A made-up lookup object with a bare NaN, as such files are stored.
+    with open(os.path.join(folder, "lookup.json"), "w") as fh:
+        fh.write('{"49.0,-123.5": {"sst": 10.5, "sss": NaN}, "stn_AB1_12mo": {"temp": 9.0, "sal": 28.0}, "x": {}}')
+    rows = {r.cache_key: r for r in parse_covariate_cache(read_lookup_json(spark, folder)).collect()}
+    assert set(rows) == {"49.0,-123.5", "stn_AB1_12mo"}
+    assert rows["49.0,-123.5"].value_a == 10.5 and rows["49.0,-123.5"].value_b is None
+    assert rows["stn_AB1_12mo"].station == "AB1" and rows["stn_AB1_12mo"].value_b == 28.0

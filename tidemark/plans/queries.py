@@ -465,3 +465,12 @@ def notebook_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diagnostic_figures_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.diagnostic_figures_data(_materialised_merged(spark, data_dir), run_dir(spark, "diagnostic_figures_data"))
+
+
+def top_features(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most important features of a forest fitted on every measured site of
+    the enriched feature table, with display labels (underscores to spaces, words capitalised)."""
+    table = jobs.build_feature_table(_enriched(spark, data_dir))
+    labelled = table.where(~F.col("is_carbon_gap") & F.col(C.TARGET).isNotNull())
+    ranked = models.feature_importance(labelled, features.select_features(table), C.TARGET)
+    return ranked.where(F.col("rank") <= k).orderBy("rank")
