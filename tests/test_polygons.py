@@ -78,3 +78,14 @@ def test_recode(spark):
                                 ("gravelly sand",), ("no survey",), (None,)], "c STRING")
     got = [r.s for r in df.select(polygons.recode_sediment(F.col("c")).alias("s")).collect()]
     assert got == ["mud_sand", "unknown", "mud_sand", "organic", "sand", "unknown", "unknown"]
+
+
+def test_dense_ordinal_equals_sorted_rank(spark):
+    import random
+
+    rnd = random.Random(4)
+    keys = [(rnd.choice("abc"), rnd.randint(0, 10**6), i) for i in range(5000)]
+    df = spark.createDataFrame(keys, "layer STRING, idx BIGINT, fno BIGINT").repartition(7)
+    got = {r.fno: r.ordinal for r in polygons.dense_ordinal(df, ["layer", "idx", "fno"]).collect()}
+    want = {k[2]: i + 1 for i, k in enumerate(sorted(keys))}
+    assert got == want

@@ -291,12 +291,30 @@ def nearest_sediment_polygon(habitat: DataFrame, sediment: DataFrame) -> DataFra
 # ---------------------------------------------------------------- ordinals and generated ids
 
 def dense_ordinal(df: DataFrame, order: list[str], name: str = "ordinal") -> DataFrame:
-    """1-based position in a total order, computed by a distributed sort and
-    ``zipWithIndex`` rather than an unpartitioned window."""
-    ordered = df.orderBy(*order)
-    schema = ordered.schema.add(name, "long")
-    rdd = ordered.rdd.zipWithIndex().map(lambda t: tuple(t[0]) + (t[1] + 1,))
-    return df.sparkSession.createDataFrame(rdd, schema)
+    """1-based position of each row in the total order ``order``, all JVM-side.
+
+    A range-partitioned sort gives ordered partitions; each row takes its
+    partition id and position, the per-partition row counts (one row per
+    partition, so bounded by the partition count) become offsets, and the
+    ordinal is offset + position. No unpartitioned window and no Python rows.
+    """
+    spark = df.sparkSession
+    ordered = cut_lineage(
+        df.orderBy(*order).withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+    )
+    counts = sorted((r["_pid"], r["n"]) for r in ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, total = [], 0
+    for pid, n in counts:
+        offsets.append((pid, total))
+        total += n
+    table = spark.createDataFrame(offsets or [(0, 0)], "_pid INT, _offset BIGINT")
+    # Position inside a partition: the id's low 33 bits.
+    pos = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return (
+        ordered.join(F.broadcast(table), "_pid")
+        .withColumn(name, F.col("_offset") + pos + 1)
+        .drop("_pid", "_mid", "_offset")
+    )
 
 
 def site_ids(ordinal: Column, prefix: str = C.POLYGON_SITE_ID_PREFIX) -> Column:
