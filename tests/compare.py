@@ -24,6 +24,12 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, (str, bytes))):
+        seq = v.tolist() if hasattr(v, "tolist") else v
+        if isinstance(seq, list):
+            return [_norm(x) for x in seq]
+    if hasattr(v, "asDict"):
+        return v
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
@@ -42,8 +48,22 @@ def _norm(v):
     return v
 
 
+def _close(u, v, rel, abs_) -> bool:
+    if u is None or v is None:
+        return u is None and v is None
+    if isinstance(u, (list, tuple)) or isinstance(v, (list, tuple)):
+        u, v = list(u), list(v)
+        return len(u) == len(v) and all(_close(a, b, rel, abs_) for a, b in zip(u, v))
+    if isinstance(u, bool) or isinstance(v, bool):
+        return bool(u) == bool(v)
+    if isinstance(u, (int, float)) and isinstance(v, (int, float)):
+        return math.isclose(float(u), float(v), rel_tol=rel, abs_tol=abs_)
+    return u == v
+
+
 def _key(row):
-    return tuple((0, "") if v is None else (1, round(v, 6)) if isinstance(v, float) else (1, str(v)) for v in row)
+    return tuple((0, "") if v is None else (1, round(v, 6)) if isinstance(v, float)
+                 else (1, str(v)[:200]) if isinstance(v, (list, tuple)) else (1, str(v)) for v in row)
 
 
 def same_rows(spark_rows: list[tuple], duck_rows: list[tuple], rel: float = 1e-9, abs_: float = 1e-6) -> str | None:
@@ -53,15 +73,8 @@ def same_rows(spark_rows: list[tuple], duck_rows: list[tuple], rel: float = 1e-9
     if len(a) != len(b):
         return f"row counts differ: spark {len(a)} vs sql {len(b)}"
     for x, y in zip(a, b):
-        for u, v in zip(x, y):
-            if isinstance(u, float) and isinstance(v, (float, int)) and v is not None:
-                if not math.isclose(u, float(v), rel_tol=rel, abs_tol=abs_):
-                    return f"value differs: {x} vs {y}"
-            elif isinstance(u, bool) or isinstance(v, bool):
-                if bool(u) != bool(v) if (u is not None and v is not None) else u is not v:
-                    return f"value differs: {x} vs {y}"
-            elif u != v and not (isinstance(u, (int, float)) and isinstance(v, (int, float)) and math.isclose(u, v)):
-                return f"value differs: {x} vs {y}"
+        if not _close(list(x), list(y), rel, abs_):
+            return f"value differs: {str(x)[:600]} vs {str(y)[:600]}"
     return None
 
 
