@@ -30,7 +30,7 @@ GBT_PRESETS = {
 }
 SUITE = [FOREST, "gbt_deep", "gbt_leafy", "gbt_sampled"]
 ENSEMBLE = [FOREST, "gbt_deep"]
-MAX_PARALLEL_FITS = 8
+MAX_PARALLEL_FITS = 16
 
 
 def estimator(name: str, features: str = "features", label: str = "label", prediction: str = "prediction",
