@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
+
 from tidemark.contract import EARTH_RADIUS_KM
 from tidemark.operators.nearest import nearest_neighbour, radius_count
 
@@ -69,3 +71,34 @@ def test_plans_have_no_cartesian_product(spark):
     plan = radius_count(df, "k", 15.0)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def _brute_counts(pts, radius):
+    out = {}
+    for i, (a, b) in enumerate(pts):
+        if a is None or b is None:
+            out[i] = None
+            continue
+        out[i] = sum(1 for j, (c, d) in enumerate(pts)
+                     if j != i and c is not None and d is not None and hav(a, b, c, d, 6371.0088) <= radius)
+    return out
+
+
+@pytest.mark.parametrize("split", [1, 2, 4, 7])
+def test_radius_count_dense_cluster_any_split(spark, split):
+    rnd = random.Random(11 + split)
+    # A tight cluster of distinct locations (counted cell by cell), a ring of points near
+    # the radius (compared one by one), repeats and unlocated rows.
+    cluster = [(49.3 + rnd.uniform(0, 0.01), -123.5 + rnd.uniform(0, 0.01)) for _ in range(120)]
+    ring = [(49.3 + rnd.uniform(-0.2, 0.2), -123.5 + rnd.uniform(-0.3, 0.3)) for _ in range(60)]
+    pts = cluster + ring + [(49.305, -123.495)] * 4 + [(None, -123.0), (49.0, None)]
+    df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pts)], "k BIGINT, lat DOUBLE, lon DOUBLE")
+    got = {r.k: r.n_within for r in radius_count(df, "k", 15.0, 6371.0088, split=split).collect()}
+    assert got == _brute_counts(pts, 15.0)
+
+
+def test_radius_count_whole_globe(spark):
+    pts = [(0.0, 0.0), (0.0, 180.0), (89.0, 10.0), (-89.0, -170.0), (None, 1.0)]
+    df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pts)], "k BIGINT, lat DOUBLE, lon DOUBLE")
+    got = {r.k: r.n_within for r in radius_count(df, "k", 25000.0, 6371.0088).collect()}
+    assert got == {0: 3, 1: 3, 2: 3, 3: 3, 4: None}

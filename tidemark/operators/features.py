@@ -115,7 +115,8 @@ def spatial_clusters(
         model = KMeans(k=k, seed=s, weightCol="w", maxIter=300, tol=1e-6).fit(points)
         return model.summary.trainingCost, s, model
 
-    with ThreadPoolExecutor(max_workers=min(starts, 4)) as pool:
+    # The starts are independent small jobs: submit them all so they share the executors.
+    with ThreadPoolExecutor(max_workers=starts) as pool:
         results = list(pool.map(fit, [seed + i for i in range(starts)]))
     best = min(results, key=lambda t: (t[0], t[1]))[2]
     # Relabel clusters 0..k'-1 in order of their centres so ids in use are dense.

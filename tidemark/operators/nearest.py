@@ -14,7 +14,7 @@ a location holding a third of all rows costs one probe, not millions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.contract import EARTH_RADIUS_KM, MEAN_EARTH_RADIUS_KM
@@ -124,28 +124,75 @@ def nearest_neighbour(
     return out.select("lat", "lon", donor_id, *payload, "distance_km")
 
 
+def _offset_bounds() -> tuple[Column, Column]:
+    """Squared lower (gap) and upper (span) bounds of the chord between two fine
+    cells, in fine edges, from their offset ``_dx, _dy, _dz``."""
+    d = [F.abs(F.col(f"_d{a}")) for a in "xyz"]
+    gap2 = sum((F.greatest(x - 1, F.lit(0)) * F.greatest(x - 1, F.lit(0)) for x in d), F.lit(0))
+    span2 = sum(((x + 1) * (x + 1) for x in d), F.lit(0))
+    return gap2, span2
+
+
 def radius_count(
     points: DataFrame,
     key: str,
     radius_km: float,
     earth_radius_km: float = MEAN_EARTH_RADIUS_KM,
+    split: int = 4,
 ) -> DataFrame:
     """For each row of ``points`` (``key``, ``lat``, ``lon``), how many other rows lie
     within ``radius_km`` (inclusive). Rows at the same coordinates count. Rows with a
     NULL coordinate get NULL and are nobody's neighbour.
+
+    Locations fall into fine cells whose edge is 1/``split`` of the radius chord.
+    A pair of fine cells whose farthest corners are closer than the radius counts
+    by weight alone, a pair whose nearest faces are farther is skipped, and only
+    the remaining boundary pairs compare locations one by one. A dense cluster
+    of distinct locations therefore costs per cell, not per pair of points.
     """
     located = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     weights = located.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("w"))
-    edge = chord_for_km(radius_km, earth_radius_km) * _SLACK
-    build = _with_cell(weights, "lat", "lon", edge).select(
-        "cx", "cy", "cz", F.col("lat").alias("nlat"), F.col("lon").alias("nlon"), F.col("w").alias("nw")
+    chord = chord_for_km(radius_km, earth_radius_km)
+    if chord >= 2.0:
+        # The radius spans half the globe: every located row is every other's neighbour.
+        total = located.count()
+        return points.select(key, F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(),
+                                         F.lit(total - 1)).cast("bigint").alias("n_within"))
+    edge = chord * _SLACK / split
+    fine = cut_lineage(_with_cell(weights, "lat", "lon", edge, "f"))
+    cells = fine.groupBy("fx", "fy", "fz").agg(F.sum("w").alias("cw")).withColumns({
+        f"g{a}": F.floor(F.col(f"f{a}") / F.lit(split)).cast("int") for a in "xyz"})
+    # Cell pairs within one coarse neighbourhood: bounded by geometry, not by the data.
+    near = _neighbour_cells(cells.select("fx", "fy", "fz", "gx", "gy", "gz"), "g")
+    other = cells.select(*[F.col(f"f{a}").alias(f"n{a}") for a in "xyz"],
+                         *[F.col(f"g{a}") for a in "xyz"], F.col("cw").alias("ncw"))
+    gap2, span2 = _offset_bounds()
+    inside_limit = (chord * (1.0 - 1e-9) / edge) ** 2
+    outside_limit = (chord * (1.0 + 1e-9) / edge) ** 2
+    pairs = cut_lineage(
+        near.join(other, ["gx", "gy", "gz"])
+        .withColumns({f"_d{a}": F.col(f"n{a}") - F.col(f"f{a}") for a in "xyz"})
+        .withColumns({"_inside": span2 <= F.lit(inside_limit), "_reach": gap2 <= F.lit(outside_limit)})
+        .where(F.col("_reach"))
+        .select("fx", "fy", "fz", "nx", "ny", "nz", "ncw", "_inside")
     )
-    probe = _neighbour_cells(_with_cell(weights.select("lat", "lon"), "lat", "lon", edge))
-    counts = (
-        probe.join(build, ["cx", "cy", "cz"])
+    inside = pairs.where(F.col("_inside")).groupBy("fx", "fy", "fz").agg(F.sum("ncw").alias("_in"))
+    boundary = pairs.where(~F.col("_inside")).select("fx", "fy", "fz", "nx", "ny", "nz")
+    others = fine.select(*[F.col(f"f{a}").alias(f"n{a}") for a in "xyz"],
+                         F.col("lat").alias("nlat"), F.col("lon").alias("nlon"), F.col("w").alias("nw"))
+    edge_counts = (
+        fine.select("fx", "fy", "fz", "lat", "lon")
+        .join(boundary, ["fx", "fy", "fz"])
+        .join(others, ["nx", "ny", "nz"])
         .where(haversine_km("lat", "lon", "nlat", "nlon", earth_radius_km) <= F.lit(radius_km))
         .groupBy("lat", "lon")
-        .agg(F.sum("nw").alias("_n"))
+        .agg(F.sum("nw").alias("_b"))
+    )
+    counts = (
+        fine.select("fx", "fy", "fz", "lat", "lon")
+        .join(inside, ["fx", "fy", "fz"], "left")
+        .join(edge_counts, ["lat", "lon"], "left")
+        .select("lat", "lon", (F.coalesce("_in", F.lit(0)) + F.coalesce("_b", F.lit(0))).alias("_n"))
     )
     return (
         points.join(counts, ["lat", "lon"], "left")
