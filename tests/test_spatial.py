@@ -102,3 +102,19 @@ def test_radius_count_whole_globe(spark):
     df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pts)], "k BIGINT, lat DOUBLE, lon DOUBLE")
     got = {r.k: r.n_within for r in radius_count(df, "k", 25000.0, 6371.0088).collect()}
     assert got == {0: 3, 1: 3, 2: 3, 3: 3, 4: None}
+
+
+def test_nearest_with_dense_donor_cluster(spark):
+    rnd = random.Random(23)
+    # A third of the donors bunched within a few hundred metres, the rest spread widely.
+    cluster = [(50.0 + rnd.uniform(0, 0.003), -125.0 + rnd.uniform(0, 0.003)) for _ in range(60)]
+    spread = _points(4, 120)
+    don = cluster + spread
+    rec = [(50.0 + rnd.uniform(-0.05, 0.05), -125.0 + rnd.uniform(-0.05, 0.05)) for _ in range(30)] + _points(5, 30)
+    rdf = spark.createDataFrame([(float(a), float(b)) for a, b in rec], "lat DOUBLE, lon DOUBLE")
+    ddf = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(don)],
+                                "did BIGINT, lat DOUBLE, lon DOUBLE")
+    got = {(r.lat, r.lon): r.did for r in nearest_neighbour(rdf, ddf, "did", []).collect()}
+    assert set(got) == set(rec)
+    for a, b in set(rec):
+        assert got[(a, b)] == min((hav(a, b, c, d), i) for i, (c, d) in enumerate(don))[1]

@@ -47,8 +47,15 @@ def _neighbour_cells(df: DataFrame, prefix: str = "c") -> DataFrame:
     )
 
 
-def _start_radius(donors: DataFrame, radius_km: float, floor_km: float = 0.5) -> float:
-    """Typical donor spacing, sqrt(area / n), from one small aggregate of the donor extent."""
+def _start_radius(donors: DataFrame, radius_km: float, floor_km: float = 0.1) -> float:
+    """First search radius: the donor spacing inside the densest cell.
+
+    The typical spacing, sqrt(area / n), comes from one small aggregate of the
+    donor extent. Donors bunched in a cluster are much closer than that, so the
+    spacing is divided by the square root of the largest donor count of a cell
+    of that size: dense areas resolve in the first, small rounds with few
+    candidates each, and sparse areas grow outward round by round.
+    """
     row = donors.agg(
         F.count(F.lit(1)).alias("n"),
         F.min("dlat").alias("s"), F.max("dlat").alias("n_"),
@@ -59,7 +66,11 @@ def _start_radius(donors: DataFrame, radius_km: float, floor_km: float = 0.5) ->
     km_per_deg = radius_km * 3.141592653589793 / 180.0
     height = max(row["n_"] - row["s"], 1e-6) * km_per_deg
     width = max(row["e"] - row["w"], 1e-6) * km_per_deg
-    return max(floor_km, (height * width / row["n"]) ** 0.5)
+    typical = max(floor_km, (height * width / row["n"]) ** 0.5)
+    edge = chord_for_km(typical, radius_km) * _SLACK
+    densest = (_with_cell(donors, "dlat", "dlon", edge).groupBy("cx", "cy", "cz").count()
+               .agg(F.max("count").alias("m")).first()["m"])
+    return max(floor_km, typical / max(1, densest) ** 0.5)
 
 
 def nearest_neighbour(
