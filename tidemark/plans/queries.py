@@ -87,6 +87,10 @@ def regional_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.regional_coverage(merged_sites(spark, data_dir))
 
 
+def coverage_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.coverage_by_source(merged_sites(spark, data_dir))
+
+
 # ---------------------------------------------------------------- fusion
 
 def latest_record_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
