@@ -271,9 +271,14 @@ def nearest_polygon(
     return out
 
 
-def nearest_sediment_polygon(habitat: DataFrame, sediment: DataFrame) -> DataFrame:
-    """Each habitat centroid's nearest sediment polygon (planar Mercator metres)."""
-    cents = polygon_centroid_area(habitat).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+def nearest_sediment_polygon(habitat: DataFrame, sediment: DataFrame, centroids: DataFrame | None = None) -> DataFrame:
+    """Each habitat centroid's nearest sediment polygon (planar Mercator metres).
+
+    ``centroids`` may pass the already computed ``polygon_centroid_area`` of
+    ``habitat`` (any subset of its rows) so the edges are not exploded twice.
+    """
+    cents = polygon_centroid_area(habitat) if centroids is None else centroids
+    cents = cents.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     points = cents.select(
         F.col("feature_no").alias("pid"),
         (F.lit(R) * F.radians("longitude")).alias("px"),

@@ -36,7 +36,8 @@ def polygons_to_sites(habitat: DataFrame, sediment: DataFrame, seed_typed: DataF
     cents = cut_lineage(polygons.polygon_centroid_area(habitat).where(F.col("mercator_area_m2") != 0))
     ranked = polygons.dense_ordinal(cents.select("feature_no", "layer", "feature_index"),
                                     ["layer", "feature_index", "feature_no"])
-    sed = polygons.nearest_sediment_polygon(habitat, sediment).select("feature_no", F.col("sediment_type").alias("_sed"))
+    sed = polygons.nearest_sediment_polygon(habitat, sediment, cents).select(
+        "feature_no", F.col("sediment_type").alias("_sed"))
     donors = seed_typed.where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col(C.TARGET).isNotNull()
         & (F.col("habitat_type") == F.lit(donor_habitat))
