@@ -138,7 +138,9 @@ def grid_box_means(
         F.floor(F.col("latitude") / size).cast("long").alias("bi"),
         F.floor(F.col("longitude") / size).cast("long").alias("bj"),
     ).where(F.col("value").isNotNull())
-    hits = probe.join(nodes, ["bi", "bj"]).where(
+    # Site cells are few next to the grid: broadcast them (after a row-count check) so the
+    # grid streams through the join without a shuffle; a large probe side shuffles as usual.
+    hits = small_dimension(probe).join(nodes, ["bi", "bj"]).where(
         (F.col("g_lat") >= F.col("cell_lat") - half_box) & (F.col("g_lat") <= F.col("cell_lat") + half_box)
         & (F.col("g_lon") >= F.col("cell_lon") - half_box) & (F.col("g_lon") <= F.col("cell_lon") + half_box)
     )
