@@ -62,3 +62,28 @@ def test_refresh_computes_each_cell_once(spark):
     assert all(r.from_cache for k, r in second.items() if k != 4)
     assert second[1].sea_surface_salinity_pss == 30.0
     assert spark.read.parquet(store).count() == 2
+
+
+def test_grid_box_means_broadcasts_cells_and_matches_brute_force(spark):
+    sst, sss = "sst_mean_climatology", "sss_mean_climatology"
+    sites = spark.createDataFrame([(49.123, -123.456), (49.2, -123.5), (None, -123.0), (10.0, 10.0)],
+                                  "latitude DOUBLE, longitude DOUBLE")
+    nodes = [(d, 49.0 + i * 0.025, -123.6 + j * 0.025, float(i * 10 + j) if (i + j) % 5 else float("nan"))
+             for d in (sst, sss) for i in range(12) for j in range(12)]
+    grid = spark.createDataFrame(nodes, "dataset STRING, latitude DOUBLE, longitude DOUBLE, value DOUBLE")
+    cells = covariates.site_cells(sites)
+    out = covariates.grid_box_means(cells, grid)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    got = {(r.ki, r.kj): (r.sst, r.sss) for r in out.collect()}
+
+    def mean(ds, la, lo):
+        vals = [v for d, a, b, v in nodes if d == ds and v == v
+                and la - 0.05 <= a <= la + 0.05 and lo - 0.05 <= b <= lo + 0.05]
+        return sum(vals) / len(vals) if vals else None
+
+    assert set(got) == {(4912, -12346), (4920, -12350), (1000, 1000)}
+    for (ki, kj), (a, b) in got.items():
+        want_a, want_b = mean(sst, ki / 100, kj / 100), mean(sss, ki / 100, kj / 100)
+        assert (a is None) == (want_a is None) and (a is None or abs(a - want_a) < 1e-9)
+        assert (b is None) == (want_b is None) and (b is None or abs(b - want_b) < 1e-9)
