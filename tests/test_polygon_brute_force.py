@@ -90,3 +90,33 @@ def test_centroid_area_and_nearest_sediment(spark, small_dir):
         best = min((poly_distance(s["coordinates"], px, py), s["feature_no"]) for s in cands)
         assert near[k].sediment_feature_no == best[1]
         assert math.isclose(near[k].distance_m, best[0], rel_tol=1e-6, abs_tol=1e-3)
+
+
+def _box(w, s, e, n):
+    return [[w, s], [e, s], [e, n], [w, n], [w, s]]
+
+
+def test_nearest_polygon_with_huge_polygon_and_dense_small_ones(spark):
+    import random
+
+    from tidemark.operators.polygons import nearest_polygon
+
+    rnd = random.Random(7)
+    # One polygon ten degrees across with a one-degree hole, and a cluster of tiny boxes in the hole.
+    polys = [(1, [[_box(-130.0, 45.0, -120.0, 55.0), _box(-126.0, 50.0, -125.0, 51.0)]], "big")]
+    for k in range(60):
+        w, s = -125.6 + rnd.uniform(0, 0.1), 50.4 + rnd.uniform(0, 0.1)
+        polys.append((100 + k, [[_box(w, s, w + 0.001, s + 0.001)]], f"tiny{k}"))
+    pts = [(-125.55 + rnd.uniform(0, 0.05), 50.45 + rnd.uniform(0, 0.05)) for _ in range(25)]
+    pts += [(-128.0, 47.0), (-125.5, 50.9), (-125.99, 50.01), (-100.0, 40.0), (-140.0, 60.0)]
+    pts.append((polys[5][1][0][0][0][0] + 0.0005, polys[5][1][0][0][0][1] + 0.0005))  # inside a tiny box
+    schema = "poly_id BIGINT, coordinates ARRAY<ARRAY<ARRAY<ARRAY<DOUBLE>>>>, payload STRING"
+    pdf = spark.createDataFrame(polys, schema)
+    xy = [(i, *merc([lon, lat])) for i, (lon, lat) in enumerate(pts)]
+    points = spark.createDataFrame(xy, "pid BIGINT, px DOUBLE, py DOUBLE")
+    got = {r.pid: (r.poly_id, r.distance_m) for r in nearest_polygon(points, pdf).collect()}
+    assert set(got) == {i for i, _, _ in xy}
+    for i, px, py in xy:
+        best = min((poly_distance(c, px, py), pid) for pid, c, _ in polys)
+        assert got[i][0] == best[1], (i, got[i], best)
+        assert math.isclose(got[i][1], best[0], rel_tol=1e-6, abs_tol=1e-3)

@@ -206,12 +206,15 @@ def nearest_polygon(
 ) -> DataFrame:
     """For each point (pid, px, py), the nearest polygon of (poly_id, coordinates, payload).
 
-    Polygons are registered in every grid cell their Mercator bounding box
-    covers; a point probes its 3 x 3 cell neighbourhood. A winner is accepted
-    only within the round's radius, and unresolved points retry with a larger
-    radius until one cell spans the whole extent. Ties go to the smallest
-    poly_id. Returns (pid, poly_id, payload, distance_m); points without any
-    polygon are absent.
+    A multi-level grid: in a round of radius r, each polygon is registered at
+    the level whose cell edge, r times a power of two, first reaches its
+    Mercator bounding box extent, so it covers at most 2 x 2 cells however
+    large it is. A point probes its 3 x 3 neighbourhood at every level in use.
+    A winner is accepted only within the round's radius, and unresolved points
+    retry with a larger radius until one cell spans the whole extent. The
+    first radius is the typical polygon spacing. Ties go to the smallest
+    poly_id. Returns (pid, poly_id, payload, distance_m); points
+    without any polygon are absent.
     """
     points = cut_lineage(points)
     edges = cut_lineage(polygon_edges(polygons.where(F.col("coordinates").isNotNull()), ["poly_id"]))
@@ -221,7 +224,7 @@ def nearest_polygon(
     ))
     payload = polygons.select("poly_id", "payload")
     ext = boxes.agg(F.min("minx").alias("a"), F.max("maxx").alias("b"),
-                    F.min("miny").alias("c"), F.max("maxy").alias("d")).first()
+                    F.min("miny").alias("c"), F.max("maxy").alias("d"), F.count(F.lit(1)).alias("n")).first()
     pext = points.agg(F.min("px").alias("a"), F.max("px").alias("b"),
                       F.min("py").alias("c"), F.max("py").alias("d")).first()
     if ext["a"] is None or pext["a"] is None:
@@ -232,23 +235,36 @@ def nearest_polygon(
                max(ext["d"], pext["d"]) - min(ext["c"], pext["c"]), 1.0)
     if start_m is None:
         # Typical polygon spacing over the joint extent.
-        n = max(boxes.count(), 1)
-        start_m = max(1000.0, (span * span / n) ** 0.5)
-    offs = F.array(*[F.array(F.lit(a), F.lit(b)) for a in (-1, 0, 1) for b in (-1, 0, 1)])
+        start_m = max(1000.0, (span * span / max(ext["n"], 1)) ** 0.5)
+    offs = [(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1)]
     found, pending, r = [], points, start_m
     while True:
         last = r >= span
         size = r * (1 + 1e-9)
-        reg = boxes.select(
-            "poly_id", "minx", "maxx", "miny", "maxy",
-            F.explode(F.sequence(F.floor(F.col("minx") / size), F.floor(F.col("maxx") / size))).alias("i"),
-        ).select("*", F.explode(F.sequence(F.floor(F.col("miny") / size), F.floor(F.col("maxy") / size))).alias("j"))
-        probe = pending.select("pid", "px", "py", F.explode(offs).alias("_o")).select(
-            "pid", "px", "py", (F.floor(F.col("px") / size) + F.col("_o")[0]).alias("i"),
-            (F.floor(F.col("py") / size) + F.col("_o")[1]).alias("j"))
+        extent = F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"))
+        level = F.when(extent <= F.lit(size), F.lit(0)).otherwise(
+            F.ceil(F.log2(extent / F.lit(size)))).cast("int")
+        leveled = boxes.withColumn("lvl", level).withColumn(
+            "csize", F.lit(size) * F.pow(F.lit(2.0), F.col("lvl")))
+        reg = leveled.select(
+            "poly_id", "minx", "maxx", "miny", "maxy", "lvl",
+            F.explode(F.sequence(F.floor(F.col("minx") / F.col("csize")),
+                                 F.floor(F.col("maxx") / F.col("csize")))).alias("i"),
+            F.sequence(F.floor(F.col("miny") / F.col("csize")),
+                       F.floor(F.col("maxy") / F.col("csize"))).alias("_js"),
+        ).select("poly_id", "minx", "maxx", "miny", "maxy", "lvl", "i", F.explode("_js").alias("j"))
+        # Levels in use: at most one per power of two between the radius and the extent.
+        levels = sorted(row["lvl"] for row in leveled.select("lvl").distinct().collect())
+        keys = F.array(*[F.struct(F.lit(lv).alias("lvl"), F.lit(size * 2.0 ** lv).alias("c"),
+                                  F.lit(a).alias("oi"), F.lit(b).alias("oj"))
+                         for lv in levels for a, b in offs])
+        probe = pending.select("pid", "px", "py", F.explode(keys).alias("_k")).select(
+            "pid", "px", "py", F.col("_k.lvl").alias("lvl"),
+            (F.floor(F.col("px") / F.col("_k.c")) + F.col("_k.oi")).alias("i"),
+            (F.floor(F.col("py") / F.col("_k.c")) + F.col("_k.oj")).alias("j"))
         dx = F.greatest(F.col("minx") - F.col("px"), F.lit(0.0), F.col("px") - F.col("maxx"))
         dy = F.greatest(F.col("miny") - F.col("py"), F.lit(0.0), F.col("py") - F.col("maxy"))
-        cand = probe.join(reg, ["i", "j"])
+        cand = probe.join(reg, ["lvl", "i", "j"])
         if not last:
             cand = cand.where(F.sqrt(dx * dx + dy * dy) <= F.lit(r))
         cand = cand.select("pid", "px", "py", "poly_id").distinct()
