@@ -9,7 +9,13 @@ The nearest join has no cutoff. It searches radius r, accepts a winner only
 when it lies within r (nothing closer can hide outside the neighbour cells),
 and retries the unresolved points with a larger radius until the cell spans
 the whole globe. Identical coordinates are collapsed on both sides first, so
-a location holding a third of all rows costs one probe, not millions.
+a location holding a third of all rows costs one probe, not millions. The
+first radius is the donor spacing inside the densest cell.
+
+The radius count refines this: each cell splits into fine sub-cells, pairs
+of sub-cells are classed by their offset alone as wholly inside the radius
+(counted by weight), out of reach (skipped) or on the boundary, and only
+boundary pairs compare locations one by one.
 """
 
 from __future__ import annotations
