@@ -6,6 +6,8 @@ import math
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tidemark.contract import EARTH_RADIUS_KM
 from tidemark.operators.nearest import nearest_neighbour, radius_count
@@ -118,3 +120,15 @@ def test_nearest_with_dense_donor_cluster(spark):
     assert set(got) == set(rec)
     for a, b in set(rec):
         assert got[(a, b)] == min((hav(a, b, c, d), i) for i, (c, d) in enumerate(don))[1]
+
+
+_coord = st.tuples(st.floats(49.0, 49.3), st.floats(-123.4, -123.0)) | st.just((None, -123.1))
+
+
+@settings(max_examples=12, deadline=None)
+@given(pts=st.lists(_coord, min_size=1, max_size=40).map(lambda xs: xs + xs[:3]),
+       radius=st.sampled_from([0.5, 3.0, 15.0, 40.0]), split=st.integers(1, 6))
+def test_radius_count_property(spark, pts, radius, split):
+    df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pts)], "k BIGINT, lat DOUBLE, lon DOUBLE")
+    got = {r.k: r.n_within for r in radius_count(df, "k", radius, 6371.0088, split=split).collect()}
+    assert got == _brute_counts(pts, radius)
