@@ -163,11 +163,12 @@ def log_probabilities(docs: DataFrame, model: DataFrame) -> DataFrame:
         held = docs.sparkSession.sparkContext.broadcast(
             (rows["gram"].to_numpy(), rows["value"].to_numpy().astype(np.float32))
         )
-        scored = scored.mapInArrow(_adder(held, unknown if shard == 0 else 0.0), scored.schema)
+        scored = scored.mapInArrow(_adder(held, unknown if shard == 0 else None), scored.schema)
     return scored
 
 
-def _adder(held, unknown: float):
+def _adder(held, unknown: float | None):
+    """Adds a shard's values; the first shard, which knows the unknown letter, also counts letters."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, values = held.value
         for batch in batches:
@@ -184,13 +185,13 @@ def _adder(held, unknown: float):
                     total[at] += np.where(grams[place] == keys, values[place], 0)
                 ends = np.concatenate(([0.0], np.cumsum(total)))
                 upto = np.cumsum(sizes) + 1
-                scores = ends[upto] - ends[upto - sizes] + sizes * unknown if names else np.zeros(0)
+                scores = ends[upto] - ends[upto - sizes] + sizes * (unknown or 0.0) if names else np.zeros(0)
                 sizes[[i for i, x in enumerate(names) if not x]] = 0
                 scores[sizes == 0] = 0
                 at = words.indices.to_numpy()
                 last = np.cumsum(pc.list_value_length(split).to_numpy())
                 per_doc = lambda x: np.diff(np.concatenate(([0], np.cumsum(x[at])))[last], prepend=0)  # noqa: B023,E731
-                added = {"letters": per_doc(sizes) if unknown else 0 * last, "log_p": per_doc(scores)}
+                added = {"letters": per_doc(sizes) if unknown is not None else 0 * last, "log_p": per_doc(scores)}
                 columns = {c: own[c] for c in own.schema.names}
                 for c, x in added.items():
                     columns[c] = pc.add(columns[c], pa.array(x, columns[c].type))
