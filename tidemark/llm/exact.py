@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import documents, materialize
+from tidemark.llm.storage import documents, key_side, materialize
 
 #: Fingerprints have this many bits more than the row count needs: one text in 2**10 is a false suspect.
 SPARE_BITS = 10
@@ -103,7 +103,7 @@ def suspect_prints(texts: DataFrame) -> tuple[F.Column, DataFrame]:
         packets.drop("twice").groupBy("owner").applyInArrow(_own, "chunk long, owner long, elsewhere binary")
     )
     found = packets.join(answers, ["chunk", "owner"]).mapInArrow(_suspects, "print long").distinct()
-    return mark, materialize(found, "exact-suspects")
+    return mark, key_side(materialize(found, "exact-suspects"))
 
 
 def exact_groups(docs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import documents, materialize
+from tidemark.llm.storage import documents, key_side, materialize
 from tidemark.llm.tokens import slices
 
 #: Letters per n-gram. Contexts start at the word's beginning at the earliest.
@@ -20,6 +20,7 @@ ORDER = 4
 TRUSTED_SHARE = 0.998
 #: Model entries that a task holds at once.
 SHARD_ENTRIES = 1 << 22
+_WORDS_AT_ONCE = 1 << 15
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -167,6 +168,17 @@ def log_probabilities(docs: DataFrame, model: DataFrame) -> DataFrame:
     return scored
 
 
+def _word_values(words: list[str], grams: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each word, the sum of the values of its n-grams; ``grams`` is sorted."""
+    sizes = np.array([len(x) + 1 for x in words], np.int64)
+    total = np.zeros(int(sizes.sum()) + 1)
+    for _, at, keys in _grams(words):
+        keys = keys.view(np.int64)
+        place = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
+        total[at] += np.where(grams[place] == keys, values[place], 0)
+    return np.add.reduceat(total, np.cumsum(sizes) - sizes + 1)
+
+
 def _adder(held, unknown: float | None):
     """Adds a shard's values; the first shard, which knows the unknown letter, also counts letters."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,14 +190,9 @@ def _adder(held, unknown: float | None):
                 words = split.flatten().dictionary_encode()
                 names = words.dictionary.to_pylist()
                 sizes = np.array([len(x) + 1 for x in names], np.int64)
-                total = np.zeros(int(sizes.sum()) + 1)
-                for _, at, keys in _grams(names) if len(grams) and names else ():
-                    keys = keys.view(np.int64)
-                    place = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
-                    total[at] += np.where(grams[place] == keys, values[place], 0)
-                ends = np.concatenate(([0.0], np.cumsum(total)))
-                upto = np.cumsum(sizes) + 1
-                scores = ends[upto] - ends[upto - sizes] + sizes * (unknown or 0.0) if names else np.zeros(0)
+                scores = sizes * (unknown or 0.0)
+                for at in range(0, len(names) if len(grams) else 0, _WORDS_AT_ONCE):
+                    scores[at : at + _WORDS_AT_ONCE] += _word_values(names[at : at + _WORDS_AT_ONCE], grams, values)
                 sizes[[i for i, x in enumerate(names) if not x]] = 0
                 scores[sizes == 0] = 0
                 at = words.indices.to_numpy()
@@ -211,11 +218,12 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, trusted_share: float = TRUSTE
     no perplexity and are rejected. Without any trusted text everything with
     words is kept. Repeated rows are judged alike.
     """
-    trusted = docs.join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    trusted_ids = key_side(materialize(trusted_ids.select("doc_id").distinct(), "quality-trusted"))
+    trusted = docs.join(trusted_ids, "doc_id", "left_semi")
     scored = log_probabilities(docs.select("doc_id", "lang", "text"), train(trusted))
     perplexity = F.when(F.col("letters") > 0, F.exp(-F.col("log_p") / F.col("letters")))
     rows = materialize(scored.select("doc_id", "lang", perplexity.alias("perplexity")), "quality-scores")
-    good = rows.join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    good = rows.join(trusted_ids, "doc_id", "left_semi")
     cut = F.percentile_approx("perplexity", F.lit(float(trusted_share)), F.lit(100_000)).alias("threshold")
     general = good.agg(cut).first()["threshold"]
     cuts = good.groupBy(F.coalesce("lang", F.lit("")).alias("_lang")).agg(cut)
@@ -232,7 +240,7 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, trusted_share: float = TRUSTE
 def keep_good(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps; rows without a ``doc_id`` stay."""
     out = materialize(judge(docs, trusted_ids).where("not keep").select("doc_id").distinct(), "quality-rejected")
-    return docs.join(out, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(key_side(out), "doc_id", "left_anti").select(docs.columns)
 
 
 def trusted_labels(spark, folder: str) -> DataFrame:
