@@ -23,6 +23,7 @@ DICTIONARY_BYTES = 1 << 16
 CARRIER = b"0123456789:;<=>?@[]^_{|}~#%&+*-/" * 2
 #: Windows of a document that count, from the most toxic down.
 TOP = 3
+#: Longer runs of letters are not words and say nothing.
 _LONGEST_WORD = 40
 _REMEMBERED = 1 << 19
 
@@ -69,7 +70,7 @@ class ToxicityModel:
             known.clear()
         for word in words:
             if word not in known:
-                known[word] = self.evidence.get(self.lengths(word), 0.0)
+                known[word] = self.evidence.get(self.lengths(word), 0.0) if len(word) <= _LONGEST_WORD else 0.0
         return np.array([known[x] for x in words])
 
     def scores(self, top: np.ndarray) -> np.ndarray:
@@ -83,42 +84,38 @@ def _window(word: str) -> bytes:
 
 
 def _words(texts: pa.Array) -> pa.Array:
-    """Lower-case words of letters, of at most ``_LONGEST_WORD`` letters, for each text."""
-    letters = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\p{L}]+|\p{L}{%d,}" % (_LONGEST_WORD + 1), " ")
+    """Lower-case words of letters for each text."""
+    letters = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"\P{L}+", " ")
     return pc.utf8_split_whitespace(letters)
 
 
 def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for a, b in slices(batch["text"]):
-            sets = [sorted(set(x) - {""}) for x in _words(batch["text"][a:b]).to_pylist()]
+            sets = [sorted(w for w in set(x) if 0 < len(w) <= _LONGEST_WORD) for x in _words(batch["text"][a:b]).to_pylist()]
             yield pa.record_batch({"words": pa.array(sets, pa.list_(pa.string())), "toxic": batch["toxic"][a:b]})
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
-    """Learn from the columns ``text`` and ``toxic`` (0 or 1) of about ``sample`` rows, chosen by a hash of the text.
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
+    """Learn from the texts of about ``sample`` rows of ``labels`` (``doc_id``, ``toxic``), chosen by a hash.
 
     One half of them supplies the dictionaries: words that mark toxic documents,
     and all other repeated words. The other half calibrates what a pair of
-    compressed lengths means, and how the strongest windows of a document add up.
+    compressed lengths means, and how the strongest windows of a document add
+    up. Copies of a document count once.
     """
-    texts = labelled.where("toxic is not null and text is not null").groupBy(F.xxhash64("text").alias("h")).agg(F.max("toxic").alias("toxic"))
-    texts = materialize(texts, "toxicity-labels")
-    share = min(1.0, sample / max(1, texts.count()))
-    chosen = texts.where(F.pmod("h", F.lit(1_000_003)) < share * 1_000_003)
-    rows = (
-        labelled.select("text", F.xxhash64("text").alias("h"))
-        .join(chosen, "h")
-        .dropDuplicates(["h"])
-        .select("text", F.col("toxic").cast("int").alias("toxic"), "h")
-    )
-    found = rows.select("text", "toxic").mapInArrow(_word_sets, "words array<string>, toxic int").toArrow()
-    sets, toxic = found["words"].to_pylist(), np.array(found["toxic"].to_pylist(), bool)
-    order = sorted(range(len(sets)), key=lambda i: sets[i])
-    return _fit([sets[i] for i in order], toxic[order])
-
-
-def _fit(sets: list[list[str]], toxic: np.ndarray) -> ToxicityModel:
+    known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    known = materialize(known, "toxicity-labels")
+    share = min(1.0, sample / max(1, known.count()))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+    # the sample size bounds the broadcast, and texts are not shuffled
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    found = rows.mapInArrow(_word_sets, "words array<string>, toxic int").toArrow()
+    sets = dict(sorted((tuple(x), y) for x, y in zip(found["words"].to_pylist(), found["toxic"].to_pylist(), strict=True)))
+    return _fit(list(sets), np.array(list(sets.values()), bool))
+
+
+def _fit(sets: list[tuple[str, ...]], toxic: np.ndarray) -> ToxicityModel:
     marks, others = Counter(), Counter()
     for words, bad in zip(sets[::2], toxic[::2], strict=True):
         (marks if bad else others).update(words)
@@ -186,7 +183,7 @@ def toxic_documents(spark, folder: str) -> DataFrame:
     """Toxicity of the whole ``documents`` table, learned from its labelled rows that are not held out."""
     docs = documents(spark, folder)
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    model = train(docs.select("doc_id", "text").join(labels, "doc_id").where(~held_out()))
+    model = train(docs, labels.where(~held_out()))
     return score(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
