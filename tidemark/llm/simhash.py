@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.storage import documents, materialize
+from tidemark.llm.storage import documents, key_side, materialize
+from tidemark.llm.tokens import slices
 
 HASH_SEED = 42
 #: Shingle digests whose bits are counted at once, which bounds memory for very long texts.
@@ -46,8 +47,10 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = np.array([simhash(x or b"", shingle_words) for x in batch["text"].cast(pa.binary()).to_pylist()], np.uint64)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "code": codes.view(np.int64)})
+            for a, b in slices(batch["text"]):
+                texts = batch["text"][a:b].cast(pa.binary()).to_pylist()
+                codes = np.array([simhash(x or b"", shingle_words) for x in texts], np.uint64)
+                yield pa.record_batch({"doc_id": batch["doc_id"][a:b], "code": codes.view(np.int64)})
 
     ids = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(of, f"doc_id {ids}, code long")
@@ -94,7 +97,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     """
     rows = materialize(fingerprints(docs, shingle_words), "simhash")
     codes = rows.groupBy("code").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(linked_codes(codes, max_distance))
+    roots = connected_components(materialize(linked_codes(codes, max_distance), "simhash-links"))
     codes = codes.join(roots, codes.code == roots.node, "left").select(
         "code", "first_id", F.coalesce("root", "code").alias("root")
     )
@@ -113,7 +116,7 @@ def keep_one_per_component(docs: DataFrame, shingle_words: int = 3, max_distance
     """
     found = near_duplicates(docs, shingle_words, max_distance)
     dropped = materialize(found.where("doc_id <> component_id").select("doc_id").distinct(), "simhash-dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(key_side(dropped), "doc_id", "left_anti").select(docs.columns)
 
 
 def simhash_components(spark, folder: str) -> DataFrame:

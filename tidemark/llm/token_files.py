@@ -33,7 +33,7 @@ from tidemark.session import run_dir
 MAGIC = 0x31454C4946444954
 END_ID = 2
 #: Ids after which a task begins another shard.
-SHARD_IDS = 1 << 24
+SHARD_IDS = 1 << 22
 #: Stands for a missing key; sorts before all others.
 NO_KEY = np.iinfo(np.int64).min
 

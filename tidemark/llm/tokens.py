@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import functools
 import os
 import unicodedata
@@ -14,7 +15,7 @@ import regex
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 #: Bytes of text that are handled at once inside a task.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 #: Texts with these are encoded whole: white space that the vocabulary's pattern
 #: does not split at, a letter with two-letter lower case, and special tokens.
 _WHOLE = "[\\x1c-\\x1fİ]|<\\|"
@@ -31,14 +32,25 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system, as Python workers live on from job to job beside the JVM."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of ``texts`` with about ``size`` bytes each, at least one row."""
+    """Row ranges of ``texts`` with about ``size`` bytes each, at least one row.
+
+    Freed memory is given back after each range.
+    """
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
     while at < len(texts):
         done = ends[at - 1] if at else 0
         to = max(at + 1, int(np.searchsorted(ends, done + size, "right")))
         yield at, to
+        give_back_memory()
         at = to
 
 
