@@ -141,8 +141,8 @@ def grid_box_means(
     # Site cells are few next to the grid: broadcast them (after a row-count check) so the
     # grid streams through the join without a shuffle; a large probe side shuffles as usual.
     hits = small_dimension(probe).join(nodes, ["bi", "bj"]).where(
-        (F.col("g_lat") >= F.col("cell_lat") - half_box) & (F.col("g_lat") <= F.col("cell_lat") + half_box)
-        & (F.col("g_lon") >= F.col("cell_lon") - half_box) & (F.col("g_lon") <= F.col("cell_lon") + half_box)
+        (F.abs(F.col("g_lat") - F.col("cell_lat")) <= half_box + eps)
+        & (F.abs(F.col("g_lon") - F.col("cell_lon")) <= half_box + eps)
     )
     is_sst = F.col("dataset") == F.lit(sst_dataset)
     is_sss = F.col("dataset") == F.lit(sss_dataset)

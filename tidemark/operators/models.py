@@ -86,6 +86,10 @@ def _fit_all(jobs):
         return dict(pool.map(run, jobs))
 
 
+class NoTrainingRows(ValueError):
+    """There is nothing to learn from: no labelled row, or no feature with a value in one."""
+
+
 def fit_predict(
     train: DataFrame,
     score: DataFrame,
@@ -96,23 +100,20 @@ def fit_predict(
 ) -> tuple[DataFrame, Imputer, dict]:
     """Fits each member on ``train`` (medians from ``train``) and predicts ``score``.
 
-    Returns (score keys with one ``pred_<member>`` column per member, imputer, models).
+    A member that fails raises. Returns (score keys with one ``pred_<member>`` column per member, imputer, models).
     """
     imputer = Imputer.fit(train, features)
     if not imputer.kept:
-        raise ValueError("no feature has a value in the training rows")
+        raise NoTrainingRows("no feature has a value in the training rows")
     tr = cut_lineage(imputer.transform(train.where(F.col(label).isNotNull())).select(
         *key, F.col(label).cast("double").alias("label"), "features"))
     if tr.isEmpty():
-        raise ValueError("no training rows")
-    models = _fit_all([(m, (lambda m=m: estimator(m).fit(tr))) for m in members])
+        raise NoTrainingRows("no training rows")
+    with ThreadPoolExecutor(max_workers=MAX_PARALLEL_FITS) as pool:
+        models = dict(zip(members, pool.map(lambda m: estimator(m).fit(tr), members), strict=True))
     out = imputer.transform(score).select(*key, "features")
     for m in members:
-        model = models.get(m)
-        if model is None:
-            out = out.withColumn(f"pred_{m}", F.lit(None).cast("double"))
-        else:
-            out = model.setPredictionCol(f"pred_{m}").transform(out)
+        out = models[m].setPredictionCol(f"pred_{m}").transform(out)
     return out.drop("features"), imputer, models
 
 
@@ -192,10 +193,9 @@ def regression_metrics(pred: DataFrame, actual: str = "actual", prediction: str
     rows = pred.where(F.col(prediction).isNotNull() & F.col(actual).isNotNull())
     e = F.col(actual) - F.col(prediction)
     agg = rows.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(e * e).alias("sse"), F.avg(actual).alias("mean_y"),
-        F.sum(F.col(actual) * F.col(actual)).alias("syy"), F.sum(actual).alias("sy"),
+        F.count(F.lit(1)).alias("n"), F.sum(e * e).alias("sse"), F.var_pop(actual).alias("spread"),
     )
-    sst = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
+    sst = F.col("spread") * F.col("n")
     return agg.select(
         "n",
         F.when(F.col("n") > 0, F.sqrt(F.col("sse") / F.col("n"))).alias("rmse"),

@@ -84,6 +84,7 @@ def build_feature_table(
     grid: DataFrame | None = None,
     cache_store: str | None = None,
     as_of: str = C.DEFAULT_AS_OF,
+    fill_features: bool = True,
 ) -> DataFrame:
     """The model-ready site table, in dependency order.
 
@@ -91,7 +92,9 @@ def build_feature_table(
     sea-surface covariates (from the incremental store when given, else the
     grid directly) and station values filled from the grid; neighbour density
     and clusters on the original coordinates; then medians of the late
-    columns. Covariate inputs that are absent leave their columns NULL.
+    columns. Covariate inputs that are absent leave their columns NULL. Models
+    learn medians from their own training rows: for them, ``fill_features=False``
+    leaves the late columns as they are.
     """
     df = with_site_key(sites)
     df = features.one_hot_wide(df)
@@ -132,41 +135,59 @@ def build_feature_table(
     df = features.one_hot_wide(df, ["spatial_cluster_id"])
     df = df.withColumnsRenamed({c: "spatial_cluster_" + c[len("spatial_cluster_id_"):]
                                 for c in df.columns if c.startswith("spatial_cluster_id_")})
-    df = features.median_fill(df, features.LATE_MEDIAN_COLUMNS).drop("filled_count")
-    return cut_lineage(df)
+    return cut_lineage(fill_late_features(df) if fill_features else df)
+
+
+def fill_late_features(df: DataFrame) -> DataFrame:
+    """The feature table with the medians of all its rows in the late columns."""
+    return features.median_fill(df, features.LATE_MEDIAN_COLUMNS).drop("filled_count")
+
+
+def measured_sites(table: DataFrame, train_on_proxies: bool = False) -> DataFrame:
+    """Rows that models may learn from: measured, and not copied from a donor unless asked for."""
+    rows = table.where(~F.col("is_carbon_gap") & F.col(C.TARGET).isNotNull())
+    if "is_proxy" in table.columns and not train_on_proxies:
+        rows = rows.where(~F.coalesce(F.col("is_proxy"), F.lit(False)))
+    return rows
 
 
 # ---------------------------------------------------------------- prediction and evaluation
 
-def predict_gaps(table: DataFrame, members: list[str] | None = None) -> DataFrame:
+def predict_gaps(table: DataFrame, members: list[str] | None = None, train_on_proxies: bool = False) -> DataFrame:
     """Fits the ensemble on non-gap rows and adds ``predicted_carbon_density_gCm2``
-    for gap rows (NULL elsewhere) and ``carbon_density_gCm2_final``."""
+    for gap rows (NULL elsewhere, and everywhere without training rows) and
+    ``carbon_density_gCm2_final``. A model that cannot be fitted raises."""
     members = members or models.ENSEMBLE
     feats = features.select_features(table)
-    train = table.where(~F.col("is_carbon_gap") & F.col(C.TARGET).isNotNull())
+    train = measured_sites(table, train_on_proxies)
     score = table.where(F.col("is_carbon_gap"))
     try:
         pred, _, _ = models.fit_predict(train, score, feats, C.TARGET, members, [KEY])
         pred = pred.select(KEY, models.mean_of([f"pred_{m}" for m in members]).alias("predicted_carbon_density_gCm2"))
-    except ValueError:
+    except models.NoTrainingRows:
         pred = score.select(KEY, F.lit(None).cast("double").alias("predicted_carbon_density_gCm2"))
     return table.join(pred, KEY, "left").withColumn(
         "carbon_density_gCm2_final", F.coalesce(F.col(C.TARGET), F.col("predicted_carbon_density_gCm2")))
 
 
+HELPER_COLUMNS = ("predicted_carbon_density_gCm2", "percent_fines_tier", "percent_oc_tier", "isotope_matched", KEY)
+
+
 def published_columns(df: DataFrame) -> list[str]:
-    """The filled table without categorical indicator families or the raw prediction."""
+    """The filled table without categorical indicator families, helper columns or the raw prediction."""
     drop_prefixes = ("region_", "habitat_type_", "sediment_type_")
     return [c for c in df.columns
-            if not c.startswith(drop_prefixes) and c not in ("predicted_carbon_density_gCm2", KEY)]
+            if not c.startswith(drop_prefixes) and c not in HELPER_COLUMNS]
 
 
-def evaluate_models(table: DataFrame, suite: list[str] | None = None, k: int | None = 5) -> DataFrame:
+def evaluate_models(
+    table: DataFrame, suite: list[str] | None = None, k: int | None = 5, train_on_proxies: bool = False
+) -> DataFrame:
     """Out-of-fold RMSE and R^2 per model of the suite plus their mean, ranked by R^2."""
     suite = suite or models.SUITE
     spark = table.sparkSession
     feats = features.select_features(table)
-    labelled = table.where(~F.col("is_carbon_gap") & F.col(C.TARGET).isNotNull())
+    labelled = measured_sites(table, train_on_proxies)
     oof = cut_lineage(models.cross_val_predict(labelled, KEY, feats, C.TARGET, suite, k))
     if oof.isEmpty():
         return spark.createDataFrame([], "model STRING, rmse DOUBLE, r2 DOUBLE, n BIGINT, rank INT")
@@ -189,6 +210,7 @@ def fill_carbon_gaps(
     spark: SparkSession,
     tables: dict[str, DataFrame],
     out_dir: str,
+    train_on_proxies: bool = False,
 ) -> DataFrame:
     """Raw sources to the published, gap-filled site table (headed CSV in ``out_dir``).
 
@@ -213,8 +235,8 @@ def fill_carbon_gaps(
     store = f"{out_dir}/covariate_store"
     tables["covariate_cache"].write.mode("overwrite").parquet(store)
     table = build_feature_table(enriched, tables["stations"], tables["station_readings"],
-                                tables["ocean_grid"], store)
-    filled = predict_gaps(table)
+                                tables["ocean_grid"], store, fill_features=False)
+    filled = fill_late_features(predict_gaps(table, train_on_proxies=train_on_proxies))
     published = filled.select(*published_columns(filled))
     write_csv(published, f"{out_dir}/filled_csv")
     return read_csv(spark, f"{out_dir}/filled_csv", published.schema)
@@ -246,7 +268,7 @@ def notebook_evaluation(spark: SparkSession, filled_csv: str, schema, out_dir: s
     """
     from tidemark.operators import diagnostics
 
-    suite = suite or [models.FOREST, "gbt_deep"]
+    suite = suite or models.SUITE
     table = with_site_key(read_csv(spark, filled_csv, schema))
     feats = features.select_features(table, NOTEBOOK_PREFIXES, excludes=["latitude", "longitude"])
     labelled = cut_lineage(table.where(~F.col("is_carbon_gap") & F.col(C.TARGET).isNotNull()))

@@ -17,7 +17,7 @@ from tidemark.session import cut_lineage, run_dir
 from tidemark.plans import jobs
 from tidemark.sources.csv import read_csv, write_csv
 from tidemark.streaming import readings
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import is_folder, read_table
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -227,14 +227,15 @@ def covariate_cache_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refresh_ocean_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seeds a fresh store from the landed lookup, then refreshes it incrementally."""
-    store = f"{run_dir(spark, 'refresh_ocean_covariates')}/store"
-    read_table(spark, data_dir, "covariate_cache").write.parquet(store)
+def refresh_ocean_covariates(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Computes what ``store`` lacks and adds it; a new store, the default, begins with the landed lookup."""
+    store = store or f"{run_dir(spark, 'refresh_ocean_covariates')}/store"
+    if not is_folder(spark, store):
+        read_table(spark, data_dir, "covariate_cache").write.parquet(store)
     out = covariates.refresh_ocean_covariates(
         typed_sites(spark, data_dir), read_table(spark, data_dir, "ocean_grid"), store
     )
-    return _write_and_read(out, f"{store}_result")
+    return _write_and_read(out, f"{run_dir(spark, 'refresh_ocean_covariates')}/result")
 
 
 # ---------------------------------------------------------------- polygons
@@ -375,20 +376,25 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 def _telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = read_table(spark, data_dir, "station_readings").schema
+    """The readings as a stream; the table may be a single file or a folder of files."""
+    schema, table = read_table(spark, data_dir, "station_readings").schema, f"{data_dir.rstrip('/')}/station_readings.parquet"
+    if is_folder(spark, table):
+        return readings.telemetry_stream(spark, table, schema)
     return readings.telemetry_stream(spark, data_dir.rstrip("/"), schema, file_glob="station_readings.parquet")
 
 
-def ingest_station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_station_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingests new readings into ``out_dir`` and resumes there when called again; by default a fresh folder."""
     return readings.ingest_station_readings(
         spark, _telemetry(spark, data_dir), read_table(spark, data_dir, "stations"),
-        run_dir(spark, "ingest_station_readings"))
+        out_dir or run_dir(spark, "ingest_station_readings"))
 
 
-def stream_station_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_station_daily_means(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily means of all readings so far; resumes in ``out_dir`` when called again, by default a fresh folder."""
     return readings.stream_station_daily_means(
         spark, _telemetry(spark, data_dir), read_table(spark, data_dir, "stations"),
-        run_dir(spark, "stream_station_daily_means"))
+        out_dir or run_dir(spark, "stream_station_daily_means"))
 
 
 # ---------------------------------------------------------------- composite jobs
@@ -430,16 +436,16 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_carbon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap predictions; the filled table is published as headed CSV as well."""
     t = _tables(spark, data_dir, ["stations", "station_readings", "ocean_grid"])
-    table = jobs.build_feature_table(_enriched(spark, data_dir), t["stations"], t["station_readings"], t["ocean_grid"])
+    table = jobs.build_feature_table(
+        _enriched(spark, data_dir), t["stations"], t["station_readings"], t["ocean_grid"], fill_features=False)
     filled = cut_lineage(jobs.predict_gaps(table))
-    write_csv(filled.select(*jobs.published_columns(filled)), f"{run_dir(spark, 'predict_carbon_gaps')}/filled_csv")
+    write_csv(jobs.fill_late_features(filled).select(*jobs.published_columns(filled)), f"{run_dir(spark, 'predict_carbon_gaps')}/filled_csv")
     return filled.where(F.col("is_carbon_gap")).select(
         "source_rank", "record_no", "site_id", C.TARGET, "predicted_carbon_density_gCm2", "carbon_density_gCm2_final")
 
 
 def evaluate_gap_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = jobs.build_feature_table(_enriched(spark, data_dir))
-    return jobs.evaluate_models(table)
+    return jobs.evaluate_models(jobs.build_feature_table(_enriched(spark, data_dir), fill_features=False))
 
 
 def fill_carbon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -451,17 +457,20 @@ def fill_carbon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["source_rank", "record_no", "site_id", "site_name", "latitude", "longitude", C.TARGET,
             "survey_year", "data_source", "notes"]
-    merged = merged_sites(spark, data_dir).select(*cols)
+    merged = cut_lineage(merged_sites(spark, data_dir).select(*cols))
     path = f"{run_dir(spark, 'csv_export_roundtrip')}/sites_csv"
     write_csv(merged, path)
-    return read_csv(spark, path, merged.schema)
+    back = read_csv(spark, path, merged.schema)
+    if not merged.exceptAll(back).isEmpty() or not back.exceptAll(merged).isEmpty():
+        raise RuntimeError(f"the table read from {path} differs from the one written")
+    return back
 
 
 def notebook_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes a filled table from the site sources, then evaluates it as the notebook does."""
     out = run_dir(spark, "notebook_evaluation")
-    table = jobs.build_feature_table(_materialised_merged(spark, data_dir))
-    filled = cut_lineage(jobs.predict_gaps(table))
+    table = jobs.build_feature_table(_materialised_merged(spark, data_dir), fill_features=False)
+    filled = cut_lineage(jobs.fill_late_features(jobs.predict_gaps(table)))
     published = filled.select(*jobs.published_columns(filled))
     write_csv(published, f"{out}/filled_csv")
     return jobs.notebook_evaluation(spark, f"{out}/filled_csv", published.schema, out)
