@@ -79,7 +79,7 @@ def test_grid_box_means_broadcasts_cells_and_matches_brute_force(spark):
 
     def mean(ds, la, lo):
         vals = [v for d, a, b, v in nodes if d == ds and v == v
-                and la - 0.05 <= a <= la + 0.05 and lo - 0.05 <= b <= lo + 0.05]
+                and round(abs(a - la), 9) <= 0.05 and round(abs(b - lo), 9) <= 0.05]
         return sum(vals) / len(vals) if vals else None
 
     assert set(got) == {(4912, -12346), (4920, -12350), (1000, 1000)}

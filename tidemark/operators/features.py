@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import contract as C
 from tidemark.operators import stats
+from tidemark.session import cut_lineage
 
 ONE_HOT_COLUMNS = ["region", "habitat_type", "sediment_type"]
-MAX_LEVELS = 10_000
+# Levels that one array of the long indicators holds, about.
+LEVELS_AT_ONCE = 1000
+LEVELS_SUFFIX = "_levels"
 
 # Columns median-filled once the spatial features exist.
 LATE_MEDIAN_COLUMNS = [
-    "latitude", "longitude", "habitat_area_ha", "percent_fines", "percent_oc", "d13C", "d15N",
-    "min_distance_to_port_km", "anthropogenic_stress_index", "sea_surface_temperature_c",
-    "sea_surface_salinity_pss", "buoy_temperature_c", "buoy_salinity_pss",
+    "latitude", "longitude", "habitat_area_ha", "anthropogenic_stress_index", "percent_fines", "percent_oc",
+    "d13C", "d15N", "sea_surface_temperature_c", "sea_surface_salinity_pss", "neighbor_density_15km",
 ]
 EARLY_MEDIAN_COLUMNS = ["measurement_depth_cm", "survey_year"]
 
@@ -33,51 +34,48 @@ FEATURE_PREFIXES = [
 FEATURE_EXCLUDES = ["latitude", "longitude", "spatial_cluster_id"]
 
 
-def vocabulary(df: DataFrame, column: str, limit: int = MAX_LEVELS) -> list[str]:
-    """Sorted distinct non-NULL values; refuses an unbounded vocabulary."""
-    values = [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"{column} has more than {limit} levels; indicators would not fit a row")
-    return sorted(values)
-
-
 def one_hot_long(df: DataFrame, columns: list[str] | None = None, key: str = "record_no") -> DataFrame:
     """(key, indicator, is_set) for every observed level of each column; NULL sets none.
 
-    The vocabulary is a literal array, so each row expands in place by a
-    generator -- no join and no shuffle.
+    The levels are dealt to arrays of about ``LEVELS_AT_ONCE``, and each row meets
+    every array in a join on the array's number. So a column may have any number
+    of levels: neither the driver nor a task holds all of them.
     """
     columns = columns or ONE_HOT_COLUMNS
-    items = []
-    for c in columns:
-        for v in vocabulary(df, c):
-            items.append(F.struct(F.lit(f"{c}_{v}").alias("indicator"),
-                                  F.coalesce(F.col(c) == F.lit(v), F.lit(False)).alias("is_set")))
-    if not items:
-        return df.select(key, F.lit(None).cast("string").alias("indicator"), F.lit(None).cast("boolean").alias("is_set")).limit(0)
-    return df.select(key, F.explode(F.array(*items)).alias("_i")).select(key, "_i.indicator", "_i.is_set")
-
-
-def safe_name(name: str) -> str:
-    return re.sub(r"[^0-9A-Za-z_]", "_", name)
+    stored = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])
+    levels = cut_lineage(df.select(F.explode(stored).alias("_l")).select("_l.*").where("value IS NOT NULL").distinct())
+    arrays = -(-levels.count() // LEVELS_AT_ONCE) or 1
+    dealt = levels.groupBy(F.pmod(F.xxhash64("column", "value"), F.lit(arrays)).alias("_array")).agg(
+        F.collect_list(F.struct("column", "value")).alias("_levels"))
+    rows = df.select(key, *columns, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(arrays - 1).cast("long"))).alias("_array"))
+    own = [F.when(F.col("_l.column") == c, F.col(c).cast("string") == F.col("_l.value")) for c in columns]
+    return rows.join(dealt, "_array").select(key, *columns, F.explode("_levels").alias("_l")).select(
+        key, F.concat_ws("_", "_l.column", "_l.value").alias("indicator"), F.coalesce(*own, F.lit(False)).alias("is_set"))
+
+
+def one_hot_sparse(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Adds ``<column>_levels`` per column: a sparse vector with a place for each observed level; NULL sets none.
+
+    A row stores only the level that it has, so the width of the table does not
+    depend on the number of levels. A column without any value adds nothing.
+    """
+    columns = columns or ONE_HOT_COLUMNS
+    found = df.agg(*[F.count(c).alias(c) for c in columns]).first()
+    columns = [c for c in columns if found[c]]
+    if not columns:
+        return df
+    places = [f"_{c}_place" for c in columns]
+    indexer = StringIndexer(inputCols=columns, outputCols=places, handleInvalid="keep", stringOrderType="alphabetAsc")
+    placed = indexer.fit(df).transform(df)
+    # The last place stands for NULL, and the encoder leaves the last one out.
+    encoder = OneHotEncoder(inputCols=places, outputCols=[f"{c}{LEVELS_SUFFIX}" for c in columns], dropLast=True)
+    return encoder.fit(placed).transform(placed).drop(*places)
 
 
-def one_hot_wide(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Adds one boolean column ``<column>_<value>`` per observed level (names sanitised)."""
-    columns = columns or ONE_HOT_COLUMNS
-    new = {}
-    taken = {c.lower() for c in df.columns}
-    for c in columns:
-        for v in vocabulary(df, c):
-            # Spark resolves names without case, so variants such as 'Kelp' and
-            # 'kelp ' get numbered suffixes instead of colliding.
-            base = name = safe_name(f"{c}_{v}")
-            i = 2
-            while name.lower() in taken:
-                name, i = f"{base}_{i}", i + 1
-            taken.add(name.lower())
-            new[name] = F.coalesce(F.col(c) == F.lit(v), F.lit(False))
-    return df.withColumns(new) if new else df
+def cluster_indicators(df: DataFrame, k: int = C.N_CLUSTERS) -> DataFrame:
+    """Adds one boolean column ``spatial_cluster_<id>`` for each of the ``k`` cluster ids."""
+    return df.withColumns({
+        f"spatial_cluster_{i}": F.coalesce(F.col("spatial_cluster_id") == i, F.lit(False)) for i in range(k)})
 
 
 def median_fill(df: DataFrame, columns: list[str], approximate: bool = False) -> DataFrame:
@@ -132,5 +130,5 @@ def spatial_clusters(
 def select_features(df: DataFrame, prefixes: list[str] | None = None, excludes: list[str] | None = None) -> list[str]:
     prefixes = prefixes or FEATURE_PREFIXES
     excludes = excludes if excludes is not None else FEATURE_EXCLUDES
-    numeric = {"double", "float", "int", "bigint", "smallint", "tinyint", "boolean"}
-    return [c for c, t in df.dtypes if c.startswith(tuple(prefixes)) and c not in excludes and t in numeric]
+    usable = {"double", "float", "int", "bigint", "smallint", "tinyint", "boolean", "vector"}
+    return [c for c, t in df.dtypes if c.startswith(tuple(prefixes)) and c not in excludes and t in usable]

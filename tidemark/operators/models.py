@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark import contract as C
 from tidemark.operators import stats
+from tidemark.operators.features import LEVELS_SUFFIX
 from tidemark.operators.polygons import dense_ordinal
 from tidemark.session import cut_lineage
 
@@ -31,6 +32,7 @@ GBT_PRESETS = {
 SUITE = [FOREST, "gbt_deep", "gbt_leafy", "gbt_sampled"]
 ENSEMBLE = [FOREST, "gbt_deep"]
 MAX_PARALLEL_FITS = 16
+_FILLED = "_filled_"
 
 
 def estimator(name: str, features: str = "features", label: str = "label", prediction: str = "prediction",
@@ -47,6 +49,17 @@ def estimator(name: str, features: str = "features", label: str = "label", predi
     raise ValueError(f"unknown model {name!r}")
 
 
+def vector_columns(df: DataFrame, features: list[str]) -> list[str]:
+    """Those of ``features`` that are vectors of indicators, which have no gaps to fill."""
+    return [c for c, t in df.dtypes if t == "vector" and c in features]
+
+
+def column_medians(df: DataFrame, features: list[str], by: list[str] | None = None) -> DataFrame:
+    """Exact medians of the plain numbers among ``features``."""
+    vectors = vector_columns(df, features)
+    return stats.exact_medians(df, [f for f in features if f not in vectors], by)
+
+
 @dataclass
 class Imputer:
     """Medians learned on training rows; features NULL in every training row are dropped."""
@@ -60,17 +73,24 @@ class Imputer:
 
     @classmethod
     def fit(cls, train: DataFrame, features: list[str]) -> "Imputer":
-        return cls(features, stats.median_map(stats.exact_medians(train, features)))
+        return cls(features, stats.median_map(column_medians(train, features)))
 
     def transform(self, df: DataFrame, out: str = "features") -> DataFrame:
-        filled = df
+        filled = {}
         for f in self.kept:
             x = F.col(f).cast("double")
-            filled = filled.withColumn(f"_f_{f}", F.when(x.isNull() | F.isnan(x), F.lit(self.medians[f])).otherwise(x))
-        cols = [f"_f_{f}" for f in self.kept]
-        if not cols:
-            return filled.withColumn(out, F.lit(None))
-        return VectorAssembler(inputCols=cols, outputCol=out).transform(filled).drop(*cols)
+            filled[f"{_FILLED}{f}"] = F.when(x.isNull() | F.isnan(x), F.lit(self.medians[f])).otherwise(x)
+        inputs = [*filled, *vector_columns(df, self.features)]
+        if not inputs:
+            return df.withColumn(out, F.lit(None))
+        return VectorAssembler(inputCols=inputs, outputCol=out).transform(df.withColumns(filled)).drop(*filled)
+
+
+def feature_names(df: DataFrame, column: str = "features") -> list[str]:
+    """The name of each place of an assembled vector; indicators are named ``<column>_<level>``."""
+    kinds = df.schema[column].metadata["ml_attr"]["attrs"].values()
+    places = sorted((x["idx"], x["name"]) for kind in kinds for x in kind)
+    return [name.removeprefix(_FILLED).replace(f"{LEVELS_SUFFIX}_", "_", 1) for _, name in places]
 
 
 def _fit_all(jobs):
@@ -103,7 +123,7 @@ def fit_predict(
     A member that fails raises. Returns (score keys with one ``pred_<member>`` column per member, imputer, models).
     """
     imputer = Imputer.fit(train, features)
-    if not imputer.kept:
+    if not imputer.kept and not vector_columns(train, features):
         raise NoTrainingRows("no feature has a value in the training rows")
     tr = cut_lineage(imputer.transform(train.where(F.col(label).isNotNull())).select(
         *key, F.col(label).cast("double").alias("label"), "features"))
@@ -156,7 +176,7 @@ def cross_val_predict(
                                         *[F.lit(None).cast("double").alias(f"pred_{m}") for m in members])
     others = F.array_remove(F.sequence(F.lit(0), F.lit(k - 1)), F.col("fold"))
     train_rows = withfold.withColumn("train_fold", F.explode(others))
-    meds = stats.exact_medians(train_rows, features, ["train_fold"]).collect()
+    meds = column_medians(train_rows, features, ["train_fold"]).collect()
     medians: dict[int, dict[str, float]] = {}
     for r in meds:
         medians.setdefault(r["train_fold"], {})[r["feature"]] = r["median"]
@@ -211,15 +231,20 @@ def feature_importance(train: DataFrame, features: list[str], label: str) -> Dat
     tr = imp.transform(labelled).select(F.col(label).cast("double").alias("label"), "features")
     model = estimator(FOREST).fit(tr)
     vals = model.featureImportances.toArray().tolist()
-    rows = [(f, float(v)) for f, v in zip(imp.kept, vals)]
+    rows = [(f, float(v)) for f, v in zip(feature_names(tr), vals, strict=True)]
     df = spark.createDataFrame(rows, "feature STRING, importance DOUBLE")
     return df.select(
         "feature", "importance",
         F.row_number().over(_rank_window()).cast("int").alias("rank"),
-        F.initcap(F.translate("feature", "_", " ")).alias("label"),
+        F.array_join(F.transform(F.split("feature", "[_ ]"), _capitalised), " ").alias("label"),
     )
 
 
+def _capitalised(word):
+    """The first letter in upper case, the others as they are, so that d13C becomes D13C."""
+    return F.concat(F.upper(F.substring(word, 1, 1)), word.substr(F.lit(2), F.length(word)))
+
+
 def _rank_window():
     from pyspark.sql import Window
     # Importances are one row per feature: a small, bounded ranking.

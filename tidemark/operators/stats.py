@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from tidemark.session import cut_lineage
 
 _BUCKETS = 1024
-_MAX_PASSES = 12
 
 
 def long_values(df: DataFrame, columns: list[str], groups: list[str] | None = None) -> DataFrame:
     """(groups..., feature, v) for the non-NULL, non-NaN values of ``columns``."""
     groups = groups or []
     pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in columns])
+    pairs = pairs.cast("array<struct<feature:string,v:double>>")  # without columns, too
     return (
         df.select(*groups, F.explode(pairs).alias("_kv"))
         .select(*groups, "_kv.feature", "_kv.v")
@@ -48,15 +48,18 @@ def exact_medians(df: DataFrame, columns: list[str], groups: list[str] | None =
             targets.append({**{c: row[c] for c in keys}, "t": t, "k": k, "lo": row["lo"], "hi": row["hi"]})
     schema = values.select(*keys).schema.add("t", "integer").add("k", "long").add("lo", "double").add("hi", "double")
     done: list[dict] = []
-    for _ in range(_MAX_PASSES):
+    while True:
         open_ = [x for x in targets if x["lo"] != x["hi"]]
         done += [x for x in targets if x["lo"] == x["hi"]]
         if not open_:
-            targets = []
             break
         state = spark.createDataFrame([tuple(x[f] for f in schema.fieldNames()) for x in open_], schema)
+        # Both ends have buckets of their own, so every pass narrows the range, whatever the spread.
         width = F.col("hi") - F.col("lo")
-        bucket = F.least(F.floor((F.col("v") - F.col("lo")) / width * _BUCKETS), F.lit(_BUCKETS - 1))
+        share = F.when(width < 1e300, (F.col("v") - F.col("lo")) / width).otherwise(
+            (F.col("v") / 2 - F.col("lo") / 2) / (F.col("hi") / 2 - F.col("lo") / 2))
+        between = 1 + F.least(F.floor(F.nanvl(share, F.lit(0.0)) * _BUCKETS), F.lit(_BUCKETS - 1))
+        bucket = F.when(F.col("v") == F.col("lo"), 0).when(F.col("v") == F.col("hi"), _BUCKETS + 1).otherwise(between)
         counted = (
             values.join(F.broadcast(state), keys)
             .where(F.col("v").between(F.col("lo"), F.col("hi")))
@@ -73,14 +76,6 @@ def exact_medians(df: DataFrame, columns: list[str], groups: list[str] | None =
             .collect()
         )
         targets = [r.asDict() for r in picked]
-    # Ranges that never collapsed (pathological spreads): read the few values left.
-    for x in targets:
-        cond = F.lit(True)
-        for c in keys:
-            cond = cond & (F.col(c) == F.lit(x[c]))
-        v = (values.where(cond & F.col("v").between(x["lo"], x["hi"])).orderBy("v")
-             .limit(int(x["k"])).agg(F.max("v").alias("m")).first()["m"])
-        done.append({**x, "lo": v, "hi": v})
     rows = {}
     for x in done:
         rows.setdefault(tuple(x[c] for c in keys), []).append(x["lo"])

@@ -97,7 +97,7 @@ def build_feature_table(
     leaves the late columns as they are.
     """
     df = with_site_key(sites)
-    df = features.one_hot_wide(df)
+    df = features.one_hot_sparse(df)
     df = features.median_fill(df, features.EARLY_MEDIAN_COLUMNS).drop("filled_count")
     ports = spatial.nearest_port_distance(df.withColumnRenamed("record_no", "_rn").withColumnRenamed(KEY, "record_no"))
     df = df.join(ports.withColumnRenamed("record_no", KEY), KEY, "left")
@@ -132,9 +132,7 @@ def build_feature_table(
     for c in ["habitat_area_ha", "percent_fines", "percent_oc", "d13C", "d15N"]:
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast("double"))
-    df = features.one_hot_wide(df, ["spatial_cluster_id"])
-    df = df.withColumnsRenamed({c: "spatial_cluster_" + c[len("spatial_cluster_id_"):]
-                                for c in df.columns if c.startswith("spatial_cluster_id_")})
+    df = features.cluster_indicators(df)
     return cut_lineage(fill_late_features(df) if fill_features else df)
 
 
@@ -308,7 +306,7 @@ def diagnostic_figures_data(merged: DataFrame, out_dir: str, k: int | None = 10)
                    "data_source").write.mode("overwrite").parquet(f"{out_dir}/map_points")
     table = build_feature_table(merged)
     rows = table.where((F.col("habitat_type") == F.lit("eelgrass")) & F.col(C.TARGET).isNotNull())
-    feats = features.select_features(rows, FIGURE_PREFIXES, excludes=["spatial_cluster_id"])
+    feats = features.select_features(rows, FIGURE_PREFIXES, excludes=[])
     rows = cut_lineage(features.median_fill(rows, feats).drop("filled_count"))
     oof = models.cross_val_predict(rows, KEY, feats, C.TARGET, [models.FOREST], k)
     pred = cut_lineage(oof.select(KEY, "actual", F.col(f"pred_{models.FOREST}").alias("prediction"),
