@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import contract as C
@@ -143,7 +143,7 @@ MERGED_COLUMNS = ["site_id", "source_rank", "record_no"] + [
 ] + ["is_carbon_gap"]
 
 
-def merge_site_sources(
+def all_site_records(
     seed_raw: DataFrame,
     core_raw: DataFrame,
     carbon_raw: DataFrame,
@@ -151,13 +151,35 @@ def merge_site_sources(
     carbon_label: str = C.CARBON_SURVEY_LABEL,
     extra: list[tuple[int, DataFrame]] | None = None,
 ) -> DataFrame:
-    """Unified site table: seed, adapted surveys (and optional extra ranked frames),
-    deduplicated per site id with the later source, then the later record, winning."""
+    """Every record of the seed, the adapted surveys and optional extra ranked frames, typed and flagged."""
     frames = [
         (C.RANK_SEED, typed_site_records(seed_raw)),
         (C.RANK_CORES, adapt_core_surveys(core_raw, core_label)),
         (C.RANK_CARBON, adapt_carbon_surveys(carbon_raw, carbon_label)),
     ] + list(extra or [])
     unified = union_sources(frames).transform(fill_unknown_sediment).transform(flag_gaps)
-    cols = MERGED_COLUMNS + [c for c in unified.columns if c not in MERGED_COLUMNS]
-    return keep_latest(unified.select(*cols), "site_id", ["source_rank", "record_no"])
+    return unified.select(*MERGED_COLUMNS, *[c for c in unified.columns if c not in MERGED_COLUMNS])
+
+
+def merge_site_sources(seed_raw: DataFrame, core_raw: DataFrame, carbon_raw: DataFrame, **options) -> DataFrame:
+    """Unified site table: ``all_site_records`` (which takes the ``options``),
+    deduplicated per site id with the later source, then the later record, winning."""
+    return keep_latest(all_site_records(seed_raw, core_raw, carbon_raw, **options), "site_id", ["source_rank", "record_no"])
+
+
+def carbon_changes(records: DataFrame) -> DataFrame:
+    """Mean carbon density per site and surveyed year, and its yearly change since the site's year before.
+
+    Only measured records with an id and a year count. The window orders a
+    site's years, not its records, so a site with very many records is reduced
+    before the shuffle.
+    """
+    years = (
+        records.where(~F.col("is_carbon_gap") & F.col("site_id").isNotNull() & F.col("survey_year").isNotNull())
+        .groupBy("site_id", "survey_year")
+        .agg(F.count(F.lit(1)).alias("n_records"), F.avg(C.TARGET).alias(C.TARGET))
+    )
+    w = Window.partitionBy("site_id").orderBy("survey_year")
+    change = (F.col(C.TARGET) - F.lag(C.TARGET).over(w)) / (F.col("survey_year") - F.lag("survey_year").over(w))
+    return years.select("site_id", "survey_year", "n_records", C.TARGET,
+                        F.lag("survey_year").over(w).alias("previous_year"), change.alias("change_per_year"))

@@ -4,6 +4,8 @@ model evaluation and the whole fill job from raw sources to a published CSV.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,20 +26,13 @@ def with_site_key(sites: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- polygons to proxy sites
 
-def polygons_to_sites(habitat: DataFrame, sediment: DataFrame, seed_typed: DataFrame,
-                      donor_habitat: str = "eelgrass") -> DataFrame:
-    """Proxy site rows for habitat polygons with nonzero area.
+def valued_polygons(habitat: DataFrame, seed_typed: DataFrame, donor_habitat: str = "eelgrass") -> DataFrame:
+    """Habitat polygons with nonzero area, each with the carbon value of a donor.
 
-    Ids follow (layer, feature_index) order; the centroid and hectares come
-    from the polygon, the sediment class from the nearest seabed polygon and
-    the carbon value from the great-circle-nearest measured seed site of
-    ``donor_habitat`` (ties to the lowest record number).
+    The donor is the measured seed site of ``donor_habitat`` nearest to the
+    centroid by great circle (ties to the lowest record number).
     """
     cents = cut_lineage(polygons.polygon_centroid_area(habitat).where(F.col("mercator_area_m2") != 0))
-    ranked = polygons.dense_ordinal(cents.select("feature_no", "layer", "feature_index"),
-                                    ["layer", "feature_index", "feature_no"])
-    sed = polygons.nearest_sediment_polygon(habitat, sediment, cents).select(
-        "feature_no", F.col("sediment_type").alias("_sed"))
     donors = seed_typed.where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col(C.TARGET).isNotNull()
         & (F.col("habitat_type") == F.lit(donor_habitat))
@@ -45,11 +40,26 @@ def polygons_to_sites(habitat: DataFrame, sediment: DataFrame, seed_typed: DataF
              F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     located = cents.where(F.col("latitude").isNotNull()).select(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     best = nearest_neighbour(located, donors, "donor_record_no", ["donor_value"], C.EARTH_RADIUS_KM)
+    same_point = (F.col("latitude") == F.col("lat")) & (F.col("longitude") == F.col("lon"))
+    return cents.join(best, same_point, "left").select(*cents.columns, "donor_value")
+
+
+def polygons_to_sites(habitat: DataFrame, sediment: DataFrame, seed_typed: DataFrame,
+                      donor_habitat: str = "eelgrass") -> DataFrame:
+    """Proxy site rows for ``valued_polygons``.
+
+    Ids follow (layer, feature_index) order; the centroid and hectares come
+    from the polygon and the sediment class from the nearest seabed polygon.
+    """
+    cents = cut_lineage(valued_polygons(habitat, seed_typed, donor_habitat))
+    ranked = polygons.dense_ordinal(cents.select("feature_no", "layer", "feature_index"),
+                                    ["layer", "feature_index", "feature_no"])
+    sed = polygons.nearest_sediment_polygon(habitat, sediment, cents).select(
+        "feature_no", F.col("sediment_type").alias("_sed"))
     d = C.POLYGON_SITE_DEFAULTS
     return (
         cents.join(ranked.select("feature_no", "ordinal"), "feature_no")
         .join(sed, "feature_no", "left")
-        .join(best, (F.col("latitude") == F.col("lat")) & (F.col("longitude") == F.col("lon")), "left")
         .select(
             polygons.site_ids(F.col("ordinal")).alias("site_id"),
             F.concat(F.lit(C.POLYGON_SITE_NAME_PREFIX), F.col("ordinal").cast("string")).alias("site_name"),
@@ -64,6 +74,27 @@ def polygons_to_sites(habitat: DataFrame, sediment: DataFrame, seed_typed: DataF
     )
 
 
+def habitat_carbon_stock(habitat: DataFrame, seed_typed: DataFrame) -> DataFrame:
+    """Area and carbon of the mapped habitat per layer, in hectares and tonnes.
+
+    Layers without stored areas go by the Web Mercator area, which the squared
+    cosine of the latitude brings back to the ground.
+    """
+    has_area = "Shape_STArea" in habitat.schema["properties"].dataType.fieldNames()
+    stored = F.count("properties.Shape_STArea") > 0 if has_area else F.lit(False)
+    layers = habitat.groupBy("layer").agg(stored.alias("_stored"))
+    shrink = F.when(F.col("_stored"), F.lit(1.0)).otherwise(F.pow(F.cos(F.radians("latitude")), F.lit(2)))
+    area = F.col("habitat_area_ha") * shrink
+    return (
+        valued_polygons(habitat, seed_typed)
+        .join(layers, "layer")
+        .select("layer", area.alias("area_ha"), (area * F.col("donor_value") / 100).alias("carbon_t"))
+        .groupBy("layer")
+        .agg(F.count(F.lit(1)).alias("n_polygons"), F.count("carbon_t").alias("n_valued"),
+             F.sum("area_ha").alias("area_ha"), F.sum("carbon_t").alias("carbon_t"))
+    )
+
+
 def proxy_site_frame(proxies: DataFrame) -> DataFrame:
     """Proxy rows in the site schema, ready for the union at source rank 2."""
     d = C.POLYGON_SITE_DEFAULTS
@@ -240,6 +271,55 @@ def fill_carbon_gaps(
     return read_csv(spark, f"{out_dir}/filled_csv", published.schema)
 
 
+def carbon_by_region(filled: DataFrame, regions: list[str] | None = None) -> DataFrame:
+    """The gap analysis after filling: one row per region with its measured, copied and predicted sites.
+
+    A site with a stored value is a proxy when a polygon site copied it, else
+    measured; one without is predicted.
+    """
+    regions = regions or C.REGIONS
+    stored = F.col(C.TARGET).isNotNull()
+    proxy = F.coalesce(F.col("is_proxy"), F.lit(False))
+    final = F.col("carbon_density_gCm2_final")
+    counts = filled.where(F.col("region").isin(*regions)).groupBy("region").agg(
+        F.count(F.lit(1)).alias("n_sites"), F.count_if(stored & ~proxy).alias("n_measured"),
+        F.count_if(stored & proxy).alias("n_proxy"), F.count_if(~stored).alias("n_predicted"),
+        F.avg(F.when(stored & ~proxy, F.col(C.TARGET))).alias("mean_measured"),
+        F.avg(F.when(~stored, final)).alias("mean_predicted"), F.avg(final).alias("mean_final"),
+    )
+    listed = filled.sparkSession.createDataFrame([(r,) for r in regions], "region string")
+    return listed.join(counts, "region", "left").fillna(0, ["n_sites", "n_measured", "n_proxy", "n_predicted"])
+
+
+def unseen_region_errors(table: DataFrame, regions: list[str] | None = None) -> DataFrame:
+    """Errors of a forest that predicts each region's measured sites from those of all other regions.
+
+    ``baseline_rmse`` is the error of the other regions' mean. Regions without
+    measured sites are left out; errors are NULL when there are none elsewhere.
+    """
+    labelled = cut_lineage(measured_sites(table))
+    feats = features.select_features(table)
+    regions = regions or C.REGIONS
+    sizes = {r["region"]: r["count"] for r in labelled.where(F.col("region").isin(*regions)).groupBy("region").count().collect()}
+
+    def errors(region: str) -> tuple:
+        own = F.col("region").eqNullSafe(F.lit(region))
+        train, held = labelled.where(~own), labelled.where(own)
+        try:
+            pred, _, _ = models.fit_predict(train, held, feats, C.TARGET, [models.FOREST], [KEY, C.TARGET])
+        except models.NoTrainingRows:
+            return region, sizes[region], None, None, None
+        mean = train.agg(F.avg(C.TARGET).alias("m")).first()["m"]
+        pred = cut_lineage(pred.select(F.col(C.TARGET).alias("actual"), F.col(f"pred_{models.FOREST}").alias("prediction")))
+        own_errors = models.regression_metrics(pred).first()
+        baseline = models.regression_metrics(pred.withColumn("prediction", F.lit(mean))).first()
+        return region, sizes[region], own_errors["rmse"], own_errors["r2"], baseline["rmse"]
+
+    with ThreadPoolExecutor(max_workers=len(regions)) as pool:
+        rows = list(pool.map(errors, [r for r in regions if r in sizes]))
+    return table.sparkSession.createDataFrame(rows, "region STRING, n BIGINT, rmse DOUBLE, r2 DOUBLE, baseline_rmse DOUBLE")
+
+
 __all__ = ["polygons_to_sites", "build_feature_table", "predict_gaps", "evaluate_models", "fill_carbon_gaps"]
 
 

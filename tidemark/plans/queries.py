@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark import contract as C
 from tidemark.functions import mercator_x, mercator_y
-from tidemark.operators import covariates, diagnostics, features, fuse, models, polygons, quality, samples, spatial
+from tidemark.operators import covariates, diagnostics, features, fuse, models, places, polygons, quality, samples, spatial
 from tidemark.session import cut_lineage, run_dir
 from tidemark.plans import jobs
 from tidemark.sources.csv import read_csv, write_csv
@@ -110,6 +110,17 @@ def merge_site_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_and_read(merged_sites(spark, data_dir), f"{run_dir(spark, 'merge_site_sources')}/sites")
 
 
+def site_carbon_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carbon density of re-surveyed sites by year, over all records of all sources."""
+    tables = [read_table(spark, data_dir, n) for n in ("site_records", "core_surveys", "carbon_surveys")]
+    return fuse.carbon_changes(fuse.all_site_records(*tables))
+
+
+def reconcile_duplicate_sites(spark: SparkSession, data_dir: str, distance_km: float = 0.5) -> DataFrame:
+    """Which unified records describe the same place, and which of them to keep."""
+    return places.same_place_records(_materialised_merged(spark, data_dir), distance_km)
+
+
 def split_labelled_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged_sites(spark, data_dir).select(
         "source_rank", "record_no",
@@ -417,6 +428,11 @@ def polygons_to_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return proxies.drop("record_no")
 
 
+def habitat_carbon_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hectares and tonnes of carbon per habitat layer."""
+    return jobs.habitat_carbon_stock(read_table(spark, data_dir, "habitat_polygons"), typed_sites(spark, data_dir))
+
+
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir, ["stations", "station_readings", "ocean_grid", "covariate_cache"])
     store = f"{run_dir(spark, 'build_feature_table')}/covariate_store"
@@ -454,6 +470,20 @@ def fill_carbon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.fill_carbon_gaps(spark, _tables(spark, data_dir, names), run_dir(spark, "fill_carbon_gaps"))
 
 
+def filled_carbon_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the fill job and sums up its published table by region."""
+    return jobs.carbon_by_region(fill_carbon_gaps(spark, data_dir))
+
+
+def unseen_region_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the carbon model carries over to regions that nobody measured."""
+    t = _tables(spark, data_dir, ["stations", "station_readings", "ocean_grid", "covariate_cache"])
+    store = f"{run_dir(spark, 'unseen_region_errors')}/covariate_store"
+    t["covariate_cache"].write.parquet(store)
+    return jobs.unseen_region_errors(jobs.build_feature_table(
+        _enriched(spark, data_dir), t["stations"], t["station_readings"], t["ocean_grid"], store, fill_features=False))
+
+
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["source_rank", "record_no", "site_id", "site_name", "latitude", "longitude", C.TARGET,
             "survey_year", "data_source", "notes"]
