@@ -113,7 +113,9 @@ def merge_site_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_carbon_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carbon density of re-surveyed sites by year, over all records of all sources."""
     tables = [read_table(spark, data_dir, n) for n in ("site_records", "core_surveys", "carbon_surveys")]
-    return fuse.carbon_changes(fuse.all_site_records(*tables))
+    records = fuse.all_site_records(*tables).select("site_id", "survey_year", C.TARGET, "is_carbon_gap")
+    # Typed once: filters on parsed columns would repeat their parsing over and over in the plan.
+    return fuse.carbon_changes(cut_lineage(records))
 
 
 def reconcile_duplicate_sites(spark: SparkSession, data_dir: str, distance_km: float = 0.5) -> DataFrame:
