@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from tidemark.llm import components, exact, simhash
+from tidemark.llm import exact, simhash
+from tidemark.operators import components
 
 SCHEMA = "doc_id long, text string, lang string, fingerprint string, code long, print long"
 

@@ -5,19 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import run_dir
+from tidemark.session import materialize
 
-
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared folder and read it back.
-
-    The copy survives lost executors, is computed once however often it is
-    read, and tells the planner its true size, so that a small table is
-    broadcast and a large one is joined by shuffle without any hint.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["documents", "key_side", "materialize"]
 
 
 #: Rows of one number each that every executor may hold.
