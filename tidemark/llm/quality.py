@@ -14,35 +14,49 @@ from pyspark.sql import functions as F
 from tidemark.llm.storage import documents, key_side, materialize
 from tidemark.llm.tokens import slices
 
-#: Letters per n-gram. Contexts start at the word's beginning at the earliest.
-ORDER = 4
+#: Letters per n-gram. They run across words, so that word order and repetition count.
+ORDER = 5
 #: Share of trusted documents of a language whose perplexity is accepted.
 TRUSTED_SHARE = 0.998
 #: Model entries that a task holds at once.
 SHARD_ENTRIES = 1 << 22
-_WORDS_AT_ONCE = 1 << 15
+#: Bytes of text that are handled at once inside a task.
+_SLICE_BYTES = 4 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _grams(words: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each order: positions in the line of all ``words`` and the key of the n-gram that ends there.
+def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of full length, which of them ends at each letter of all ``texts``, and each text's number of letters.
 
-    The line has a break before and after each word. A gram may begin or end with a
-    break but never holds one inside.
+    A text is its words with a break after each. As many breaks stand before it
+    as an n-gram can reach back, so none reaches into another text.
     """
-    points = np.frombuffer(("\n" + "\n".join(words) + "\n").encode("utf-32-le"), np.uint32).astype(np.uint64)
-    breaks = points == 10
-    since = np.arange(len(points)) - np.maximum.accumulate(np.where(breaks, np.arange(len(points)), 0))
-    since[1:][breaks[1:]] = since[:-1][breaks[1:]] + 1
-    since[0] = 0
+    words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.fill_null(texts, "")))
+    lines = pc.binary_join(words, "\n")
+    sizes = pc.utf8_length(lines).to_numpy().astype(np.int64)
+    lead = "\n" * (ORDER - 1)
+    points = np.frombuffer("".join(f"{lead}{x}\n" for x in lines.to_pylist()).encode("utf-32-le"), np.uint32)
+    begins = np.cumsum(sizes + ORDER) - sizes - 1
+    letters = np.where(sizes > 0, sizes + 1, 0)
+    at = np.repeat(begins - (np.cumsum(letters) - letters), letters) + np.arange(letters.sum())
     keys = np.zeros(len(points), np.uint64)
+    for back in range(ORDER):
+        keys[back:] += (points[: len(points) - back] + np.uint64(1)) * _power(back + 1)
+    found = pa.array(keys[at]).dictionary_encode()
+    which = found.indices.to_numpy()
+    places = np.zeros(len(found.dictionary), np.int64)
+    places[which] = at
+    return points[places[:, None] + np.arange(1 - ORDER, 1)], which, letters
+
+
+def _grams(windows: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each order: the keys of the n-grams that end the ``windows``, and those of their contexts."""
+    grams, contexts = np.zeros((2, len(windows)), np.uint64)
     for order in range(1, ORDER + 1):
-        # the letter `order - 1` places back joins the key, so a suffix's key never depends on what precedes it
-        back = order - 1
-        keys = keys.copy()
-        keys[back:] = keys[back:] + (points[: len(points) - back] + np.uint64(1)) * _power(order)
-        at = np.flatnonzero(since >= max(1, back))
-        yield order, at, _mixed(keys[at], order)
+        grams = grams + (windows[:, -order] + np.uint64(1)) * _power(order)
+        if order > 1:
+            contexts = contexts + (windows[:, -order] + np.uint64(1)) * _power(order)
+        yield order, _mixed(grams, order).view(np.int64), _mixed(contexts, ORDER + order).view(np.int64)
 
 
 def _power(order: int) -> np.uint64:
@@ -54,65 +68,50 @@ def _mixed(keys: np.ndarray, order: int) -> np.ndarray:
     return keys ^ (keys >> np.uint64(29))
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _window_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for a, b in slices(batch["text"]):
-            words = pc.utf8_split_whitespace(pc.fill_null(batch["text"][a:b], "")).flatten().dictionary_encode()
-            counts = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
-            yield pa.record_batch({"word": words.dictionary, "n": counts.astype(np.int64)})
+        for a, b in slices(batch["text"], _SLICE_BYTES):
+            windows, which, _ = _windows(batch["text"][a:b])
+            raw = pa.py_buffer(np.ascontiguousarray(windows, "<u4"))
+            names = pa.Array.from_buffers(pa.binary(4 * ORDER), len(windows), [None, raw]).cast(pa.binary())
+            yield pa.record_batch({"window": names, "n": np.bincount(which, minlength=len(windows)).astype(np.int64)})
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counted n-grams of counted words, each with its context, the gram without its first letter and whether it starts a word."""
+    """The n-grams of all orders that end counted windows, each with its context and the gram without its first letter."""
     for batch in batches:
-        words = batch["word"].to_pylist()
-        sizes = np.array([len(x) + 1 for x in words], np.int64)
-        weight = np.concatenate(([0], np.repeat(batch["n"].to_numpy(), sizes)))
-        before = None
-        for order, at, keys in _grams(words):
-            own = np.zeros(len(weight), np.uint64)
-            own[at] = keys
-            own[0] = own[-1]  # the break before the first word is the same as that after the last
-            suffix = before[at] if before is not None else np.zeros(len(at), np.uint64)
-            context = before[at - 1] if before is not None else suffix
-            keys, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
-            counts = np.bincount(inverse, weights=weight[at]).astype(np.int64)
-            starts = _starts(words, at[first], order, sizes)
+        windows = np.frombuffer(b"".join(batch["window"].to_pylist()), "<u4").reshape(-1, ORDER)
+        suffix = np.zeros(len(windows), np.int64)
+        for order, grams, contexts in _grams(windows):
+            keys, first, inverse = np.unique(grams, return_index=True, return_inverse=True)
             yield pa.record_batch(
                 {
                     "order": np.full(len(keys), order, np.int32),
-                    "gram": keys.view(np.int64),
-                    "context": context[first].view(np.int64),
-                    "suffix": suffix[first].view(np.int64),
-                    "starts": starts,
-                    "n": counts,
+                    "gram": keys,
+                    "context": contexts[first],
+                    "suffix": suffix[first],
+                    "n": np.bincount(inverse, weights=batch["n"].to_numpy(), minlength=len(keys)).astype(np.int64),
                 }
             )
-            before = own
-
-
-def _starts(words: list[str], at: np.ndarray, order: int, sizes: np.ndarray) -> np.ndarray:
-    """Whether the gram that ends at each position begins with the break before its word."""
-    begins = np.concatenate(([0], np.cumsum(sizes)))
-    return at - (order - 1) == begins[np.searchsorted(begins, at, "left") - 1]
+            suffix = grams
 
 
 def train(trusted: DataFrame) -> DataFrame:
-    """Interpolated modified Kneser-Ney model of the letters of all words in ``trusted``.
+    """Interpolated modified Kneser-Ney model of the letters of all texts in ``trusted``.
 
     Counts, continuation counts, context totals and lower orders meet in joins
     on the n-gram's key, so the model is built in shards of any number. Returns
     ``gram`` and ``value`` such that a text's log probability is the sum of the
-    values of all its n-grams of all orders, plus that of an unknown letter
-    (row with ``gram`` null) for each letter: a higher order adds its
-    correction to the order below, and a context its back-off weight.
+    values of all its n-grams and contexts of all orders, plus that of an
+    unknown letter (row with ``gram`` null) for each letter: a higher order adds
+    its correction to the order below, and a context its back-off weight.
     """
-    words = trusted.select("text").mapInArrow(_word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    kinds = "order int, gram long, context long, suffix long, starts boolean, n long"
-    grams = words.mapInArrow(_gram_counts, kinds).groupBy("order", "gram", "context", "suffix", "starts").agg(F.sum("n").alias("n"))
+    windows = trusted.select("text").mapInArrow(_window_counts, "window binary, n long").groupBy("window").agg(F.sum("n").alias("n"))
+    kinds = "order int, gram long, context long, suffix long, n long"
+    grams = windows.mapInArrow(_gram_counts, kinds).groupBy("order", "gram", "context", "suffix").agg(F.sum("n").alias("n"))
     grams = materialize(grams, "quality-grams")
     wider = grams.groupBy((F.col("order") - 1).alias("order"), F.col("suffix").alias("gram")).agg(F.count("*").alias("wider"))
-    used = F.when((F.col("order") == ORDER) | F.col("starts"), F.col("n")).otherwise(F.coalesce("wider", "n"))
+    used = F.when(F.col("order") == ORDER, F.col("n")).otherwise(F.col("wider"))
     grams = materialize(grams.join(wider, ["order", "gram"], "left").withColumn("n", used).drop("wider"), "quality-counts")
 
     seen = {(x["order"], x["n"]): x["count"] for x in grams.where("n <= 4").groupBy("order", "n").count().collect()}
@@ -168,15 +167,14 @@ def log_probabilities(docs: DataFrame, model: DataFrame) -> DataFrame:
     return scored
 
 
-def _word_values(words: list[str], grams: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each word, the sum of the values of its n-grams; ``grams`` is sorted."""
-    sizes = np.array([len(x) + 1 for x in words], np.int64)
-    total = np.zeros(int(sizes.sum()) + 1)
-    for _, at, keys in _grams(words):
-        keys = keys.view(np.int64)
-        place = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
-        total[at] += np.where(grams[place] == keys, values[place], 0)
-    return np.add.reduceat(total, np.cumsum(sizes) - sizes + 1)
+def _window_values(windows: np.ndarray, grams: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each window, the sum of the values of the n-grams that end it and of their contexts; ``grams`` is sorted."""
+    total = np.zeros(len(windows))
+    for _, *both in _grams(windows) if len(grams) else ():
+        for keys in both:
+            place = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
+            total += np.where(grams[place] == keys, values[place], 0)
+    return total
 
 
 def _adder(held, unknown: float | None):
@@ -184,21 +182,13 @@ def _adder(held, unknown: float | None):
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, values = held.value
         for batch in batches:
-            for a, b in slices(batch["text"]):
+            for a, b in slices(batch["text"], _SLICE_BYTES):
                 own = batch.slice(a, b - a)
-                split = pc.utf8_split_whitespace(pc.fill_null(own["text"], ""))
-                words = split.flatten().dictionary_encode()
-                names = words.dictionary.to_pylist()
-                sizes = np.array([len(x) + 1 for x in names], np.int64)
-                scores = sizes * (unknown or 0.0)
-                for at in range(0, len(names) if len(grams) else 0, _WORDS_AT_ONCE):
-                    scores[at : at + _WORDS_AT_ONCE] += _word_values(names[at : at + _WORDS_AT_ONCE], grams, values)
-                sizes[[i for i, x in enumerate(names) if not x]] = 0
-                scores[sizes == 0] = 0
-                at = words.indices.to_numpy()
-                last = np.cumsum(pc.list_value_length(split).to_numpy())
-                per_doc = lambda x: np.diff(np.concatenate(([0], np.cumsum(x[at])))[last], prepend=0)  # noqa: B023,E731
-                added = {"letters": per_doc(sizes) if unknown is not None else 0 * last, "log_p": per_doc(scores)}
+                windows, which, letters = _windows(own["text"])
+                scores = _window_values(windows, grams, values) + (unknown or 0.0)
+                # summed text by text, so that equal texts get equal sums wherever they stand
+                log_p = np.bincount(np.repeat(np.arange(len(own)), letters), weights=scores[which], minlength=len(own))
+                added = {"letters": letters if unknown is not None else 0 * letters, "log_p": log_p}
                 columns = {c: own[c] for c in own.schema.names}
                 for c, x in added.items():
                     columns[c] = pc.add(columns[c], pa.array(x, columns[c].type))
