@@ -1,4 +1,4 @@
-"""Document fingerprints: all shingle hashes below a fixed fraction of their range."""
+"""Document fingerprints: all shingle hashes below a fixed fraction of their range, and the smallest in any case."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tidemark.llm.tokens import slices
 
 SHINGLE_WORDS = 5
-#: One in so many shingle hashes is retained.
+#: One in so many shingle hashes is retained, besides the smallest of each text.
 SCALE = 4
 #: Bytes of a retained hash.
 _WIDTH = 6
@@ -35,9 +35,9 @@ def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.
     row = np.repeat(np.arange(len(sizes)), sizes)
     left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(row))
     mixed = np.zeros(len(each), np.uint64)
-    for k in range(shingle_words):
-        mixed[: len(each) - k or None] = np.where(
-            left[: len(each) - k or None] > k, (mixed[: len(each) - k or None] ^ each[k:]) * _FACTOR + np.uint64(k), mixed[: len(each) - k or None]
+    for k in range(min(shingle_words, len(each))):
+        mixed[: len(each) - k] = np.where(
+            left[: len(each) - k] > k, (mixed[: len(each) - k] ^ each[k:]) * _FACTOR + np.uint64(k), mixed[: len(each) - k]
         )
     mixed ^= mixed >> np.uint64(32)
     mixed *= _FACTOR
@@ -47,9 +47,11 @@ def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.
 
 
 def sketch(texts: pa.Array, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE) -> list[np.ndarray]:
-    """The sorted distinct retained hashes of each text."""
+    """The sorted distinct retained hashes of each text; none only for texts without words."""
     row, hashes = shingle_hashes(texts, shingle_words)
-    kept = hashes < np.uint64((1 << 64) // scale)
+    begins = np.flatnonzero(np.diff(row, prepend=-1))
+    least = np.repeat(np.minimum.reduceat(hashes, begins), np.diff(begins, append=len(row)))
+    kept = (hashes < np.uint64((1 << 64) // scale)) | (hashes == least)
     row, hashes = row[kept], hashes[kept] >> np.uint64(64 - 8 * _WIDTH)
     order = np.lexsort((hashes, row))
     row, hashes = row[order], hashes[order]
@@ -76,8 +78,14 @@ def resemblance(a: np.ndarray, b: np.ndarray) -> float:
     return both / (len(a) + len(b) - both) if len(a) or len(b) else 1.0
 
 
-def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of the shingles of ``a`` that ``b`` holds, however unequal their sizes; 1 for an empty ``a``."""
+def containment(a: np.ndarray, b: np.ndarray, scale: int = SCALE) -> float:
+    """Estimated share of the shingles of ``a`` that ``b`` holds, however unequal their sizes; 1 for an empty ``a``.
+
+    Not a number if ``a`` retained only its smallest hash, from above the
+    fraction, and ``b`` has a smaller one: then ``b`` would not have retained it.
+    """
+    if len(a) and len(b) and b[0] < a[0] and a[0] >= (1 << 8 * _WIDTH) // scale:
+        return float("nan")
     return len(np.intersect1d(a, b, assume_unique=True)) / len(a) if len(a) else 1.0
 
 
@@ -89,7 +97,7 @@ def fingerprint_columns(
     ``texts`` maps each new fingerprint column to the text column it reads,
     which is dropped; ``likeness`` maps a new column to the two fingerprints it
     compares. A name that begins with an underscore is used but not returned.
-    Null and empty texts have the empty fingerprint. Rows are neither moved nor
+    Only texts without words (null, empty, white space) have the empty fingerprint. Rows are neither moved nor
     merged, so repeated rows and any number of other columns are fine.
     """
     shown = [c for c in texts if not c.startswith("_")]
