@@ -24,13 +24,22 @@ FORMS = (
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
     ("hex", re.compile(r"[0-9a-f]{32,}"), 0, 32),
 )
-#: A word for a credential and the value it is given.
+#: The name of a credential, maybe with further parts as in secret_access_key, and the value it is given.
+#: A scheme word before the value, as in "Bearer", is skipped. Quoted values end at the closing quote of their line.
 CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[_-]?key|private[_-]?key|auth(?:orization)?)["']?\s{0,3}(?:[:=]|=>|\bis\b)\s{0,3}["']?([^\s"',;]{6,})""",
-    re.I | re.A,
+    r"""
+    (?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|auth(?:orization)?
+      |(?:api|private|access|encryption|signing|master|shared|session|client|account|storage|service|deploy|license|ssh)[_-]?key)
+    (?:[_-][a-z0-9]++|access|key|value){0,8}+
+    ["']?\s{0,3}[^\S\r\n]*+(?:=>|:=|[:=]|\bis\b)\s{0,3}[^\S\r\n]*+
+    (?:(?P<quote>["'])(?=(?:(?!(?P=quote))[^\\\r\n]|\\.)*+(?P=quote)))?+
+    (?:(?:bearer|basic|digest|token|apikey)(?![^\s"',;])[^\S\r\n]*+)?+
+    (?(quote)|["']?)(?P<value>(?(quote)(?:(?!(?P=quote))[^\\\r\n]|\\.){6,}+|[^\s"',;]{6,}))
+    """,
+    re.I | re.A | re.X,
 )
 #: Texts without any of these hold neither a known form nor a credential.
-_HINT = r"(?i:pass|pwd|secret|token|credential|api_?-?key|private_?-?key|auth)|AKIA|[0-9a-f]{32}"
+_HINT = r"(?i:pass|pwd|secret|token|credential|key|auth)|AKIA|[0-9a-f]{32}"
 #: Values that take more guesses than this are secrets.
 LEAST_LOG10_GUESSES = 8.0
 
@@ -108,9 +117,9 @@ def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int,
         if len(m.group(group)) >= least
     ]
     more = [
-        (m.start(1), len(FORMS), m.end(1))
+        (m.start("value"), len(FORMS), m.end("value"))
         for m in CONTEXT.finditer(text)
-        if log10_guesses(m.group(1)) >= LEAST_LOG10_GUESSES
+        if log10_guesses(m["value"]) >= LEAST_LOG10_GUESSES
     ]
     return sorted(base), sorted(more)
 
