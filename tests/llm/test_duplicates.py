@@ -113,3 +113,9 @@ def test_one_document_per_component_stays(spark, texts):
     docs = spark.createDataFrame(rows(texts), SCHEMA)
     kept = sorted(x.doc_id for x in simhash.keep_one_per_component(docs).collect())
     assert kept == sorted(set(reachable([plain_simhash(t, 3) for t in texts], 2)))
+
+
+def test_texts_without_ids_keep_their_other_columns(spark):
+    rows = [(None, "same", "en"), (None, "same", "en"), (None, "both", "en"), (3, "both", "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {tuple(x) for x in exact.keep_one_per_text(docs).collect()} == {(None, "same", "en"), (3, "both", "de")}

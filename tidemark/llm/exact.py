@@ -158,7 +158,7 @@ def keep_one_per_text(docs: DataFrame) -> DataFrame:
         marked.join(suspects, "print", "left_semi")
         .groupBy("text")
         .agg(
-            F.max_by(F.struct(*[F.col("row")[c].alias(c) for c in rest], F.isnull("row.text").alias("no_text")), "doc_id").alias("row")
+            F.max_by(F.struct(*[F.col("row")[c].alias(c) for c in rest], F.isnull("row.text").alias("no_text")), F.struct("doc_id")).alias("row")
         )
         .select(*[F.expr("if(row.no_text, null, text)").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
     )
