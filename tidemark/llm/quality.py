@@ -152,13 +152,18 @@ def log_probabilities(docs: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``letters`` and ``log_p`` to ``docs``: its words' letters with their breaks, and their log probability.
 
     The model is applied shard by shard. Each pass adds the values of one
-    shard's n-grams, so no task holds more than ``SHARD_ENTRIES`` of them.
+    shard's n-grams and is written before the next begins, so no task holds
+    more than about ``SHARD_ENTRIES`` of them.
     """
     unknown = model.where("gram is null").first()["value"]
     known = model.where("gram is not null")
     shards = -(-known.count() // SHARD_ENTRIES) or 1
     scored = docs.withColumns({"letters": F.lit(0).cast("long"), "log_p": F.lit(0.0)})
+    held = None
     for shard in range(shards):
+        if held:
+            scored = materialize(scored, "quality-pass")
+            held.unpersist()
         rows = known.where(F.pmod("gram", F.lit(shards)) == shard).toArrow().sort_by("gram")
         held = docs.sparkSession.sparkContext.broadcast(
             (rows["gram"].to_numpy(), rows["value"].to_numpy().astype(np.float32))
