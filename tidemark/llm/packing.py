@@ -40,11 +40,10 @@ def price(values: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
 def configurations(counts: np.ndarray, capacity: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
     """Fillings that pack ``counts[i]`` items of length ``i``: copies, distinct lengths, how often each.
 
-    Solves the configuration program over the length histogram. Each round
+    A greedy filling over the length histogram, not a linear program. Each round
     prices a filling with the present weights of the lengths, uses it as often
-    as the scarcest of its lengths allows, and updates the weights
-    multiplicatively by what is left of each length. As copies are whole
-    numbers throughout, the last rounds do the rounding. Work depends on the
+    as the scarcest of its lengths allows, and goes on with what is left; lengths
+    of which more is left weigh more. Work depends on the
     number of distinct lengths, not on the number of items.
     """
     left, found = counts.astype(np.int64).copy(), []
