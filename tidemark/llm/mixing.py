@@ -17,6 +17,8 @@ LEVELS = ("domain", "lang", "source")
 BYTES_PER_TOKEN = 4
 #: Rows whose order within a leaf is compared at once.
 BUCKET_ROWS = 1000
+#: Leaves that may take or leave a row against their own share to meet the whole budget.
+SETTLED_LEAVES = 4
 
 
 def length_domain(text: str = "text") -> Column:
@@ -26,16 +28,15 @@ def length_domain(text: str = "text") -> Column:
 
 
 def _measured(docs: DataFrame, domain: Column) -> DataFrame:
-    """The documents with their leaf, token count and a hash of the row for drawing; nulls name a leaf of their own."""
+    """Each document as ``row``, with its leaf, token count and a hash for drawing; nulls name a leaf of their own."""
     name = lambda c: F.coalesce(c.cast("string"), F.lit(""))
-    return docs.withColumns(
-        {
-            "_domain": name(domain),
-            "_lang": name(F.col("lang")),
-            "_source": name(F.col("source")),
-            "_tokens": F.ceil(F.octet_length(F.coalesce("text", F.lit(""))) / BYTES_PER_TOKEN),
-            "_pick": F.xxhash64("doc_id", "text"),
-        }
+    return docs.select(
+        F.struct(*docs.columns).alias("row"),
+        name(domain).alias("_domain"),
+        name(F.col("lang")).alias("_lang"),
+        name(F.col("source")).alias("_source"),
+        F.ceil(F.octet_length(F.coalesce("text", F.lit(""))) / BYTES_PER_TOKEN).alias("_tokens"),
+        F.xxhash64("doc_id", "text").alias("_pick"),
     )
 
 
@@ -93,11 +94,11 @@ def draw_plan(
 ) -> DataFrame:
     """For every leaf: how many whole ``epochs`` it gives, and the ``cut`` up to which it gives one more.
 
-    In each epoch a leaf's rows have a seeded order. The last one ends with the
-    longest prefix that stays within the leaf's tokens. To find it, rows are
-    first summed in buckets of that order; single rows are compared only within
-    the one bucket where the budget runs out, so a leaf with a third of all
-    rows is spread like any other.
+    In each epoch a leaf's rows have a seeded order. The last one ends where the
+    leaf's tokens run out, which is mostly inside a row; ``settle`` decides who
+    takes that row whole. To find the place, rows are first summed in buckets of
+    that order; single rows are compared only within the one bucket where the
+    budget runs out, so a leaf with a third of all rows is spread like any other.
     """
     keys = [f"_{x}" for x in LEVELS]
     leaves = measured.groupBy(*keys).agg(F.sum("_tokens").alias("have"), F.count("*").alias("n"))
@@ -128,17 +129,54 @@ def draw_plan(
         rows.drop("bits").join(border, [*keys, "bucket"])
         .withColumn("upto", F.col("before") + F.sum("_tokens").over(Window.partitionBy(*keys).orderBy("at")))
         .groupBy(*keys)
-        .agg(F.max(F.when(F.col("upto") <= F.col("rest"), F.col("at"))).alias("last"))
+        .agg(
+            F.max(F.when(F.col("upto") <= F.col("rest"), F.struct("at", "upto"))).alias("last"),
+            F.min(F.when(F.col("upto") > F.col("rest"), F.struct("at", "upto"))).alias("next"),
+            F.first("rest").alias("rest"),
+            F.first("before").alias("before"),
+        )
     )
-    cut = F.when(F.col("bucket").isNull(), F.lit((1 << 63) - 1)).otherwise(
-        F.coalesce("last", F.expr("shiftleft(bucket, 63 - bits) - 1"))
+    filled = F.coalesce("last.upto", "before")
+    edges = border.select(*keys, "bucket", "bits").join(inside, keys).select(
+        *keys,
+        F.coalesce("last.at", F.expr("shiftleft(bucket, 63 - bits) - 1")).alias("without"),
+        F.col("next.at").alias("with"),
+        (F.col("rest") - filled).alias("short"),
+        (F.col("next.upto") - filled).alias("size"),
     )
-    cuts = border.join(inside, keys)
+    cuts = settle(materialize(edges, "mixing-edges")).select(*keys, F.when(F.col("taken"), F.col("with")).otherwise(F.col("without")).alias("cut"))
+    everything = F.lit((1 << 63) - 1)
     return materialize(
-        plan.drop("bits").join(cuts, keys, "left").select(*keys, "epochs", "seed", cut.alias("cut")), "mixing-cuts"
+        plan.join(cuts, keys, "left").select(*keys, "epochs", "seed", F.coalesce("cut", everything).alias("cut")), "mixing-cuts"
     )
 
 
+def settle(edges: DataFrame) -> DataFrame:
+    """Add ``taken``: which leaves take the row in which their tokens run out, so that all of them together keep to the budget.
+
+    Leaf by leaf the parts that are ``short`` of a whole row (``size``) add up,
+    siblings first, and whoever completes one takes it. What is then left of the
+    budget is made up by changing single leaves, as long as that helps.
+    """
+    run = Window.partitionBy(F.lit(0)).orderBy(*[f"_{x}" for x in LEVELS[:-1]], F.desc("size"), f"_{LEVELS[-1]}")
+    share = F.col("short") / F.col("size")
+    upto = F.floor(F.sum(share).over(run) + 0.5)
+    edges = materialize(edges.withColumn("taken", upto > F.floor(F.sum(share).over(run) - share + 0.5)), "mixing-settled")
+    change = F.when(F.col("taken"), -F.col("size")).otherwise(F.col("size"))
+    left = edges.agg(F.sum(F.col("short") - F.when(F.col("taken"), F.col("size")).otherwise(0))).first()[0] or 0
+    for _ in range(SETTLED_LEAVES):
+        best = edges.withColumn("change", change).withColumn("gap", F.abs(left - F.col("change")))
+        best = best.orderBy("gap", *[f"_{x}" for x in LEVELS]).limit(1).first()
+        if not best or best["gap"] >= abs(left):
+            break
+        own = F.lit(True)
+        for level in LEVELS:
+            own &= F.col(f"_{level}") == best[f"_{level}"]
+        edges = edges.withColumn("taken", F.col("taken") != own)
+        left -= best["change"]
+    return edges
+
+
 def _order() -> Column:
     """A row's place in the seeded order of its leaf, as a long from 0."""
     return F.shiftrightunsigned(F.xxhash64("seed", "_pick"), 1)
@@ -161,10 +199,10 @@ def mix(docs: DataFrame, domain: Column, **targets) -> DataFrame:
     the seed. A row taken in several epochs is returned as often. Nulls form a
     leaf with the empty name; rows equal in id and text are taken together or
     not at all; texts without tokens cost nothing; an empty table stays empty.
+    Other columns may have any names.
     """
     measured = _measured(docs, domain)
-    small = measured.select(*[f"_{x}" for x in LEVELS], "_tokens", "_pick")
-    return draw(measured, draw_plan(materialize(small, "mixing-rows"), **targets)).select(docs.columns)
+    return draw(measured, draw_plan(materialize(measured.drop("row"), "mixing-rows"), **targets)).select("row.*")
 
 
 def mixed_documents(spark, folder: str) -> DataFrame:
@@ -176,5 +214,5 @@ def mixed_documents(spark, folder: str) -> DataFrame:
     """
     measured = _measured(documents(spark, folder), length_domain())
     own = {"_epoch": "epoch", "_tokens": "tokens", "_domain": "domain", "_lang": "lang", "_source": "source"}
-    rows = materialize(measured.select("doc_id", "_pick", "_tokens", *[f"_{x}" for x in LEVELS]), "mixing-rows")
+    rows = materialize(measured.select("row.doc_id", "_pick", "_tokens", *[f"_{x}" for x in LEVELS]), "mixing-rows")
     return draw(rows, draw_plan(rows)).select("doc_id", *[F.col(a).alias(b) for a, b in own.items()])

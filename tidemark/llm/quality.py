@@ -17,7 +17,11 @@ from tidemark.llm.tokens import slices
 #: Letters per n-gram. They run across words, so that word order and repetition count.
 ORDER = 5
 #: Share of trusted documents of a language whose perplexity is accepted.
-TRUSTED_SHARE = 0.998
+TRUSTED_SHARE = 0.995
+#: One in so many trusted documents sets the threshold instead of teaching the model.
+HELD_OUT = 4
+#: Held-out documents that a language needs for a threshold of its own.
+ENOUGH = 200
 #: Model entries that a task holds at once.
 SHARD_ENTRIES = 1 << 22
 #: Bytes of text that are handled at once inside a task.
@@ -205,25 +209,28 @@ def _adder(held, unknown: float | None):
 def judge(docs: DataFrame, trusted_ids: DataFrame, trusted_share: float = TRUSTED_SHARE) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``keep`` for every row of ``docs``.
 
-    The model learns from all rows whose ``doc_id`` is in ``trusted_ids``. A
+    The rows whose ``doc_id`` is in ``trusted_ids`` set the standard. Three in
+    four teach the model, and the others, which it hasn't seen, the threshold: a
     document is kept while its perplexity per letter is within what
-    ``trusted_share`` of the trusted documents of its language reach; languages
-    without trusted documents go by all of them, and a null ``lang`` is a
-    language of its own. Texts without words (null, empty, white space) have
-    no perplexity and are rejected. Without any trusted text everything with
-    words is kept. Repeated rows are judged alike.
+    ``trusted_share`` of those reach in its language. Languages with fewer than
+    ``ENOUGH`` of them go by all of them together if that is more generous. A
+    null ``lang`` is a language of its own. Texts without words (null, empty,
+    white space) have no perplexity and are rejected. Without any held-out text
+    everything with words is kept. Repeated rows are judged alike.
     """
     trusted_ids = key_side(materialize(trusted_ids.select("doc_id").distinct(), "quality-trusted"))
-    trusted = docs.join(trusted_ids, "doc_id", "left_semi")
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
+    trusted = docs.join(trusted_ids, "doc_id", "left_semi").where(~held_out)
     scored = log_probabilities(docs.select("doc_id", "lang", "text"), train(trusted))
     perplexity = F.when(F.col("letters") > 0, F.exp(-F.col("log_p") / F.col("letters")))
     rows = materialize(scored.select("doc_id", "lang", perplexity.alias("perplexity")), "quality-scores")
-    good = rows.join(trusted_ids, "doc_id", "left_semi")
+    good = rows.where(held_out).join(trusted_ids, "doc_id", "left_semi")
     cut = F.percentile_approx("perplexity", F.lit(float(trusted_share)), F.lit(100_000)).alias("threshold")
     general = good.agg(cut).first()["threshold"]
-    cuts = good.groupBy(F.coalesce("lang", F.lit("")).alias("_lang")).agg(cut)
+    general = F.lit(math.inf if general is None else general)
+    cuts = good.groupBy(F.coalesce("lang", F.lit("")).alias("_lang")).agg(cut, F.count("perplexity").alias("_n"))
     cuts = materialize(cuts, "quality-thresholds")
-    limit = F.coalesce("threshold", F.lit(math.inf if general is None else general))
+    limit = F.when(F.col("_n") >= ENOUGH, F.col("threshold")).otherwise(F.greatest("threshold", general))
     return (
         rows.withColumn("_lang", F.coalesce("lang", F.lit("")))
         .join(cuts, "_lang", "left")

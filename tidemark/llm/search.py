@@ -8,7 +8,6 @@ skipped only when none of them can be among the best.
 
 from __future__ import annotations
 
-import functools
 import math
 from collections import Counter
 from collections.abc import Iterator
@@ -21,14 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import documents, materialize
-from tidemark.llm.tokens import slices
+from tidemark.llm.tokens import give_back_memory, slices
 from tidemark.llm.words import SLICE_BYTES, split_words
 
 BEST = 20
 #: Bytes of item texts that are searched for in one pass over the documents.
 ITEM_BYTES = 8 << 20
 #: Postings that a task indexes at once, and documents in a block on average.
-PART_POSTINGS = 1 << 20
+PART_POSTINGS = 1 << 18
 BLOCK_DOCUMENTS = 64
 #: Directions in which documents are compared when blocks are formed.
 _DIRECTIONS = 16
@@ -114,7 +113,7 @@ class Part:
         for i in range(_DIRECTIONS):
             self.place[:, i] = np.bincount(rows, weights=directions[terms, i] * worth, minlength=len(ids))
         self.place /= np.maximum(np.linalg.norm(self.place, axis=1, keepdims=True), 1e-9)
-        self.blocks = functools.cache(self._blocks)
+        self.formed: dict[int, Blocks] = {}
 
     def _entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of all postings of ``rows``, and where each row's begin among them."""
@@ -127,6 +126,12 @@ class Part:
         at, begins = self._entries(rows)
         return np.add.reduceat(weights[self.terms[at]] * self.worth[at], begins)
 
+    def blocks(self, term: int) -> Blocks:
+        """The blocks of a term's list, formed when an item first asks for them."""
+        if term not in self.formed:
+            self.formed[term] = self._blocks(term)
+        return self.formed[term]
+
     def _blocks(self, term: int) -> Blocks:
         """The posting list of ``term``, each document beside the most similar of some evenly chosen ones."""
         rows = self.listed[self.lists[term] : self.lists[term + 1]]
@@ -219,6 +224,8 @@ def _best_of(vectors: DataFrame, items: list[Item], n_docs: int, n_words: int, n
                 weights[item.terms] = item.weights
                 search_part(indexed, item, weights, ranking)
                 weights[item.terms] = 0
+            del indexed
+            give_back_memory()
         for item, ranking in zip(shared.value, rankings, strict=True):
             n = len(ranking.ids)
             yield pa.record_batch({"number": np.full(n, item.number), "doc_id": ranking.ids, "score": ranking.scores})
