@@ -16,9 +16,6 @@ from tidemark.llm.simhash import keep_one_per_component
 from tidemark.llm.storage import documents, materialize
 from tidemark.llm.tokens import default_vocabulary
 
-#: Tokens to take, as a share of those that are left. Below 1 there is a choice to make.
-MIX_SHARE = 0.8
-
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that read like the trusted ones of their language."""
@@ -36,8 +33,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents drawn to the target weights, each at most once: copies have only just been removed."""
-    return mix(docs, length_domain(), budget_share=MIX_SHARE, max_epochs=1)
+    """As many tokens as there are, drawn to the target weights: small sources are read up to four times."""
+    return mix(docs, length_domain())
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
