@@ -6,7 +6,9 @@ import json
 import os
 import tempfile
 
-from tidemark.operators import polygons
+from tests.compare import same_rows, spark_rows
+from tidemark.operators import fuse, polygons
+from tidemark.plans import jobs
 from tidemark.sources.geojson import read_feature_collections, read_feature_lines
 
 # A made-up two-feature layer: a polygon with a hole and a two-part multipolygon.
@@ -34,6 +36,60 @@ def test_feature_collection(spark):
     assert float(rows[0].properties["Shape.STArea()"]) == 123.5
 
 
+def test_one_line_of_features_is_read_by_several_tasks(spark):
+    # made up for the test: braces, quotes and backslashes in names, and other members around the features
+    names = ['}{', '"', '\\', '{"a": "}"}', 'é}', '\\"}', "plain", "Feature"]
+    features = [
+        {"id": i, "type": "Feature", "geometry": {"type": "Polygon", "coordinates": [[[x + i / 1000, y] for x, y in SQUARE]]},
+         "properties": {"name": names[i % len(names)] * (i % 5), "deep": {"a": [{}]}}}
+        for i in range(400)
+    ]
+    layer = {"type": "FeatureCollection", "na{me": "}", "crs": {"type": "name", "properties": {"name": "x"}}, "features": features,
+             "more": {"a": {}}}
+    folder = tempfile.mkdtemp(prefix="tidemark-geojson-")
+    for name, document in (("b.geojson", layer), ("a b.geojson", {"type": "FeatureCollection", "features": features[:3]}),
+                           ("empty.geojson", {"type": "FeatureCollection", "features": []})):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            json.dump(document, fh, ensure_ascii=False)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3001")
+    try:
+        assert spark.read.text(os.path.join(folder, "b.geojson"), lineSep="}").rdd.getNumPartitions() > 8
+        rows = read_feature_collections(spark, folder).orderBy("feature_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert [(r.layer, r.feature_index) for r in rows] == [("a b.geojson", i) for i in range(3)] + [("b.geojson", i) for i in range(400)]
+    assert [r.feature_no for r in rows] == list(range(403))
+    for row, feature in zip(rows, features[:3] + features, strict=True):
+        assert row.properties["name"] == feature["properties"]["name"]
+        assert row.coordinates == [feature["geometry"]["coordinates"]]
+
+
+def test_rows_of_files_feed_every_polygon_operator(spark, small_dir):
+    tables = [spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("habitat_polygons", "sediment_polygons")]
+    layers = []
+    for table in tables:
+        folder = tempfile.mkdtemp(prefix="tidemark-geojson-")
+        documents = {}
+        for r in table.orderBy("layer", "feature_index", "feature_no").collect():
+            kind = "Polygon" if len(r.coordinates or []) == 1 else "MultiPolygon"
+            shape = r.coordinates and {"type": kind, "coordinates": r.coordinates[0] if kind == "Polygon" else r.coordinates}
+            own = {("Shape.STArea()" if k == "Shape_STArea" else k): v for k, v in r.properties.asDict().items()}
+            documents.setdefault(r.layer, []).append({"type": "Feature", "properties": own, "geometry": shape})
+        for layer, features in documents.items():
+            with open(os.path.join(folder, layer), "w") as fh:
+                json.dump({"type": "FeatureCollection", "features": features}, fh)
+        layers.append(read_feature_collections(spark, folder))
+    seed = fuse.typed_site_records(spark.read.parquet(f"{small_dir}/site_records.parquet"))
+    for job in (
+        polygons.normalize_polygon_features, polygons.polygons_to_mercator, polygons.nearest_sediment_polygon,
+        lambda habitat, _: polygons.polygon_centroid_area(habitat), lambda _, sediment: polygons.recode_sediment_classes(sediment),
+        lambda habitat, _: polygons.sequential_polygon_ids(habitat), lambda habitat, _: jobs.habitat_carbon_stock(habitat, seed),
+        lambda habitat, sediment: jobs.polygons_to_sites(habitat, sediment, seed),
+    ):
+        assert same_rows(spark_rows(job(*layers)), spark_rows(job(*tables))) is None
+
+
 def test_feature_lines_keep_order(spark):
     folder = tempfile.mkdtemp(prefix="tidemark-geojsonl-")
     with open(os.path.join(folder, "layer_b.json"), "w") as fh:
@@ -42,7 +98,7 @@ def test_feature_lines_keep_order(spark):
     df = read_feature_lines(spark, folder)
     rows = sorted(df.collect(), key=lambda r: r.feature_index)
     assert [r.geom_type for r in rows] == ["Polygon", "MultiPolygon", None]
-    area = polygons.area_and_centroid(df.where("coordinates IS NOT NULL").withColumnRenamed("feature_index", "feature_no"))
+    area = polygons.area_and_centroid(df.where("coordinates IS NOT NULL"))
     assert area.count() == 2
 
 

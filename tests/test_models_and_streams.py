@@ -6,8 +6,11 @@ import random
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from tidemark import contract as C
+from tidemark.plans import jobs, queries
 from tidemark.operators import diagnostics, features, models
 from tidemark.streaming import readings
 
@@ -52,6 +55,31 @@ def test_cross_validation_is_out_of_fold(spark):
     assert sorted(r.record_no for r in oof) == list(range(60))
 
 
+def test_failed_models_raise_or_lose_their_metrics(spark, monkeypatch):
+    table = _planted(spark, 40).select(
+        F.col("record_no").alias(jobs.KEY), F.col("a").alias("percent_fines"), F.col("y").alias(C.TARGET), F.lit(False).alias("is_carbon_gap"))
+    known = models.estimator
+    monkeypatch.setattr(models, "estimator", lambda m: known(models.FOREST if m == "good" else m))
+    with pytest.raises(ValueError, match="unknown model"):
+        models.cross_val_predict(table, jobs.KEY, ["percent_fines"], C.TARGET, ["good", "broken"], k=2)
+    found = {r.model: r for r in jobs.evaluate_models(table, ["good", "broken"], k=2).collect()}
+    assert found["good"].r2 > 0 and found["good"].n == 40 and found["broken"].rmse is None and found["broken"].rank == 3
+    assert (found["mean"].rmse, found["mean"].r2) == (found["good"].rmse, found["good"].r2)
+
+
+def test_leave_one_out_predicts_every_row(spark):
+    df = _planted(spark, 7)
+    oof = models.cross_val_predict(df, "record_no", ["a", "b"], "y", [models.FOREST], k=None).collect()
+    assert sorted(r.fold for r in oof) == list(range(7)) and all(r.pred_forest != r.actual for r in oof)
+
+
+def test_features_without_measured_sites(spark):
+    path = tempfile.mkdtemp(prefix="tidemark-sites-")
+    rows = [(i, "50.1", None) for i in range(3)]
+    spark.createDataFrame(rows, "record_no BIGINT, latitude STRING, notes STRING").write.parquet(f"{path}/site_records.parquet")
+    assert queries.prepare_features(spark, path).collect() == []
+
+
 def test_importances_sum_to_one(spark):
     df = _planted(spark, 80)
     imp = models.feature_importance(df, ["a", "b", "empty"], "y").collect()

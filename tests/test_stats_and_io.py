@@ -32,6 +32,21 @@ def test_median_matches_python(spark, values):
     assert abs(got - statistics.median(values)) <= 1e-9 * max(1.0, abs(statistics.median(values)))
 
 
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 4), st.one_of(st.none(), st.integers(-5, 5).map(float))), min_size=1, max_size=40), st.booleans())
+def test_medians_without_own_fold_match_python(spark, rows, one_each):
+    rows = [(i if one_each else fold, v, None if fold else 1.0) for i, (fold, v) in enumerate(rows)]
+    df = spark.createDataFrame(rows, "fold INT, a DOUBLE, b DOUBLE")
+    got = {(r.fold, r.feature): r.median for r in stats.medians_without_own_fold(df, ["a", "b"], "fold").collect()}
+    expected = {}
+    for fold in {r[0] for r in rows}:
+        for at, name in ((1, "a"), (2, "b")):
+            others = [r[at] for r in rows if r[0] != fold and r[at] is not None]
+            if others:
+                expected[fold, name] = statistics.median(others)
+    assert got == expected
+
+
 def test_csv_round_trip(spark):
     # Made-up rows with the awkward content of survey notes.
     rows = [(1, "a,b", 'say "hi"\r\nnext line', " lead", "", None, 1.1e-17),

@@ -162,7 +162,10 @@ def grid_box_means(
 def site_ocean_covariates(
     sites: DataFrame, grid: DataFrame, stations: DataFrame, readings: DataFrame, as_of: str = C.DEFAULT_AS_OF
 ) -> DataFrame:
-    """Adds grid sea-surface values and station values (grid filling gaps) to ``sites``."""
+    """Adds grid sea-surface values and station values (grid filling gaps) to ``sites``.
+
+    ``<column>_origin`` tells for each station value whether it is the ``station``'s or the ``grid``'s.
+    """
     box = grid_box_means(site_cells(sites), grid).select(
         "ki", "kj", F.col("sst").alias("sea_surface_temperature_c"), F.col("sss").alias("sea_surface_salinity_pss")
     )
@@ -178,6 +181,8 @@ def site_ocean_covariates(
         .withColumns({
             "buoy_temperature_c": F.coalesce("_st_t", "sea_surface_temperature_c"),
             "buoy_salinity_pss": F.coalesce("_st_s", "sea_surface_salinity_pss"),
+            "buoy_temperature_c_origin": F.when(F.col("_st_t").isNotNull(), "station").otherwise("grid"),
+            "buoy_salinity_pss_origin": F.when(F.col("_st_s").isNotNull(), "station").otherwise("grid"),
         })
         .drop("ki", "kj", "_st_region", "_st_t", "_st_s")
     )
@@ -200,6 +205,10 @@ def latest_cache_entries(cache: DataFrame) -> DataFrame:
 
 def parse_covariate_cache(cache: DataFrame) -> DataFrame:
     """Typed cell rows (sst, sss) and station rows (temp, sal) of the latest entries."""
+    return _parsed_entries(cache).drop("payload")
+
+
+def _parsed_entries(cache: DataFrame) -> DataFrame:
     latest = latest_cache_entries(cache)
     fields = F.from_json("payload", "map<string,double>", {"allowNonNumericNumbers": "true"})
     lat = parse_double(F.regexp_extract("cache_key", _CELL_KEY, 1))
@@ -214,22 +223,22 @@ def parse_covariate_cache(cache: DataFrame) -> DataFrame:
         F.when(~is_cell & is_station, F.regexp_extract("cache_key", _STATION_KEY, 1)).alias("station"),
         nan_to_null(F.when(is_cell, F.col("_m")["sst"]).otherwise(F.col("_m")["temp"])).alias("value_a"),
         nan_to_null(F.when(is_cell, F.col("_m")["sss"]).otherwise(F.col("_m")["sal"])).alias("value_b"),
-        "stored_at",
+        "stored_at", "payload",
     )
     return typed.where(F.col("kind").isNotNull())
 
 
 def cached_cells(cache: DataFrame) -> DataFrame:
-    """Cell entries with integer keys round(100 * value), latest entry per cell."""
-    cells = parse_covariate_cache(cache).where(F.col("kind") == "cell")
+    """Cell entries with integer keys round(100 * value); per cell the latest, then the greatest payload text."""
+    cells = _parsed_entries(cache).where(F.col("kind") == "cell")
     keyed = cells.select(
         F.round(F.col("lat") * 100).cast("long").alias("ki"),
         F.round(F.col("lon") * 100).cast("long").alias("kj"),
-        "value_a", "value_b", "stored_at", "cache_key",
+        "value_a", "value_b", "stored_at", "payload",
     )
     return (
         keyed.groupBy("ki", "kj")
-        .agg(F.max(F.struct("stored_at", "cache_key", "value_a", "value_b")).alias("_w"))
+        .agg(F.max(F.struct("stored_at", "payload", "value_a", "value_b")).alias("_w"))
         .select("ki", "kj", F.col("_w.value_a").alias("sst"), F.col("_w.value_b").alias("sss"))
     )
 
@@ -267,7 +276,7 @@ def cache_rows_for_cells(values: DataFrame, stored_at: Column | None = None) ->
 def refresh_ocean_covariates(typed: DataFrame, grid: DataFrame, store_path: str) -> DataFrame:
     """Incremental covariates: compute only the site cells the store lacks, append
     them (empty results too) to the store at ``store_path``, and return the
-    covariates of every site row.
+    covariates of every site row, all NULL where a coordinate is missing.
 
     The store is a Parquet table in the stored-lookup layout. A rerun finds
     every cell cached and computes nothing; a run stopped before the append
@@ -284,7 +293,8 @@ def refresh_ocean_covariates(typed: DataFrame, grid: DataFrame, store_path: str)
     values = held.withColumn("from_cache", F.lit(True)).unionByName(
         fresh.select("ki", "kj", "sst", "sss").withColumn("from_cache", F.lit(False))
     )
-    ki, kj = cell_keys("latitude", "longitude")
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    ki, kj = (F.when(located, key) for key in cell_keys("latitude", "longitude"))
     return (
         typed.withColumns({"ki": ki, "kj": kj})
         .join(values, ["ki", "kj"], "left")

@@ -7,8 +7,10 @@ thread pool so the scheduler runs their small jobs side by side.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -33,6 +35,7 @@ SUITE = [FOREST, "gbt_deep", "gbt_leafy", "gbt_sampled"]
 ENSEMBLE = [FOREST, "gbt_deep"]
 MAX_PARALLEL_FITS = 16
 _FILLED = "_filled_"
+log = logging.getLogger(__name__)
 
 
 def estimator(name: str, features: str = "features", label: str = "label", prediction: str = "prediction",
@@ -54,10 +57,10 @@ def vector_columns(df: DataFrame, features: list[str]) -> list[str]:
     return [c for c, t in df.dtypes if t == "vector" and c in features]
 
 
-def column_medians(df: DataFrame, features: list[str], by: list[str] | None = None) -> DataFrame:
-    """Exact medians of the plain numbers among ``features``."""
+def plain_columns(df: DataFrame, features: list[str]) -> list[str]:
+    """Those of ``features`` that are plain numbers."""
     vectors = vector_columns(df, features)
-    return stats.exact_medians(df, [f for f in features if f not in vectors], by)
+    return [f for f in features if f not in vectors]
 
 
 @dataclass
@@ -73,7 +76,7 @@ class Imputer:
 
     @classmethod
     def fit(cls, train: DataFrame, features: list[str]) -> "Imputer":
-        return cls(features, stats.median_map(column_medians(train, features)))
+        return cls(features, stats.median_map(stats.exact_medians(train, plain_columns(train, features))))
 
     def transform(self, df: DataFrame, out: str = "features") -> DataFrame:
         filled = {}
@@ -93,17 +96,20 @@ def feature_names(df: DataFrame, column: str = "features") -> list[str]:
     return [name.removeprefix(_FILLED).replace(f"{LEVELS_SUFFIX}_", "_", 1) for _, name in places]
 
 
-def _fit_all(jobs):
-    """Runs ``fn()`` for each (name, fn); a failing job yields None, the rest continue."""
+def _fit_all(jobs: list, skip_failures: bool) -> dict:
+    """Runs ``fn()`` for each (name, fn) side by side. A failure is raised, or logged and left out of the result."""
     def run(item):
         name, fn = item
         try:
-            return name, fn()
-        except Exception:  # a failing model gets NULL metrics; others carry on
-            return name, None
+            return [(name, fn())]
+        except Exception:
+            if not skip_failures:
+                raise
+            log.exception("model %s could not be fitted", name)
+            return []
 
     with ThreadPoolExecutor(max_workers=MAX_PARALLEL_FITS) as pool:
-        return dict(pool.map(run, jobs))
+        return dict(x for found in pool.map(run, jobs) for x in found)
 
 
 class NoTrainingRows(ValueError):
@@ -161,12 +167,13 @@ def cross_val_predict(
     label: str,
     members: list[str],
     k: int | None = 5,
+    skip_failures: bool = False,
 ) -> DataFrame:
     """Out-of-fold predictions (key, fold, actual, pred_<member>...) for labelled rows.
 
-    Each fold refits the medians and every member on the other folds only.
-    Fold medians come from one grouped selection over rows replicated to the
-    folds that train on them; all fold x member fits run concurrently.
+    Each fold refits the medians and every member on the other folds only; all
+    fold x member fits run concurrently. A model that cannot be fitted raises, or
+    with ``skip_failures`` leaves its predictions of that fold NULL.
     """
     labelled = df.where(F.col(label).isNotNull())
     withfold, k = assign_folds(labelled, key, k)
@@ -174,38 +181,27 @@ def cross_val_predict(
     if k < 2:
         return withfold.limit(0).select(key, "fold", F.col(label).alias("actual"),
                                         *[F.lit(None).cast("double").alias(f"pred_{m}") for m in members])
-    others = F.array_remove(F.sequence(F.lit(0), F.lit(k - 1)), F.col("fold"))
-    train_rows = withfold.withColumn("train_fold", F.explode(others))
-    meds = column_medians(train_rows, features, ["train_fold"]).collect()
     medians: dict[int, dict[str, float]] = {}
-    for r in meds:
-        medians.setdefault(r["train_fold"], {})[r["feature"]] = r["median"]
+    for r in stats.medians_without_own_fold(withfold, plain_columns(withfold, features), "fold").collect():
+        medians.setdefault(r["fold"], {})[r["feature"]] = r["median"]
 
-    def fold_job(f: int, m: str):
-        imp = Imputer(features, medians.get(f, {}))
-        tr = imp.transform(withfold.where(F.col("fold") != f)).select(
-            F.col(label).cast("double").alias("label"), "features")
-        model = estimator(m).fit(tr)
-        return imp, model
+    imputers = {f: Imputer(features, medians.get(f, {})) for f in range(k)}
 
-    fitted = _fit_all([((f, m), (lambda f=f, m=m: fold_job(f, m))) for f in range(k) for m in members])
+    def fit(f: int, m: str):
+        rows = imputers[f].transform(withfold.where(F.col("fold") != f))
+        return estimator(m).fit(rows.select(F.col(label).cast("double").alias("label"), "features"))
+
+    fitted = _fit_all([((f, m), partial(fit, f, m)) for f in range(k) for m in members], skip_failures)
     parts = []
     for f in range(k):
-        held = withfold.where(F.col("fold") == f)
-        out = held.select(key, "fold", F.col(label).cast("double").alias("actual"))
+        out = imputers[f].transform(withfold.where(F.col("fold") == f)).select(
+            key, "fold", F.col(label).cast("double").alias("actual"), "features")
         for m in members:
-            got = fitted.get((f, m))
-            if got is None:
-                pm = held.select(key, F.lit(None).cast("double").alias(f"pred_{m}"))
-            else:
-                imp, model = got
-                pm = model.setPredictionCol(f"pred_{m}").transform(imp.transform(held)).select(key, f"pred_{m}")
-            out = out.join(pm, key)
-        parts.append(out)
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+            model = fitted.get((f, m))
+            out = (model.setPredictionCol(f"pred_{m}").transform(out) if model
+                   else out.withColumn(f"pred_{m}", F.lit(None).cast("double")))
+        parts.append(out.drop("features"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def regression_metrics(pred: DataFrame, actual: str = "actual", prediction: str = "prediction") -> DataFrame:

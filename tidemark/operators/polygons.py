@@ -9,11 +9,28 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark import contract as C
 from tidemark.session import cut_lineage
 
 R = C.MERCATOR_RADIUS_M
+# Stored area and sediment code, as map layers name them.
+AREA_NAMES = ("Shape_STArea", "Shape.STArea()")
+SEDIMENT_NAMES = ("SEDIMENT",)
+
+
+def feature_property(layer: DataFrame, names: tuple[str, ...], kind: str) -> Column:
+    """The first property of ``names`` that a feature has, typed as ``kind``.
+
+    ``properties`` may be a struct or a map of strings; absent ones are NULL.
+    """
+    held = layer.schema["properties"].dataType
+    if isinstance(held, T.MapType):
+        found = [F.try_element_at("properties", F.lit(n)) for n in names]
+    else:
+        found = [F.col("properties").getField(n) for n in names if n in held.fieldNames()]
+    return F.coalesce(*found, F.lit(None)).try_cast(kind)
 
 
 def _next(ring: Column) -> Column:
@@ -43,14 +60,13 @@ def to_mercator(coords: Column, radius_m: float = R) -> Column:
 def normalize_features(layer: DataFrame, kind: str) -> DataFrame:
     """One row per feature with closed rings and counts; Polygon rows are already one-part."""
     closed = close_rings(F.col("coordinates"))
-    props = layer.schema["properties"].dataType.fieldNames()
-    area_key = F.col("properties.Shape_STArea") if (kind == "habitat" and "Shape_STArea" in props) else F.lit(None)
-    code = F.col("properties.SEDIMENT") if (kind == "sediment" and "SEDIMENT" in props) else F.lit(None)
+    area_key = feature_property(layer, AREA_NAMES if kind == "habitat" else (), "double")
+    code = feature_property(layer, SEDIMENT_NAMES if kind == "sediment" else (), "string")
     return layer.select(
         F.lit(kind).alias("layer_kind"), "feature_no", "layer", "feature_index",
         closed.alias("coordinates"),
         F.coalesce(F.size("coordinates"), F.lit(0)).cast("int").alias("_parts"),
-        area_key.cast("double").alias("area_key"), code.cast("string").alias("sediment_code"),
+        area_key.alias("area_key"), code.alias("sediment_code"),
     ).select(
         "layer_kind", "feature_no", "layer", "feature_index", "coordinates",
         F.when(F.col("coordinates").isNull(), F.lit(0)).otherwise(F.size("coordinates")).cast("int").alias("n_parts"),
@@ -132,8 +148,7 @@ def polygon_centroid_area(habitat: DataFrame) -> DataFrame:
     """
     located = habitat.where(F.col("coordinates").isNotNull())
     geo = area_and_centroid(located)
-    has_key = "Shape_STArea" in habitat.schema["properties"].dataType.fieldNames()
-    key = F.col("properties.Shape_STArea") if has_key else F.lit(None).cast("double")
+    key = feature_property(habitat, AREA_NAMES, "double")
     layers = habitat.groupBy("layer").agg((F.count(key) > 0).alias("_layer_has_area"))
     area = F.coalesce(F.col("area_m2"), F.lit(0.0))
     return (
@@ -157,7 +172,7 @@ def recode_sediment(code: Column, mapping: dict | None = None, default: str = "u
 
 
 def recode_sediment_classes(sediment: DataFrame) -> DataFrame:
-    code = F.col("properties.SEDIMENT")
+    code = feature_property(sediment, SEDIMENT_NAMES, "string")
     return sediment.select("feature_no", code.alias("raw_code"), recode_sediment(code).alias("sediment_type"))
 
 
@@ -301,7 +316,7 @@ def nearest_sediment_polygon(habitat: DataFrame, sediment: DataFrame, centroids:
         (F.lit(R) * F.log(F.tan(F.lit(math.pi / 4) + F.radians("latitude") / 2))).alias("py"),
     )
     polys = sediment.select(F.col("feature_no").alias("poly_id"), "coordinates",
-                            F.col("properties.SEDIMENT").alias("payload"))
+                            feature_property(sediment, SEDIMENT_NAMES, "string").alias("payload"))
     best = nearest_polygon(points, polys)
     return points.join(best, "pid", "left").select(
         F.col("pid").alias("feature_no"), F.col("poly_id").alias("sediment_feature_no"), "distance_m",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import contract as C
@@ -75,12 +75,10 @@ def donor_baseline_predictions(typed: DataFrame, radius_km: float = C.EARTH_RADI
     )
 
 
-def nearest_port_distance(
-    typed: DataFrame,
-    ports: list[tuple[str, float, float]] | None = None,
-    radius_km: float = C.EARTH_RADIUS_KM,
-) -> DataFrame:
-    """Distance to the nearest port and the stress index 1 / (d + 1).
+def port_columns(
+    ports: list[tuple[str, float, float]] | None = None, radius_km: float = C.EARTH_RADIUS_KM
+) -> dict[str, Column]:
+    """Distance to the nearest port and the stress index 1 / (d + 1), as columns over latitude and longitude.
 
     The port list is a small literal, so the minimum is one ``least`` over
     per-port distances evaluated in the same codegen stage, with no join.
@@ -88,13 +86,13 @@ def nearest_port_distance(
     ports = ports or C.PORTS
     dists = [haversine_km("latitude", "longitude", F.lit(lat), F.lit(lon), radius_km) for _, lat, lon in ports]
     dmin = F.least(*dists) if len(dists) > 1 else dists[0]
-    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    d = F.when(located, dmin)
-    return typed.select(
-        "record_no",
-        d.alias("min_distance_to_port_km"),
-        (F.lit(1.0) / (d + F.lit(1.0))).alias("anthropogenic_stress_index"),
-    )
+    d = F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), dmin)
+    return {"min_distance_to_port_km": d, "anthropogenic_stress_index": F.lit(1.0) / (d + F.lit(1.0))}
+
+
+def nearest_port_distance(typed: DataFrame, **options) -> DataFrame:
+    """``port_columns``, which takes the ``options``, of every record."""
+    return typed.select("record_no", *[x.alias(name) for name, x in port_columns(**options).items()])
 
 
 def nearest_facility_distance(points: DataFrame, facilities: DataFrame, radius_km: float = C.EARTH_RADIUS_KM) -> DataFrame:
@@ -127,6 +125,6 @@ def neighbor_density(
 
 
 __all__ = [
-    "nearest_donor_carbon", "donor_baseline_predictions", "nearest_port_distance",
+    "nearest_donor_carbon", "donor_baseline_predictions", "nearest_port_distance", "port_columns",
     "nearest_facility_distance", "neighbor_density",
 ]

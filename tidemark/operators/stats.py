@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.polygons import dense_ordinal
 from tidemark.session import cut_lineage
 
 _BUCKETS = 1024
@@ -84,6 +85,36 @@ def exact_medians(df: DataFrame, columns: list[str], groups: list[str] | None =
     return spark.createDataFrame(out, out_schema)
 
 
+def medians_without_own_fold(df: DataFrame, columns: list[str], fold: str) -> DataFrame:
+    """(fold, feature, median): for every fold, the exact medians over the rows of all other folds.
+
+    No row is copied to the folds that need it, so any number of folds is fine,
+    down to one row each. Values are ranked once over all folds. The k-th value
+    of the others then stands at rank k plus the number of the fold's own values
+    with fewer than k others before them. Features without a value elsewhere are absent.
+    """
+    ranked = dense_ordinal(long_values(df, columns, [fold]), ["feature", "v", fold], "_at")
+    sizes = ranked.groupBy("feature").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_all"))
+    ranked = ranked.join(sizes, "feature").withColumn("_at", F.col("_at") - F.col("_first")).drop("_first")
+    own = dense_ordinal(ranked.select("feature", fold, "_at"), ["feature", fold, "_at"], "_own")
+    mine = own.groupBy("feature", fold).agg(F.min("_own").alias("_begin"), F.count(F.lit(1)).alias("_mine"))
+    own = own.join(mine, ["feature", fold]).select(
+        "feature", fold, (F.col("_at") - (F.col("_own") - F.col("_begin"))).alias("_others_before"))
+
+    # Every fold needs every feature, also those of which it holds no value itself.
+    folds = df.select(fold, F.explode(F.array(*map(F.lit, columns)).cast("array<string>")).alias("feature")).distinct()
+    left = F.col("_all") - F.coalesce("_mine", F.lit(0))
+    middle = F.array(F.floor((left - 1) / 2), F.floor(left / 2))
+    wanted = folds.join(sizes.select("feature", "_all"), "feature").join(mine, ["feature", fold], "left").where(left > 0)
+    wanted = cut_lineage(wanted.select("feature", fold, F.posexplode(middle).alias("_side", "_k")))
+    passed = own.join(wanted, ["feature", fold]).where("_others_before <= _k").groupBy("feature", fold, "_side").agg(
+        F.count(F.lit(1)).alias("_passed"))
+    places = wanted.join(passed, ["feature", fold, "_side"], "left").select(
+        "feature", fold, (F.col("_k") + F.coalesce("_passed", F.lit(0))).alias("_at"))
+    return places.join(ranked.select("feature", "_at", "v"), ["feature", "_at"]).groupBy(fold, "feature").agg(
+        F.avg("v").alias("median"))
+
+
 def approx_medians(
     df: DataFrame, columns: list[str], groups: list[str] | None = None, accuracy: int = 10000
 ) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import contract as C
-from tidemark.operators import covariates, features, fuse, models, polygons, quality, samples, spatial
+from tidemark.operators import covariates, features, fuse, models, polygons, quality, samples, spatial, stats
 from tidemark.operators.nearest import nearest_neighbour
 from tidemark.session import cut_lineage
-from tidemark.sources.csv import read_csv, write_csv
+from tidemark.sources.csv import read_csv, read_survey_csv, write_csv
+from tidemark.sources.geojson import read_feature_collections
 
 KEY = "site_key"
 _RANK_SCALE = 1_000_000_000_000
@@ -80,8 +81,7 @@ def habitat_carbon_stock(habitat: DataFrame, seed_typed: DataFrame) -> DataFrame
     Layers without stored areas go by the Web Mercator area, which the squared
     cosine of the latitude brings back to the ground.
     """
-    has_area = "Shape_STArea" in habitat.schema["properties"].dataType.fieldNames()
-    stored = F.count("properties.Shape_STArea") > 0 if has_area else F.lit(False)
+    stored = F.count(polygons.feature_property(habitat, polygons.AREA_NAMES, "double")) > 0
     layers = habitat.groupBy("layer").agg(stored.alias("_stored"))
     shrink = F.when(F.col("_stored"), F.lit(1.0)).otherwise(F.pow(F.cos(F.radians("latitude")), F.lit(2)))
     area = F.col("habitat_area_ha") * shrink
@@ -95,17 +95,64 @@ def habitat_carbon_stock(habitat: DataFrame, seed_typed: DataFrame) -> DataFrame
     )
 
 
-def proxy_site_frame(proxies: DataFrame) -> DataFrame:
+def proxy_site_frame(
+    proxies: DataFrame,
+    data_source: str = C.POLYGON_SITE_DEFAULTS["data_source"],
+    notes: str = C.POLYGON_SITE_DEFAULTS["notes"],
+) -> DataFrame:
     """Proxy rows in the site schema, ready for the union at source rank 2."""
-    d = C.POLYGON_SITE_DEFAULTS
     return proxies.withColumns({
         "sequestration_rate_gCm2yr": F.lit(None).cast("double"),
         "measurement_depth_cm": F.lit(None).cast("bigint"),
-        "data_source": F.lit(d["data_source"]),
-        "notes": F.lit(d["notes"]),
+        "data_source": F.lit(data_source),
+        "notes": F.lit(notes),
     })
 
 
+# ---------------------------------------------------------------- delivered files to sites
+
+SURVEY_COLUMNS = {
+    "site_records": ["record_no", *C.SITE_COLUMN_NAMES],
+    "core_surveys": ["record_no", "Ecosystem", *(c for c in C.SITE_COLUMN_NAMES if c not in (
+        "habitat_type", "sediment_type", "sequestration_rate_gCm2yr", "access_type"))],
+    "carbon_surveys": ["record_no", *(c for c in C.SITE_COLUMN_NAMES if c != "data_source")],
+}
+
+
+def sites_from_files(spark: SparkSession, paths: dict[str, str], out_dir: str, layer: str = r"([^/]+)$") -> DataFrame:
+    """The unified site table from the files that sources deliver, polygon sites included.
+
+    ``paths`` names the files or folders of ``site_records``, ``core_surveys``
+    and ``carbon_surveys`` (CSV) and of ``habitat_polygons`` and
+    ``sediment_polygons`` (GeoJSON, whose layers ``layer`` names within their
+    paths). Polygon sites join between seed and surveys, before the latest record
+    of each site is kept. The table is written below ``out_dir``, beside rows that
+    no reader could take (``rejected``) and the range, vocabulary and unique-id
+    checks ``before`` and ``after`` the merge.
+    """
+    surveys = {}
+    for name, columns in SURVEY_COLUMNS.items():
+        rows, rejected = read_survey_csv(spark, paths[name], columns)
+        rejected.write.parquet(f"{out_dir}/rejected/{name}")
+        surveys[name] = rows.withColumn("record_no", F.col("record_no").try_cast("bigint"))
+    habitat, sediment = (read_feature_collections(spark, paths[x], layer) for x in ("habitat_polygons", "sediment_polygons"))
+    seed = cut_lineage(fuse.typed_site_records(surveys["site_records"]))
+    _write_checks(seed, f"{out_dir}/checks/before")
+    proxies = cut_lineage(polygons_to_sites(cut_lineage(habitat), cut_lineage(sediment), seed)).drop("is_proxy")
+    proxies = proxy_site_frame(proxies, "habitat polygons", C.CARBON_GAP_TOKEN.rstrip(":"))
+    merged = fuse.merge_site_sources(*surveys.values(), extra=[(C.RANK_POLYGONS, proxies)])
+    merged.write.parquet(f"{out_dir}/sites")
+    merged = spark.read.parquet(f"{out_dir}/sites")
+    _write_checks(merged, f"{out_dir}/checks/after")
+    return merged
+
+
+def _write_checks(sites: DataFrame, folder: str) -> None:
+    quality.check_value_ranges(sites).write.parquet(f"{folder}/ranges")
+    quality.check_domains(sites).write.parquet(f"{folder}/domains")
+    quality.check_duplicate_ids(sites).write.parquet(f"{folder}/duplicates")
+
+
 # ---------------------------------------------------------------- feature table
 
 def build_feature_table(
@@ -130,8 +177,7 @@ def build_feature_table(
     df = with_site_key(sites)
     df = features.one_hot_sparse(df)
     df = features.median_fill(df, features.EARLY_MEDIAN_COLUMNS).drop("filled_count")
-    ports = spatial.nearest_port_distance(df.withColumnRenamed("record_no", "_rn").withColumnRenamed(KEY, "record_no"))
-    df = df.join(ports.withColumnRenamed("record_no", KEY), KEY, "left")
+    df = df.withColumns(spatial.port_columns())
     if grid is not None and cache_store is not None:
         cov = covariates.refresh_ocean_covariates(
             df.select(F.col(KEY).alias("record_no"), "latitude", "longitude"), grid, cache_store
@@ -212,17 +258,22 @@ def published_columns(df: DataFrame) -> list[str]:
 def evaluate_models(
     table: DataFrame, suite: list[str] | None = None, k: int | None = 5, train_on_proxies: bool = False
 ) -> DataFrame:
-    """Out-of-fold RMSE and R^2 per model of the suite plus their mean, ranked by R^2."""
+    """Out-of-fold RMSE and R^2 per model of the suite plus their mean, ranked by R^2.
+
+    A model that fails in a fold has no metrics; the mean goes by the others.
+    """
     suite = suite or models.SUITE
     spark = table.sparkSession
     feats = features.select_features(table)
     labelled = measured_sites(table, train_on_proxies)
-    oof = cut_lineage(models.cross_val_predict(labelled, KEY, feats, C.TARGET, suite, k))
+    oof = cut_lineage(models.cross_val_predict(labelled, KEY, feats, C.TARGET, suite, k, skip_failures=True))
     if oof.isEmpty():
         return spark.createDataFrame([], "model STRING, rmse DOUBLE, r2 DOUBLE, n BIGINT, rank INT")
     names = suite + ["mean"]
-    oof = oof.withColumn("pred_mean", models.mean_of([f"pred_{m}" for m in suite]))
-    n = oof.count()
+    held = oof.agg(F.count(F.lit(1)).alias("n"), *[F.count(f"pred_{m}").alias(m) for m in suite]).first()
+    n = held["n"]
+    whole = [f"pred_{m}" for m in suite if held[m] == n]
+    oof = oof.withColumn("pred_mean", models.mean_of(whole) if whole else F.lit(None).cast("double"))
     rows = []
     for m in names:
         r = models.regression_metrics(oof.select("actual", F.col(f"pred_{m}").alias("prediction"))).first()
@@ -271,6 +322,48 @@ def fill_carbon_gaps(
     return read_csv(spark, f"{out_dir}/filled_csv", published.schema)
 
 
+# Origin of each published driver before medians fill the rest: a fixed one, or the column that tells it.
+_FIXED_ORIGINS = {
+    "latitude": "own", "longitude": "own", "measurement_depth_cm": "own", "survey_year": "own",
+    "anthropogenic_stress_index": "own", "neighbor_density_15km": "own",
+    "sea_surface_temperature_c": "grid", "sea_surface_salinity_pss": "grid",
+}
+_STATION_MEASURES = ("buoy_temperature_c", "buoy_salinity_pss")
+
+
+def audit_filled_values(
+    merged: DataFrame, grain: DataFrame, isotopes: DataFrame, stations: DataFrame, readings: DataFrame, grid: DataFrame,
+    as_of: str = C.DEFAULT_AS_OF,
+) -> DataFrame:
+    """(source_rank, record_no, measure, value, origin) for the fourteen numeric drivers of every site.
+
+    Every step that fills a value also says so: a driver is the site's ``own``,
+    from its samples (``site``) or a fallback (``region``, ``default``,
+    ``mean``), from the sea-surface ``grid`` or a ``station``, or the column's
+    ``median``, which only ever fills what all others left empty. Station values
+    get no median; what is still NULL is ``missing``.
+    """
+    sites = samples.enrich_sample_measures(with_site_key(merged), grain, isotopes)
+    sites = covariates.site_ocean_covariates(sites, grid, stations, readings, as_of).withColumns(spatial.port_columns())
+    sites = cut_lineage(sites)
+    sites = cut_lineage(sites.join(spatial.neighbor_density(sites, key=KEY), KEY, "left"))
+    origins = {m: F.lit(origin) for m, origin in _FIXED_ORIGINS.items()}
+    for m in samples.MEASURES:
+        origins[m] = F.when(F.col(f"{m}_tier") == "column_mean", "mean").otherwise(F.col(f"{m}_tier"))
+    for m in ("d13C", "d15N"):
+        origins[m] = F.when(F.col("isotope_matched"), "site").otherwise("mean")
+    medians = stats.median_map(stats.exact_medians(sites, list(origins)))
+    drivers = []
+    for m in [*origins, *_STATION_MEASURES]:
+        value, median = F.col(m).cast("double"), F.lit(medians.get(m)).cast("double")
+        origin = origins.get(m, F.col(f"{m}_origin") if m in _STATION_MEASURES else None)
+        drivers.append(F.struct(
+            F.lit(m).alias("measure"), F.coalesce(value, median).alias("value"),
+            F.when(value.isNotNull(), origin).when(median.isNotNull(), "median").otherwise("missing").alias("origin")))
+    return sites.select("source_rank", "record_no", F.explode(F.array(*drivers)).alias("_d")).select(
+        "source_rank", "record_no", "_d.*")
+
+
 def carbon_by_region(filled: DataFrame, regions: list[str] | None = None) -> DataFrame:
     """The gap analysis after filling: one row per region with its measured, copied and predicted sites.
 

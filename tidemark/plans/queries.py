@@ -180,7 +180,7 @@ def fill_hierarchical_fines(spark: SparkSession, data_dir: str) -> DataFrame:
     grain = read_table(spark, data_dir, "grain_samples")
     out = samples.fill_hierarchical(
         _materialised_merged(spark, data_dir), samples.site_sample_means(grain),
-        samples.fallback_sample_means(grain), "percent_fines", C.DEFAULT_PERCENT_FINES,
+        samples.fallback_sample_means(grain), {"percent_fines": C.DEFAULT_PERCENT_FINES},
     )
     return out.select("source_rank", "record_no", "percent_fines", F.col("percent_fines_tier").alias("tier"))
 
@@ -340,7 +340,7 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     imp = models.Imputer.fit(train, models.BASIC_FEATURES)
     pairs = F.array(*[F.struct(F.lit(f).alias("feature"),
                                F.coalesce(F.col(f).cast("double"), F.lit(imp.medians[f])).alias("value"))
-                      for f in imp.kept])
+                      for f in imp.kept]).cast("array<struct<feature:string,value:double>>")  # empty without training rows
     return sites.select("record_no", (~F.col("is_carbon_gap")).alias("is_training"), F.explode(pairs).alias("_p")) \
         .select("record_no", "_p.feature", "_p.value", "is_training")
 
@@ -477,6 +477,12 @@ def filled_carbon_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.carbon_by_region(fill_carbon_gaps(spark, data_dir))
 
 
+def audit_filled_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published driver of every unified site, with where its value comes from."""
+    names = ["grain_samples", "isotope_samples", "stations", "station_readings", "ocean_grid"]
+    return jobs.audit_filled_values(_materialised_merged(spark, data_dir), *_tables(spark, data_dir, names).values())
+
+
 def unseen_region_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the carbon model carries over to regions that nobody measured."""
     t = _tables(spark, data_dir, ["stations", "station_readings", "ocean_grid", "covariate_cache"])

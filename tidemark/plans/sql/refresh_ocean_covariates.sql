@@ -23,7 +23,7 @@ latest AS (
   ) WHERE rn = 1
 ),
 parsed AS (
-  SELECT cache_key, stored_at,
+  SELECT cache_key, stored_at, payload,
          CASE WHEN regexp_full_match(cache_key, '\s*([^,]+),([^,]+)\s*')
                    AND regexp_full_match(trim(regexp_extract(cache_key, '^\s*([^,]+),([^,]+)\s*$', 1)), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
                    AND regexp_full_match(trim(regexp_extract(cache_key, '^\s*([^,]+),([^,]+)\s*$', 2)), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
@@ -38,7 +38,7 @@ cached AS (
            CAST(json_extract(js, '$.sst') AS DOUBLE) AS sst, CAST(json_extract(js, '$.sss') AS DOUBLE) AS sss,
            row_number() OVER (PARTITION BY round(100 * CAST(trim(regexp_extract(cache_key, '^\s*([^,]+),([^,]+)\s*$', 1)) AS DOUBLE)),
                                            round(100 * CAST(trim(regexp_extract(cache_key, '^\s*([^,]+),([^,]+)\s*$', 2)) AS DOUBLE))
-                              ORDER BY stored_at DESC, cache_key DESC) AS rn
+                              ORDER BY stored_at DESC, payload DESC) AS rn
     FROM parsed WHERE kind = 'cell'
   ) WHERE rn = 1
 ),
@@ -61,7 +61,8 @@ box AS (
    AND g.longitude >= c.cell_lon - 0.05 AND g.longitude <= c.cell_lon + 0.05
   GROUP BY c.cell_lat, c.cell_lon
 )
-SELECT t.record_no, floor(100 * t.latitude + 0.5) / 100 AS cell_lat, floor(100 * t.longitude + 0.5) / 100 AS cell_lon,
+SELECT t.record_no, CASE WHEN t.longitude IS NOT NULL THEN floor(100 * t.latitude + 0.5) / 100 END AS cell_lat,
+       CASE WHEN t.latitude IS NOT NULL THEN floor(100 * t.longitude + 0.5) / 100 END AS cell_lon,
        coalesce(c.sst, b.sst) AS sea_surface_temperature_c, coalesce(c.sss, b.sss) AS sea_surface_salinity_pss,
        CASE WHEN c.ki IS NOT NULL THEN true WHEN b.cell_lat IS NOT NULL THEN false END AS from_cache
 FROM typed t
