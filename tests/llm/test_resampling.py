@@ -24,8 +24,11 @@ def features(text):
     return len(words), [" ".join(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)]
 
 
+def bucket(feature):
+    return zlib.crc32(feature.encode()) % 10000
+
+
 def expected(docs, target):
-    bucket = lambda x: zlib.crc32(x.encode()) % 10000
     raw = Counter(bucket(x) for _, text in docs for x in features(text)[1])
     aim = Counter(bucket(x) for text in target for x in features(text)[1])
     s, t = raw.total() + 10000, aim.total() + 10000

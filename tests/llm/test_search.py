@@ -28,7 +28,7 @@ def expected(docs, items, best=20):
             score = sum(
                 math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df[t] + 1))) * (1_000_000_000 * own[t] // (1000 * own[t] + 12 * m))
                 for t in terms(text) if t in own
-            )
+            )
             found += [(-score, doc)] if score > 0 else []
         rows += [(item, i, doc, -score) for i, (score, doc) in enumerate(sorted(found)[:best], 1)]
     return sorted(rows)
@@ -82,5 +82,5 @@ def test_tables_without_rows_ids_or_words(spark):
     found = search.search(docs, items).collect()
     assert [(x.item_id, x.rank, x.doc_id) for x in sorted(found, key=lambda x: (x.item_id or 0, x.rank))] == [
         (None, 1, 3), (None, 2, 3), (1, 1, 3), (1, 1, 3), (1, 2, 3), (1, 2, 3),
-    ]
+    ]
     assert search.search(docs.limit(0), items).count() == search.search(docs, items.limit(0)).count() == 0

@@ -13,7 +13,7 @@ from tidemark.llm.tokens import default_vocabulary, encode
 TEXTS = [
     "", "a", None, "  x  y ", "é café, DON'T don'ts 12ab 3.5", "İstanbul ΣΑΣ A\x1cB", "<|endoftext|> hi <|ENDOFTEXT|>",
     "क़x ​ 　 \u0085z", "\n\n", "a" * 5000, "!'s '' 's", "It's 1,000.50; \"quoted\" (text)... 中文字 ok", "word " * 5000,
-]
+]
 
 
 @pytest.fixture(scope="module")

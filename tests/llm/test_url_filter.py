@@ -48,8 +48,8 @@ def test_terms_equal_a_search_for_each():
     strict, soft = ["ab", "b-a", "aa"], ["a", "b", "ba", "ab"]
     index = url_filter.term_index(strict, soft)
     for text in ("".join(pick.choices("ab-.é1", k=pick.randint(0, 12))) for _ in range(3000)):
-        has = lambda term: re.search(rf"(?<![^\W_]){term}(?![^\W_])", text)  # noqa: B023, E731
-        own = sum(bool(has(x)) for x in strict), sum(bool(has(x)) for x in soft if x not in strict)
+        held = {x for x in strict + soft if re.search(rf"(?<![^\W_]){x}(?![^\W_])", text)}
+        own = len(held.intersection(strict)), len(held.difference(strict))
         assert url_filter.count_terms(text, index) == own, text
 
 

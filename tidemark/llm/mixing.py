@@ -27,14 +27,17 @@ def length_domain(text: str = "text") -> Column:
     return F.when(size < 1000, "snippet").when(size < 10_000, "article").otherwise("long")
 
 
+def _name(value: Column) -> Column:
+    return F.coalesce(value.cast("string"), F.lit(""))
+
+
 def _measured(docs: DataFrame, domain: Column) -> DataFrame:
     """Each document as ``row``, with its leaf, token count and a hash for drawing; nulls name a leaf of their own."""
-    name = lambda c: F.coalesce(c.cast("string"), F.lit(""))
     return docs.select(
         F.struct(*docs.columns).alias("row"),
-        name(domain).alias("_domain"),
-        name(F.col("lang")).alias("_lang"),
-        name(F.col("source")).alias("_source"),
+        _name(domain).alias("_domain"),
+        _name(F.col("lang")).alias("_lang"),
+        _name(F.col("source")).alias("_source"),
         F.ceil(F.octet_length(F.coalesce("text", F.lit(""))) / BYTES_PER_TOKEN).alias("_tokens"),
         F.xxhash64("doc_id", "text").alias("_pick"),
     )

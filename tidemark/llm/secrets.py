@@ -134,7 +134,9 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     repeated rows are scanned each; other columns are ignored.
     """
     names = [name for name, *_ in FORMS] + ["guess"]
-    write = lambda spans: ",".join(f"{names[kind]}:{a}:{b}" for a, kind, b in spans)
+
+    def write(spans: list) -> str:
+        return ",".join(f"{names[kind]}:{a}:{b}" for a, kind, b in spans)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -23,6 +23,8 @@ DICTIONARY_BYTES = 1 << 16
 CARRIER = b"0123456789:;<=>?@[]^_{|}~#%&+*-/" * 2
 #: Windows of a document that count, from the most toxic down.
 TOP = 3
+#: Log odds of being toxic when no toxic document is known.
+UNTAUGHT = -5.0
 #: Longer runs of letters are not words and say nothing.
 _LONGEST_WORD = 40
 _REMEMBERED = 1 << 19
@@ -102,7 +104,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
     One half of them supplies the dictionaries: words that mark toxic documents,
     and all other repeated words. The other half calibrates what a pair of
     compressed lengths means, and how the strongest windows of a document add
-    up. Copies of a document count once.
+    up. Copies of a document count once. Without a toxic document among them all
+    texts score close to 0.
     """
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     known = materialize(known, "toxicity-labels")
@@ -120,11 +123,16 @@ def _fit(sets: list[tuple[str, ...]], toxic: np.ndarray) -> ToxicityModel:
     for words, bad in zip(sets[::2], toxic[::2], strict=True):
         (marks if bad else others).update(words)
     n_bad, n_good = toxic[::2].sum() + 1, (~toxic[::2]).sum() + 1
-    odds = lambda w: (marks[w] + 0.5) / n_bad / ((others[w] + 0.5) / n_good)
+
+    def odds(word: str) -> float:
+        return (marks[word] + 0.5) / n_bad / ((others[word] + 0.5) / n_good)
+
     telling = {w for w, n in marks.items() if n >= 3 and odds(w) > 4.5}
     plain = sorted((w for w, n in others.items() if n >= 2 and w not in telling), key=lambda w: (others[w], w))
-    fill = lambda words: b"".join(map(_window, words))[-DICTIONARY_BYTES:] + CARRIER
-    model = ToxicityModel(fill(sorted(telling, key=lambda w: (marks[w], w))), fill(plain), {}, np.zeros(TOP + 1))
+    filled = [b"".join(map(_window, x))[-DICTIONARY_BYTES:] + CARRIER for x in (sorted(telling, key=lambda w: (marks[w], w)), plain)]
+    model = ToxicityModel(*filled, {}, np.append(np.zeros(TOP), UNTAUGHT))
+    if not toxic.any():
+        return model
 
     bad_cells, good_cells, cells = Counter(), Counter(), {}
     for words, bad in zip(sets[1::2], toxic[1::2], strict=True):

@@ -19,16 +19,15 @@ RULES = (
     ("org", "/fr/", "allow"),
 )
 #: One of these in an address is enough to reject it.
-STRICT_TERMS = (
-    "porn", "porno", "xxx", "hentai", "milf", "camgirls", "sexcam", "escorts", "casino", "casinos", "jackpot", "sportsbook",
-    "viagra", "cialis", "warez", "keygen", "malware", "phishing", "spam", "linkfarm",
-)
+STRICT_TERMS = tuple(
+    "porn porno xxx hentai milf camgirls sexcam escorts casino casinos jackpot sportsbook "
+    "viagra cialis warez keygen malware phishing spam linkfarm".split()
+)
 #: Words with harmless uses: several different ones are needed.
-SOFT_TERMS = (
-    "adult", "sex", "nude", "hot", "girls", "dating", "cam", "x", "bet", "bets", "betting", "poker", "slots", "bonus", "win",
-    "free", "cheap", "deal", "discount", "pills", "pharmacy", "loan", "payday", "crack", "torrent", "ads", "track", "tracker",
-    "click", "popup", "farm", "seo", "replica",
-)
+SOFT_TERMS = tuple(
+    "adult sex nude hot girls dating cam x bet bets betting poker slots bonus win free cheap deal discount pills pharmacy "
+    "loan payday crack torrent ads track tracker click popup farm seo replica".split()
+)
 SOFT_LIMIT = 2
 
 _RESULT = "host string, path string, rule string, strict_hits int, soft_hits int, verdict string"
