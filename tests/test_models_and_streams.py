@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import shutil
 import tempfile
@@ -98,6 +99,20 @@ def test_clusters_laws(spark):
     assert set(v for v in got.values() if v is not None) == {0, 1, 2}
 
 
+def test_density_equals_the_direct_sum(spark):
+    rnd = random.Random(12)
+    values = [rnd.gauss(0, 40) for _ in range(3000)] + [900.0, 901.5, -2500.0]
+    df = spark.createDataFrame([(x,) for x in values], "residual DOUBLE").withColumns({"actual": F.lit(0.0), "prediction": F.lit(0.0)})
+    found = diagnostics.residual_density(df).collect()
+    n, mean = len(values), sum(values) / len(values)
+    h = (sum((x - mean) ** 2 for x in values) / (n - 1)) ** 0.5 * n**-0.2
+    peak = 1 / (h * math.sqrt(2 * math.pi))
+    assert len(found) == 200
+    for row in found:
+        direct = sum(math.exp(-(((row.x - v) / h) ** 2) / 2) for v in values) * peak / n
+        assert abs(row.density - direct) <= 1e-9 * direct + 1e-15
+
+
 def test_histogram_and_density_shapes(spark):
     df = spark.createDataFrame([(float(x), float(x), 0.0) for x in [1, 2, 2, 3, 9]], "residual DOUBLE, actual DOUBLE, prediction DOUBLE")
     hist = diagnostics.residual_histogram(df).collect()

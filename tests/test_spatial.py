@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tidemark.contract import EARTH_RADIUS_KM
-from tidemark.operators.nearest import nearest_neighbour, radius_count
+from tidemark.operators.nearest import far_candidates, nearest_neighbour, radius_count
 
 
 def hav(a, b, c, d, r=EARTH_RADIUS_KM):
@@ -49,6 +49,22 @@ def test_nearest_excluding_own_point(spark):
     assert got == {(50.0, -125.0): 2, (51.0, -126.0): 2}
 
 
+def test_far_points_meet_few_donors(spark):
+    # Three dense towns of donors, and points in the towns, between them and on the other side of the globe.
+    rnd = random.Random(8)
+    towns = [(49.0, -123.5), (52.0, -128.0), (54.0, -130.5)]
+    don = [(a + rnd.gauss(0, 0.02), b + rnd.gauss(0, 0.02)) for a, b in towns for _ in range(700)]
+    rec = [(rnd.uniform(-80, 80), rnd.uniform(-180, 180)) for _ in range(40)] + [(50.5, -125.7), (49.001, -123.5), don[5]]
+    rdf = spark.createDataFrame(rec, "lat DOUBLE, lon DOUBLE")
+    ddf = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(don)], "did BIGINT, lat DOUBLE, lon DOUBLE")
+    for own in (False, True):
+        got = {(r.lat, r.lon): r.did for r in nearest_neighbour(rdf, ddf, "did", [], exclude_same_point=own).collect()}
+        for a, b in rec:
+            assert got[(a, b)] == min((hav(a, b, c, d), i) for i, (c, d) in enumerate(don) if not own or (c, d) != (a, b))[1]
+    met = far_candidates(rdf, ddf.withColumnsRenamed({"lat": "dlat", "lon": "dlon"}), 1e-5).groupBy("lat", "lon").count()
+    assert met.count() == len(rec) and max(r["count"] for r in met.collect()) <= 20
+
+
 def test_no_donors_gives_no_rows(spark):
     rdf = spark.createDataFrame([(50.0, -125.0)], "lat DOUBLE, lon DOUBLE")
     ddf = spark.createDataFrame([], "did BIGINT, lat DOUBLE, lon DOUBLE")

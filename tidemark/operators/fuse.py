@@ -122,15 +122,16 @@ def keep_latest(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     The survivor is chosen by ``max(struct(order..., rest...))`` in a grouped
     aggregate, so the map side pre-reduces every key -- a key holding a third
     of all rows still leaves each task with one row per key before the shuffle.
+    Rows without a key get a number of their own instead, so ``df`` is read once.
     """
     rest = [c for c in df.columns if c != key and c not in order]
-    winners = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
+    return (
+        df.withColumn("_alone", F.when(F.col(key).isNull(), F.monotonically_increasing_id()))
+        .groupBy(key, "_alone")
         .agg(F.max(F.struct(*order, *rest)).alias("_w"))
         .select(key, "_w.*")
+        .select(*df.columns)
     )
-    return winners.select(*df.columns).unionByName(df.where(F.col(key).isNull()))
 
 
 def latest_record_per_site(raw: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ equi-joined to the build side; the exact haversine distance then filters.
 
 The nearest join has no cutoff. It searches radius r, accepts a winner only
 when it lies within r (nothing closer can hide outside the neighbour cells),
-and retries the unresolved points with a larger radius until the cell spans
-the whole globe. Identical coordinates are collapsed on both sides first, so
+and retries the unresolved points with a larger radius a few times. Points that
+are far from all donors then descend a pyramid of cells, from those that halve
+the globe to small ones, and follow only cells that may hold a closer donor than
+the best one known. Identical coordinates are collapsed on both sides first, so
 a location holding a third of all rows costs one probe, not millions. The
 first radius is the donor spacing inside the densest cell.
 
@@ -20,13 +22,17 @@ boundary pairs compare locations one by one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.contract import EARTH_RADIUS_KM, MEAN_EARTH_RADIUS_KM
 from tidemark.functions import chord_for_km, haversine_km, unit_vector
 from tidemark.session import cut_lineage
 
+#: Rounds of growing radius before points count as far from all donors.
+NEAR_ROUNDS = 3
 _SLACK = 1.0 + 1e-9
 _OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
 
@@ -79,6 +85,68 @@ def _start_radius(donors: DataFrame, radius_km: float, floor_km: float = 0.1) ->
     return max(floor_km, typical / max(1, densest) ** 0.5)
 
 
+def _pyramid(donors: DataFrame, levels: int) -> list[DataFrame]:
+    """Cells of the donors for each level from 1 to ``levels``, each a quarter as wide as those above.
+
+    A cell (``cx``, ``cy``, ``cz``) has the box around its donors, their number,
+    and one of them. ``donors`` carries the finest cells. Every level sums up the one below.
+    """
+    axes = "xyz"
+    own = donors.groupBy("cx", "cy", "cz").agg(
+        *[f(a).alias(f"{name}_{a}") for a in axes for name, f in (("low", F.min), ("high", F.max))],
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("dlat", "dlon", *axes)).alias("one"))
+    found = [cut_lineage(own)]
+    for _ in range(levels - 1):
+        above = found[0].groupBy(*[F.shiftright(f"c{a}", 2).alias(f"c{a}") for a in axes]).agg(
+            *[f(f"{name}_{a}").alias(f"{name}_{a}") for a in axes for name, f in (("low", F.min), ("high", F.max))],
+            F.sum("n").alias("n"), F.min("one").alias("one"))
+        found.insert(0, cut_lineage(above))
+    return found
+
+
+def far_candidates(points: DataFrame, donors: DataFrame, finest: float, exclude_same_point: bool = False) -> DataFrame:
+    """The donors that may be nearest to each of ``points`` (``lat``, ``lon``): a few, however far away all are.
+
+    ``finest`` is the width of the smallest cells on the unit sphere. Level by
+    level, the donor that a cell names bounds the distance of the nearest one
+    from above, and cells whose box is farther than that are left out.
+    """
+    levels = max(1, min(14, math.ceil(math.log(2.0 / finest, 4))))
+    axes = "xyz"
+
+    def with_vector(df: DataFrame, lat: str, lon: str, prefix: str = "") -> DataFrame:
+        return df.withColumns({f"{prefix}{a}": v for a, v in zip(axes, unit_vector(lat, lon), strict=True)})
+
+    scale = 4**levels
+    donors = with_vector(donors, "dlat", "dlon").withColumns(
+        {f"c{a}": F.least(F.floor((F.col(a) + 1) / 2 * scale), F.lit(scale - 1)).cast("int") for a in axes})
+    donors = cut_lineage(donors)
+    pyramid = _pyramid(donors, levels)
+    # The top level has 64 cells at most.
+    top = pyramid[0].select("cx", "cy", "cz").collect()
+    cells = F.array(*[F.struct(*[F.lit(c[f"c{a}"]).alias(f"c{a}") for a in axes]) for c in top]).cast("array<struct<cx:int,cy:int,cz:int>>")
+    near = with_vector(points.select("lat", "lon"), "lat", "lon", "p").withColumn("_c", F.explode(cells)).select(
+        "lat", "lon", "px", "py", "pz", "_c.*")
+    for level, own in enumerate(pyramid):
+        if level:
+            near = near.withColumnsRenamed({f"c{a}": f"u{a}" for a in axes})
+            own = own.withColumns({f"u{a}": F.shiftright(f"c{a}", 2) for a in axes})
+        near = near.join(own, [f"{'u' if level else 'c'}{a}" for a in axes])
+        gaps = [F.greatest(F.col(f"low_{a}") - F.col(f"p{a}"), F.lit(0.0), F.col(f"p{a}") - F.col(f"high_{a}")) for a in axes]
+        steps = [F.col(f"one.{a}") - F.col(f"p{a}") for a in axes]
+        known = F.sqrt(sum((s * s for s in steps), F.lit(0.0)))
+        if exclude_same_point:
+            # The point's own place is no donor. Others in its cell are at most as far as the box is wide.
+            own_place = (F.col("one.dlat") == F.col("lat")) & (F.col("one.dlon") == F.col("lon"))
+            wide = [F.col(f"high_{a}") - F.col(f"low_{a}") for a in axes]
+            known = F.when(~own_place, known).when(F.col("n") > 1, F.sqrt(sum((s * s for s in wide), F.lit(0.0))))
+        best = F.min("known").over(Window.partitionBy("lat", "lon"))
+        near = near.withColumns({"least": F.sqrt(sum((g * g for g in gaps), F.lit(0.0))), "known": known})
+        near = near.withColumn("best", best).where("best IS NULL OR least <= best * (1 + 1e-9) + 1e-9")
+        near = cut_lineage(near.select("lat", "lon", "px", "py", "pz", "cx", "cy", "cz"))
+    return near.select("lat", "lon", "cx", "cy", "cz").join(donors.drop(*axes), ["cx", "cy", "cz"]).drop("cx", "cy", "cz")
+
+
 def nearest_neighbour(
     recipients: DataFrame,
     donors: DataFrame,
@@ -96,7 +164,8 @@ def nearest_neighbour(
     donors at the recipient's own coordinates are skipped. Returns
     ``(lat, lon, <donor_id>, <payload...>, distance_km)``; recipients without
     any donor are absent. The first search radius defaults to the typical
-    donor spacing; each later round multiplies it by ``growth``.
+    donor spacing; each later round multiplies it by ``growth``. What ``NEAR_ROUNDS``
+    rounds leave open goes to ``far_candidates``.
     """
     payload = list(payload or [])
     points = recipients.select("lat", "lon").distinct()
@@ -106,22 +175,24 @@ def nearest_neighbour(
         .agg(F.min(F.struct(donor_id, *payload)).alias("_d"))
         .select(F.col("lat").alias("dlat"), F.col("lon").alias("dlon"), "_d.*")
     )
-    r = start_km if start_km is not None else _start_radius(best_at_point, radius_km)
+    r = first = start_km if start_km is not None else _start_radius(best_at_point, radius_km)
     found: list[DataFrame] = []
     pending = points
-    while True:
-        edge = chord_for_km(r, radius_km) * _SLACK
-        last = edge >= 2.0
-        probe = _neighbour_cells(_with_cell(pending, "lat", "lon", edge))
-        build = _with_cell(best_at_point, "dlat", "dlon", edge)
-        pairs = probe.join(build, ["cx", "cy", "cz"]).withColumn(
-            "distance_km", haversine_km("lat", "lon", "dlat", "dlon", radius_km)
-        )
+
+    def winners(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.withColumn("distance_km", haversine_km("lat", "lon", "dlat", "dlon", radius_km))
         if exclude_same_point:
             pairs = pairs.where(~((F.col("lat") == F.col("dlat")) & (F.col("lon") == F.col("dlon"))))
-        best = pairs.groupBy("lat", "lon").agg(
+        return pairs.groupBy("lat", "lon").agg(
             F.min(F.struct("distance_km", donor_id, *payload)).alias("_b")
         ).select("lat", "lon", "_b.*")
+
+    for _ in range(NEAR_ROUNDS):
+        edge = chord_for_km(r, radius_km) * _SLACK
+        last = edge >= 2.0
+        probe = _neighbour_cells(_with_cell(pending, "lat", "lon", edge))
+        build = _with_cell(best_at_point, "dlat", "dlon", edge)
+        best = winners(probe.join(build, ["cx", "cy", "cz"]))
         # Points with no candidate at all stay pending, as do winners beyond r.
         attempt = cut_lineage(
             pending.join(best, ["lat", "lon"], "left").withColumn(
@@ -135,6 +206,8 @@ def nearest_neighbour(
         if pending.isEmpty():
             break
         r *= growth
+    else:
+        found.append(winners(far_candidates(pending, best_at_point, chord_for_km(first, radius_km), exclude_same_point)))
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
