@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -89,3 +90,21 @@ def test_dense_ordinal_equals_sorted_rank(spark):
     got = {r.fno: r.ordinal for r in polygons.dense_ordinal(df, ["layer", "idx", "fno"]).collect()}
     want = {k[2]: i + 1 for i, k in enumerate(sorted(keys))}
     assert got == want
+
+
+def test_points_meet_few_edges_of_a_huge_polygon(spark):
+    # A ring with a round hole, of 60,000 vertices in all; its radii are 50 and 20 km.
+    def circle(radius, n):
+        return [[radius * math.cos(2 * math.pi * i / n), radius * math.sin(2 * math.pi * i / n)] for i in range(n)]
+
+    ring = spark.createDataFrame([(7, [[circle(50_000.0, 40_000), circle(20_000.0, 20_000)]])], "poly_id BIGINT, coordinates ARRAY<ARRAY<ARRAY<ARRAY<DOUBLE>>>>")
+    edges = polygons.polygon_edges(ring, ["poly_id"], project=False).cache()
+    rnd = random.Random(4)
+    at = [(i, rnd.uniform(-70_000, 70_000), rnd.uniform(-70_000, 70_000)) for i in range(300)]
+    points = spark.createDataFrame(at, "pid BIGINT, px DOUBLE, py DOUBLE")
+    held = {r.pid for r in polygons.containing_polygons(points, edges).collect()}
+    assert held == {i for i, x, y in at if 20_000 < math.hypot(x, y) < 50_000}
+    near = {r.pid: r.distance_m for r in polygons.nearest_edges(points, edges).collect()}
+    for i, x, y in at:
+        assert abs(near[i] - min(abs(math.hypot(x, y) - r) for r in (20_000, 50_000))) < 1
+    edges.unpersist()

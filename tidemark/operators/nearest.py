@@ -85,23 +85,47 @@ def _start_radius(donors: DataFrame, radius_km: float, floor_km: float = 0.1) ->
     return max(floor_km, typical / max(1, densest) ** 0.5)
 
 
-def _pyramid(donors: DataFrame, levels: int) -> list[DataFrame]:
-    """Cells of the donors for each level from 1 to ``levels``, each a quarter as wide as those above.
+def cell_pyramid(items: DataFrame, levels: int, axes: str) -> list[DataFrame]:
+    """Cells of ``items`` for each level from 1 to ``levels``, each a quarter as wide as those above.
 
-    A cell (``cx``, ``cy``, ``cz``) has the box around its donors, their number,
-    and one of them. ``donors`` carries the finest cells. Every level sums up the one below.
+    ``items`` carry their finest cell (``c<axis>``), their own box
+    (``low_<axis>``, ``high_<axis>``) and ``one``, what a cell should name of one
+    of them. A cell has the box around its items, their number ``n``, and the
+    least ``one``. The finest cells are computed once, and all levels sum them up.
     """
-    axes = "xyz"
-    own = donors.groupBy("cx", "cy", "cz").agg(
-        *[f(a).alias(f"{name}_{a}") for a in axes for name, f in (("low", F.min), ("high", F.max))],
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("dlat", "dlon", *axes)).alias("one"))
-    found = [cut_lineage(own)]
-    for _ in range(levels - 1):
-        above = found[0].groupBy(*[F.shiftright(f"c{a}", 2).alias(f"c{a}") for a in axes]).agg(
-            *[f(f"{name}_{a}").alias(f"{name}_{a}") for a in axes for name, f in (("low", F.min), ("high", F.max))],
-            F.sum("n").alias("n"), F.min("one").alias("one"))
-        found.insert(0, cut_lineage(above))
-    return found
+    cells = [f"c{a}" for a in axes]
+    box = [f(f"{name}_{a}").alias(f"{name}_{a}") for a in axes for name, f in (("low", F.min), ("high", F.max))]
+    finest = cut_lineage(items.groupBy(*cells).agg(*box, F.count(F.lit(1)).alias("n"), F.min("one").alias("one")))
+    return [
+        finest.groupBy(*[F.shiftright(c, 2 * up).alias(c) for c in cells]).agg(*box, F.sum("n").alias("n"), F.min("one").alias("one"))
+        for up in range(levels - 1, 0, -1)
+    ] + [finest]
+
+
+def descend(points: DataFrame, pyramid: list[DataFrame], axes: str, key: list[str], known: Column) -> DataFrame:
+    """(key, cell) for the finest cells that may hold the item nearest to each of ``points`` (``key``, ``p<axis>``).
+
+    ``known`` is a distance that the nearest item of a cell surely doesn't
+    exceed, from the columns of point and cell, or NULL. Level by level, cells
+    whose box is farther than the least known distance are left out.
+    """
+    cells, place = [f"c{a}" for a in axes], [f"p{a}" for a in axes]
+    # The top level has a few cells: four for each axis at most.
+    top = F.array(*[F.struct(*[F.lit(c[x]).alias(x) for x in cells]) for c in pyramid[0].select(*cells).collect()])
+    near = points.select(*key, *place, F.explode(top.cast(f"array<struct<{','.join(f'{c}:int' for c in cells)}>>")).alias("_c"))
+    near = near.select(*key, *place, "_c.*")
+    gaps = [F.greatest(F.col(f"low_{a}") - F.col(f"p{a}"), F.lit(0.0), F.col(f"p{a}") - F.col(f"high_{a}")) for a in axes]
+    least = F.sqrt(sum((g * g for g in gaps), F.lit(0.0)))
+    for level, own in enumerate(pyramid):
+        joined = cells
+        if level:
+            joined = [f"u{a}" for a in axes]
+            near = near.withColumnsRenamed(dict(zip(cells, joined, strict=True)))
+            own = own.withColumns({u: F.shiftright(c, 2) for u, c in zip(joined, cells, strict=True)})
+        near = near.join(own, joined).select(*key, *place, *cells, least.alias("_least"), known.alias("_known"))
+        near = near.withColumn("_best", F.min("_known").over(Window.partitionBy(*key)))
+        near = near.where("_best IS NULL OR _least <= _best * (1 + 1e-9) + 1e-9").select(*key, *place, *cells)
+    return near.select(*key, *cells)
 
 
 def far_candidates(points: DataFrame, donors: DataFrame, finest: float, exclude_same_point: bool = False) -> DataFrame:
@@ -112,39 +136,26 @@ def far_candidates(points: DataFrame, donors: DataFrame, finest: float, exclude_
     from above, and cells whose box is farther than that are left out.
     """
     levels = max(1, min(14, math.ceil(math.log(2.0 / finest, 4))))
-    axes = "xyz"
-
-    def with_vector(df: DataFrame, lat: str, lon: str, prefix: str = "") -> DataFrame:
-        return df.withColumns({f"{prefix}{a}": v for a, v in zip(axes, unit_vector(lat, lon), strict=True)})
-
-    scale = 4**levels
-    donors = with_vector(donors, "dlat", "dlon").withColumns(
+    axes, scale = "xyz", 4**levels
+    vector = dict(zip(axes, unit_vector("dlat", "dlon"), strict=True))
+    donors = donors.withColumns(vector).withColumns(
         {f"c{a}": F.least(F.floor((F.col(a) + 1) / 2 * scale), F.lit(scale - 1)).cast("int") for a in axes})
     donors = cut_lineage(donors)
-    pyramid = _pyramid(donors, levels)
-    # The top level has 64 cells at most.
-    top = pyramid[0].select("cx", "cy", "cz").collect()
-    cells = F.array(*[F.struct(*[F.lit(c[f"c{a}"]).alias(f"c{a}") for a in axes]) for c in top]).cast("array<struct<cx:int,cy:int,cz:int>>")
-    near = with_vector(points.select("lat", "lon"), "lat", "lon", "p").withColumn("_c", F.explode(cells)).select(
-        "lat", "lon", "px", "py", "pz", "_c.*")
-    for level, own in enumerate(pyramid):
-        if level:
-            near = near.withColumnsRenamed({f"c{a}": f"u{a}" for a in axes})
-            own = own.withColumns({f"u{a}": F.shiftright(f"c{a}", 2) for a in axes})
-        near = near.join(own, [f"{'u' if level else 'c'}{a}" for a in axes])
-        gaps = [F.greatest(F.col(f"low_{a}") - F.col(f"p{a}"), F.lit(0.0), F.col(f"p{a}") - F.col(f"high_{a}")) for a in axes]
-        steps = [F.col(f"one.{a}") - F.col(f"p{a}") for a in axes]
-        known = F.sqrt(sum((s * s for s in steps), F.lit(0.0)))
-        if exclude_same_point:
-            # The point's own place is no donor. Others in its cell are at most as far as the box is wide.
-            own_place = (F.col("one.dlat") == F.col("lat")) & (F.col("one.dlon") == F.col("lon"))
-            wide = [F.col(f"high_{a}") - F.col(f"low_{a}") for a in axes]
-            known = F.when(~own_place, known).when(F.col("n") > 1, F.sqrt(sum((s * s for s in wide), F.lit(0.0))))
-        best = F.min("known").over(Window.partitionBy("lat", "lon"))
-        near = near.withColumns({"least": F.sqrt(sum((g * g for g in gaps), F.lit(0.0))), "known": known})
-        near = near.withColumn("best", best).where("best IS NULL OR least <= best * (1 + 1e-9) + 1e-9")
-        near = cut_lineage(near.select("lat", "lon", "px", "py", "pz", "cx", "cy", "cz"))
-    return near.select("lat", "lon", "cx", "cy", "cz").join(donors.drop(*axes), ["cx", "cy", "cz"]).drop("cx", "cy", "cz")
+    items = donors.select("cx", "cy", "cz", F.struct("dlat", "dlon", *axes).alias("one"),
+                          *[F.col(a).alias(f"{name}_{a}") for a in axes for name in ("low", "high")])
+
+    def length(parts: list[Column]) -> Column:
+        return F.sqrt(sum((x * x for x in parts), F.lit(0.0)))
+
+    known = length([F.col(f"one.{a}") - F.col(f"p{a}") for a in axes])
+    if exclude_same_point:
+        # The point's own place is no donor. Others in its cell are at most as far as the box is wide.
+        own_place = (F.col("one.dlat") == F.col("lat")) & (F.col("one.dlon") == F.col("lon"))
+        wide = length([F.col(f"high_{a}") - F.col(f"low_{a}") for a in axes])
+        known = F.when(~own_place, known).when(F.col("n") > 1, wide)
+    places = {f"p{a}": x for a, x in zip(axes, unit_vector("lat", "lon"), strict=True)}
+    near = descend(points.select("lat", "lon").withColumns(places), cell_pyramid(items, levels, axes), axes, ["lat", "lon"], known)
+    return near.join(donors.drop(*axes), ["cx", "cy", "cz"]).drop("cx", "cy", "cz")
 
 
 def nearest_neighbour(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import contract as C
+from tidemark.operators.nearest import cell_pyramid, descend
 from tidemark.session import cut_lineage
 
 R = C.MERCATOR_RADIUS_M
@@ -185,121 +186,109 @@ def polygons_to_mercator(habitat: DataFrame, sediment: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- point-to-polygon distance
 
-def point_polygon_distances(pairs: DataFrame, edges: DataFrame) -> DataFrame:
-    """Planar distance for candidate pairs (pid, px, py, poly_id) against polygon
-    edges (poly_id, part, ring, ax, ay, bx, by): 0 inside a shell and outside
-    its holes (even-odd rule), else the distance to the nearest edge of any ring.
-    """
-    px, py = F.col("px"), F.col("py")
-    ax, ay, bx, by = F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")
-    straddles = (ay > py) != (by > py)
-    x_at = (bx - ax) * (py - ay) / (by - ay) + ax
-    crossing = F.when(straddles & (px < x_at), F.lit(1)).otherwise(F.lit(0))
+def edge_distance(px: Column, py: Column, e: str = "") -> Column:
+    """Planar distance from a point to the edge in the columns ``ax, ay, bx, by`` (of the struct ``e``, if named)."""
+    ax, ay, bx, by = (F.col(f"{e}{c}") for c in ("ax", "ay", "bx", "by"))
     dx, dy = bx - ax, by - ay
     len2 = dx * dx + dy * dy
     t = F.when(len2 > 0, ((px - ax) * dx + (py - ay) * dy) / len2).otherwise(F.lit(0.0))
     t = F.when(t < 0, F.lit(0.0)).when(t > 1, F.lit(1.0)).otherwise(t)
     ex, ey = ax + t * dx - px, ay + t * dy - py
-    per_ring = pairs.join(edges, "poly_id").groupBy("pid", "poly_id", "part", "ring").agg(
-        (F.sum(crossing) % 2 == 1).alias("odd"), F.min(F.sqrt(ex * ex + ey * ey)).alias("d")
-    )
-    per_part = per_ring.groupBy("pid", "poly_id", "part").agg(
-        (F.max(F.when(F.col("ring") == 0, F.col("odd"))) & ~F.coalesce(
-            F.max(F.when(F.col("ring") > 0, F.col("odd"))), F.lit(False))).alias("inside"),
-        F.min("d").alias("d"),
-    )
-    return per_part.groupBy("pid", "poly_id").agg(
-        F.when(F.max(F.col("inside").cast("int")) == 1, F.lit(0.0)).otherwise(F.min("d")).alias("distance_m")
-    )
+    return F.sqrt(ex * ex + ey * ey)
 
 
-def nearest_polygon(
-    points: DataFrame,
-    polygons: DataFrame,
-    start_m: float | None = None,
-    growth: float = 4.0,
-) -> DataFrame:
+def containing_polygons(points: DataFrame, edges: DataFrame) -> DataFrame:
+    """(pid, poly_id) for every polygon that holds a point: inside a shell and outside its holes (even-odd rule).
+
+    ``edges`` are rows of ``polygon_edges`` by ``poly_id``. Each polygon is
+    registered in the at most 2 x 2 cells that its box touches at the grid level
+    of its size. A point that lies in the box then meets only the edges in its
+    own horizontal strip of the polygon. There are as many strips as the square
+    root of the number of edges, so a huge polygon is no hot key.
+    """
+    boxes = edges.groupBy("poly_id").agg(
+        F.min(F.least("ax", "bx")).alias("minx"), F.max(F.greatest("ax", "bx")).alias("maxx"),
+        F.min(F.least("ay", "by")).alias("miny"), F.max(F.greatest("ay", "by")).alias("maxy"), F.count(F.lit(1)).alias("n"),
+    )
+    extent = F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"), F.lit(1.0))
+    boxes = cut_lineage(boxes.withColumns({
+        "lvl": F.ceil(F.log2(extent)).cast("int"),
+        "height": F.greatest((F.col("maxy") - F.col("miny")) / F.ceil(F.sqrt("n")), F.lit(1e-6)),
+    }))
+    size = F.pow(F.lit(2.0), F.col("lvl"))
+
+    def cells(low: str, high: str) -> Column:
+        return F.explode(F.sequence(F.floor(F.col(low) / size), F.floor(F.col(high) / size)))
+
+    held = boxes.withColumn("i", cells("minx", "maxx")).withColumn("j", cells("miny", "maxy"))
+    # At most one level per power of two of a polygon's size.
+    levels = F.array(*[F.lit(r["lvl"]) for r in boxes.select("lvl").distinct().collect()]).cast("array<int>")
+    probes = points.select("pid", "px", "py", F.explode(levels).alias("lvl")).withColumns(
+        {"i": F.floor(F.col("px") / size), "j": F.floor(F.col("py") / size)})
+
+    def strip(y: Column) -> Column:
+        return F.floor((y - F.col("miny")) / F.col("height"))
+
+    pairs = probes.join(held, ["lvl", "i", "j"]).where(
+        F.col("px").between(F.col("minx"), F.col("maxx")) & F.col("py").between(F.col("miny"), F.col("maxy"))
+    ).select("pid", "px", "py", "poly_id", strip(F.col("py")).alias("strip"))
+    rows = edges.where("ay <> by").join(boxes.select("poly_id", "miny", "height"), "poly_id").withColumn(
+        "strip", F.explode(F.sequence(strip(F.least("ay", "by")), strip(F.greatest("ay", "by")))))
+    ax, ay, bx, by, px, py = (F.col(c) for c in ("ax", "ay", "bx", "by", "px", "py"))
+    crosses = ((ay > py) != (by > py)) & (px < (bx - ax) * (py - ay) / (by - ay) + ax)
+    rings = pairs.join(rows, ["poly_id", "strip"]).where(crosses).groupBy("pid", "poly_id", "part", "ring").agg(
+        (F.count(F.lit(1)) % 2 == 1).alias("odd")).where("odd")
+    parts = rings.groupBy("pid", "poly_id", "part").agg(F.min("ring").alias("first"), F.max("ring").alias("last"))
+    return parts.where("first = 0 AND last = 0").select("pid", "poly_id").distinct()
+
+
+def nearest_edges(points: DataFrame, edges: DataFrame) -> DataFrame:
+    """(pid, poly_id, distance_m): for each point, the polygons with an edge that may be the nearest of all.
+
+    Edges are items of a pyramid of cells. Each point follows only the cells
+    that may hold a closer edge than the closest known, whatever polygon they belong to.
+    """
+    ends = {"x": ("ax", "bx"), "y": ("ay", "by")}
+    whole = edges.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[f(F.least(*c) if f is F.min else F.greatest(*c)).alias(f"{name}_{a}") for a, c in ends.items()
+          for name, f in (("low", F.min), ("high", F.max))]).first()
+    span = max(whole["high_x"] - whole["low_x"], whole["high_y"] - whole["low_y"], 1.0)
+    # About one edge in a finest cell if they were spread evenly, and two levels more where they are not.
+    levels = max(1, min(12, math.ceil(math.log(max(whole["n"], 1), 16)) + 2))
+    scale = 4**levels
+    cells = {
+        f"c{a}": F.least(F.floor(((F.col(c[0]) + F.col(c[1])) / 2 - whole[f"low_{a}"]) / span * scale), F.lit(scale - 1)).cast("int")
+        for a, c in ends.items()
+    }
+    edges = cut_lineage(edges.withColumns(cells))
+    items = edges.select(
+        "cx", "cy", F.struct("ax", "ay", "bx", "by").alias("one"),
+        *[f(*c).alias(f"{name}_{a}") for a, c in ends.items() for name, f in (("low", F.least), ("high", F.greatest))])
+    known = edge_distance(F.col("px"), F.col("py"), "one.")
+    near = descend(points, cell_pyramid(items, levels, "xy"), "xy", ["pid"], known)
+    return near.join(points, "pid").join(edges, ["cx", "cy"]).groupBy("pid", "poly_id").agg(
+        F.min(edge_distance(F.col("px"), F.col("py"))).alias("distance_m"))
+
+
+def nearest_polygon(points: DataFrame, polygons: DataFrame) -> DataFrame:
     """For each point (pid, px, py), the nearest polygon of (poly_id, coordinates, payload).
 
-    A multi-level grid: in a round of radius r, each polygon is registered at
-    the level whose cell edge, r times a power of two, first reaches its
-    Mercator bounding box extent, so it covers at most 2 x 2 cells however
-    large it is. A point probes its 3 x 3 neighbourhood at every level in use.
-    A winner is accepted only within the round's radius, and unresolved points
-    retry with a larger radius until one cell spans the whole extent. The
-    first radius is the typical polygon spacing. Ties go to the smallest
-    poly_id. Returns (pid, poly_id, payload, distance_m); points
-    without any polygon are absent.
+    The distance is 0 inside a polygon, else that to its nearest edge. Ties go
+    to the smallest poly_id. Returns (pid, poly_id, payload, distance_m); points
+    are absent if there is no polygon.
     """
-    points = cut_lineage(points)
+    points = cut_lineage(points.select("pid", "px", "py"))
     edges = cut_lineage(polygon_edges(polygons.where(F.col("coordinates").isNotNull()), ["poly_id"]))
-    boxes = cut_lineage(edges.groupBy("poly_id").agg(
-        F.least(F.min("ax"), F.min("bx")).alias("minx"), F.greatest(F.max("ax"), F.max("bx")).alias("maxx"),
-        F.least(F.min("ay"), F.min("by")).alias("miny"), F.greatest(F.max("ay"), F.max("by")).alias("maxy"),
-    ))
-    payload = polygons.select("poly_id", "payload")
-    ext = boxes.agg(F.min("minx").alias("a"), F.max("maxx").alias("b"),
-                    F.min("miny").alias("c"), F.max("maxy").alias("d"), F.count(F.lit(1)).alias("n")).first()
-    pext = points.agg(F.min("px").alias("a"), F.max("px").alias("b"),
-                      F.min("py").alias("c"), F.max("py").alias("d")).first()
-    if ext["a"] is None or pext["a"] is None:
+    if edges.isEmpty():
         return points.limit(0).select("pid", F.lit(None).cast("long").alias("poly_id"),
                                       F.lit(None).cast("string").alias("payload"),
                                       F.lit(None).cast("double").alias("distance_m"))
-    span = max(max(ext["b"], pext["b"]) - min(ext["a"], pext["a"]),
-               max(ext["d"], pext["d"]) - min(ext["c"], pext["c"]), 1.0)
-    if start_m is None:
-        # Typical polygon spacing over the joint extent.
-        start_m = max(1000.0, (span * span / max(ext["n"], 1)) ** 0.5)
-    offs = [(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1)]
-    found, pending, r = [], points, start_m
-    while True:
-        last = r >= span
-        size = r * (1 + 1e-9)
-        extent = F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"))
-        level = F.when(extent <= F.lit(size), F.lit(0)).otherwise(
-            F.ceil(F.log2(extent / F.lit(size)))).cast("int")
-        leveled = boxes.withColumn("lvl", level).withColumn(
-            "csize", F.lit(size) * F.pow(F.lit(2.0), F.col("lvl")))
-        reg = leveled.select(
-            "poly_id", "minx", "maxx", "miny", "maxy", "lvl",
-            F.explode(F.sequence(F.floor(F.col("minx") / F.col("csize")),
-                                 F.floor(F.col("maxx") / F.col("csize")))).alias("i"),
-            F.sequence(F.floor(F.col("miny") / F.col("csize")),
-                       F.floor(F.col("maxy") / F.col("csize"))).alias("_js"),
-        ).select("poly_id", "minx", "maxx", "miny", "maxy", "lvl", "i", F.explode("_js").alias("j"))
-        # Levels in use: at most one per power of two between the radius and the extent.
-        levels = sorted(row["lvl"] for row in leveled.select("lvl").distinct().collect())
-        keys = F.array(*[F.struct(F.lit(lv).alias("lvl"), F.lit(size * 2.0 ** lv).alias("c"),
-                                  F.lit(a).alias("oi"), F.lit(b).alias("oj"))
-                         for lv in levels for a, b in offs])
-        probe = pending.select("pid", "px", "py", F.explode(keys).alias("_k")).select(
-            "pid", "px", "py", F.col("_k.lvl").alias("lvl"),
-            (F.floor(F.col("px") / F.col("_k.c")) + F.col("_k.oi")).alias("i"),
-            (F.floor(F.col("py") / F.col("_k.c")) + F.col("_k.oj")).alias("j"))
-        dx = F.greatest(F.col("minx") - F.col("px"), F.lit(0.0), F.col("px") - F.col("maxx"))
-        dy = F.greatest(F.col("miny") - F.col("py"), F.lit(0.0), F.col("py") - F.col("maxy"))
-        cand = probe.join(reg, ["lvl", "i", "j"])
-        if not last:
-            cand = cand.where(F.sqrt(dx * dx + dy * dy) <= F.lit(r))
-        cand = cand.select("pid", "px", "py", "poly_id").distinct()
-        scored = point_polygon_distances(cand, edges).join(payload, "poly_id")
-        best = scored.groupBy("pid").agg(F.min(F.struct("distance_m", "poly_id", "payload")).alias("_w")).select(
-            "pid", "_w.*")
-        attempt = cut_lineage(pending.join(best, "pid", "left").withColumn(
-            "_ok", F.lit(True) if last else F.coalesce(F.col("distance_m") <= F.lit(r), F.lit(False))))
-        found.append(attempt.where(F.col("_ok") & F.col("distance_m").isNotNull())
-                     .select("pid", "poly_id", "payload", "distance_m"))
-        if last:
-            break
-        pending = attempt.where(~F.col("_ok")).select("pid", "px", "py")
-        if pending.isEmpty():
-            break
-        r *= growth
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return out
+    inside = cut_lineage(containing_polygons(points, edges).withColumn("distance_m", F.lit(0.0)))
+    outside = points.join(inside.select("pid").distinct(), "pid", "left_anti")
+    best = inside.unionByName(nearest_edges(cut_lineage(outside), edges)).groupBy("pid").agg(
+        F.min(F.struct("distance_m", "poly_id")).alias("_w")).select("pid", "_w.*")
+    return best.join(polygons.select("poly_id", "payload"), "poly_id").select("pid", "poly_id", "payload", "distance_m")
 
 
 def nearest_sediment_polygon(habitat: DataFrame, sediment: DataFrame, centroids: DataFrame | None = None) -> DataFrame:
