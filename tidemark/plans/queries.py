@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tidemark import contract as C
 from tidemark.functions import mercator_x, mercator_y
-from tidemark.operators import covariates, diagnostics, features, fuse, models, places, polygons, quality, samples, spatial
+from tidemark.operators import covariates, diagnostics, features, fuse, models, places, polygons, quality, samples, screening, spatial
 from tidemark.session import cut_lineage, run_dir
 from tidemark.plans import jobs
 from tidemark.sources.csv import read_csv, write_csv
-from tidemark.streaming import readings
+from tidemark.streaming import daily_sums, readings
 from tidemark.sources.tables import is_folder, read_table
 
 
@@ -410,6 +410,26 @@ def stream_station_daily_means(spark: SparkSession, data_dir: str, out_dir: str
         out_dir or run_dir(spark, "stream_station_daily_means"))
 
 
+def screen_station_faults(spark: SparkSession, data_dir: str, allowed: float = 10.0) -> DataFrame:
+    """Yearly means of each station without its sensor faults; the faulty readings get a table of their own."""
+    out = run_dir(spark, "screen_station_faults")
+    marked = cut_lineage(screening.mark_faults(ingest_station_readings(spark, data_dir, f"{out}/ingest"), allowed))
+    marked.where("is_faulty").select("station", "time", "measure", "value").write.parquet(f"{out}/faulty_readings")
+    return screening.faults_by_year(marked)
+
+
+def trailing_means_by_month(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The station drivers as they stood at the start of every month: means over the 365 days before.
+
+    Shows how much the temperature and salinity behind a prediction depend on
+    the chosen instant. ``store`` keeps daily sums between calls, which then
+    read new readings only; by default it is a fresh folder.
+    """
+    store = store or run_dir(spark, "trailing_means_by_month")
+    daily_sums.update_daily_sums(spark, _telemetry(spark, data_dir), store)
+    return daily_sums.trailing_means(spark, read_table(spark, data_dir, "stations"), store, daily_sums.month_starts(spark, store))
+
+
 # ---------------------------------------------------------------- composite jobs
 
 def _tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:

@@ -41,7 +41,8 @@ def _typed_readings(batch: DataFrame, stations: DataFrame) -> tuple[DataFrame, D
     return known, unknown
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
+    """Pass everything that is new in ``stream`` to ``handler``, then stop."""
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -64,7 +65,7 @@ def ingest_station_readings(
         per_key.select("station", "time", "_w.received_at", "_w.temp", "_w.sal", "n_copies") \
             .write.mode("overwrite").parquet(f"{out_dir}/increments/batch={batch_id}")
 
-    _run(stream, handle, f"{out_dir}/_checkpoint")
+    run_stream(stream, handle, f"{out_dir}/_checkpoint")
     return final_readings(spark, out_dir)
 
 
@@ -99,7 +100,7 @@ def stream_station_daily_means(
             F.min(F.struct("received_at", "temp", "sal")).alias("_w")
         ).select("station", "time", "_w.*").write.mode("overwrite").parquet(f"{out_dir}/kept/batch={batch_id}")
 
-    _run(stream, handle, f"{out_dir}/_checkpoint")
+    run_stream(stream, handle, f"{out_dir}/_checkpoint")
     return daily_means(spark, out_dir)
 
 
