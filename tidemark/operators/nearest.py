@@ -102,12 +102,13 @@ def cell_pyramid(items: DataFrame, levels: int, axes: str) -> list[DataFrame]:
     ] + [finest]
 
 
-def descend(points: DataFrame, pyramid: list[DataFrame], axes: str, key: list[str], known: Column) -> DataFrame:
-    """(key, cell) for the finest cells that may hold the item nearest to each of ``points`` (``key``, ``p<axis>``).
+def descend(points: DataFrame, pyramid: list[DataFrame], axes: str, key: list[str], known: Column, wanted: int = 1) -> DataFrame:
+    """(key, cell) for the finest cells that may hold the ``wanted`` items nearest to each of ``points`` (``key``, ``p<axis>``).
 
     ``known`` is a distance that the nearest item of a cell surely doesn't
-    exceed, from the columns of point and cell, or NULL. Level by level, cells
-    whose box is farther than the least known distance are left out.
+    exceed, from the columns of point and cell, or NULL; with several items
+    ``wanted``, no item of the cell may exceed it. Level by level, cells whose
+    box is farther than the least distance known to reach enough items are left out.
     """
     cells, place = [f"c{a}" for a in axes], [f"p{a}" for a in axes]
     # The top level has a few cells: four for each axis at most.
@@ -122,14 +123,20 @@ def descend(points: DataFrame, pyramid: list[DataFrame], axes: str, key: list[st
             joined = [f"u{a}" for a in axes]
             near = near.withColumnsRenamed(dict(zip(cells, joined, strict=True)))
             own = own.withColumns({u: F.shiftright(c, 2) for u, c in zip(joined, cells, strict=True)})
-        near = near.join(own, joined).select(*key, *place, *cells, least.alias("_least"), known.alias("_known"))
-        near = near.withColumn("_best", F.min("_known").over(Window.partitionBy(*key)))
+        near = near.join(own, joined).select(*key, *place, *cells, "n", least.alias("_least"), known.alias("_known"))
+        own_cells, enough = Window.partitionBy(*key), F.col("_known")
+        if wanted > 1:
+            near = near.withColumn("_reached", F.sum("n").over(own_cells.orderBy("_known")))
+            enough = F.when(F.col("_reached") >= wanted, enough)
+        near = near.withColumn("_best", F.min(enough).over(own_cells))
         near = near.where("_best IS NULL OR _least <= _best * (1 + 1e-9) + 1e-9").select(*key, *place, *cells)
     return near.select(*key, *cells)
 
 
-def far_candidates(points: DataFrame, donors: DataFrame, finest: float, exclude_same_point: bool = False) -> DataFrame:
-    """The donors that may be nearest to each of ``points`` (``lat``, ``lon``): a few, however far away all are.
+def far_candidates(
+    points: DataFrame, donors: DataFrame, finest: float, exclude_same_point: bool = False, wanted: int = 1
+) -> DataFrame:
+    """The donors that may be among the ``wanted`` nearest to each of ``points`` (``lat``, ``lon``): a few, however far away all are.
 
     ``finest`` is the width of the smallest cells on the unit sphere. Level by
     level, the donor that a cell names bounds the distance of the nearest one
@@ -153,8 +160,10 @@ def far_candidates(points: DataFrame, donors: DataFrame, finest: float, exclude_
         own_place = (F.col("one.dlat") == F.col("lat")) & (F.col("one.dlon") == F.col("lon"))
         wide = length([F.col(f"high_{a}") - F.col(f"low_{a}") for a in axes])
         known = F.when(~own_place, known).when(F.col("n") > 1, wide)
+    if wanted > 1:
+        known = length([F.greatest(F.col(f"high_{a}") - F.col(f"p{a}"), F.col(f"p{a}") - F.col(f"low_{a}")) for a in axes])
     places = {f"p{a}": x for a, x in zip(axes, unit_vector("lat", "lon"), strict=True)}
-    near = descend(points.select("lat", "lon").withColumns(places), cell_pyramid(items, levels, axes), axes, ["lat", "lon"], known)
+    near = descend(points.select("lat", "lon").withColumns(places), cell_pyramid(items, levels, axes), axes, ["lat", "lon"], known, wanted)
     return near.join(donors.drop(*axes), ["cx", "cy", "cz"]).drop("cx", "cy", "cz")
 
 
@@ -225,6 +234,24 @@ def nearest_neighbour(
     return out.select("lat", "lon", donor_id, *payload, "distance_km")
 
 
+def nearest_several(points: DataFrame, donors: DataFrame, order: list[str], wanted: int, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """The ``wanted`` donors nearest to each distinct point, or all if there are fewer, with their ``distance_km``.
+
+    ``points`` and ``donors`` carry ``lat`` and ``lon`` (non-NULL); the donors'
+    come back as ``dlat`` and ``dlon``. Equal distances go by ``order``, columns
+    that tell donors apart. Of the donors at one place only the first ``wanted``
+    can matter, so a crowded place costs no more than a small one.
+    """
+    crowd = Window.partitionBy("dlat", "dlon").orderBy(*order)
+    donors = donors.withColumnsRenamed({"lat": "dlat", "lon": "dlon"})
+    donors = cut_lineage(donors.withColumn("_n", F.row_number().over(crowd)).where(F.col("_n") <= wanted).drop("_n"))
+    finest = chord_for_km(_start_radius(donors.select("dlat", "dlon").distinct(), radius_km), radius_km)
+    pairs = far_candidates(points.select("lat", "lon").distinct(), donors, finest, wanted=wanted)
+    pairs = pairs.withColumn("distance_km", haversine_km("lat", "lon", "dlat", "dlon", radius_km))
+    nearest = Window.partitionBy("lat", "lon").orderBy("distance_km", *order)
+    return pairs.withColumn("_n", F.row_number().over(nearest)).where(F.col("_n") <= wanted).drop("_n")
+
+
 def _offset_bounds() -> tuple[Column, Column]:
     """Squared lower (gap) and upper (span) bounds of the chord between two fine
     cells, in fine edges, from their offset ``_dx, _dy, _dz``."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark import contract as C
 from tidemark.functions import mercator_x, mercator_y
-from tidemark.operators import covariates, diagnostics, features, fuse, models, places, polygons, quality, samples, screening, spatial
+from tidemark.operators import covariates, diagnostics, features, fuse, models, places, polygons, quality, samples, screening, spatial, surface
 from tidemark.session import cut_lineage, run_dir
 from tidemark.plans import jobs
 from tidemark.sources.csv import read_csv, write_csv
@@ -158,6 +158,15 @@ def neighbor_density_15km(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.neighbor_density(typed_sites(spark, data_dir))
 
 
+def carbon_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carbon density and its standard error at every sea node of the ocean grid, from measured sites alone."""
+    nodes = read_table(spark, data_dir, "ocean_grid").where(F.col("value").isNotNull()).select("latitude", "longitude").distinct()
+    measured = merged_sites(spark, data_dir).where(~F.col("is_carbon_gap"))
+    return surface.krige(nodes, measured.select("latitude", "longitude", "source_rank", "record_no", F.col(C.TARGET).alias("value")),
+                         ["source_rank", "record_no"]).withColumnsRenamed(
+        {"estimate": C.TARGET, "standard_error": "standard_error_gCm2"})
+
+
 # ---------------------------------------------------------------- samples
 
 def site_sample_means(spark: SparkSession, data_dir: str) -> DataFrame:
