@@ -5,6 +5,8 @@ model evaluation and the whole fill job from raw sources to a published CSV.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -245,6 +247,77 @@ def predict_gaps(table: DataFrame, members: list[str] | None = None, train_on_pr
         "carbon_density_gCm2_final", F.coalesce(F.col(C.TARGET), F.col("predicted_carbon_density_gCm2")))
 
 
+#: Fewer measured rows than this can't tell how far a model's predictions are off.
+CALIBRATION_ROWS = 100
+
+
+def carbon_intervals(
+    table: DataFrame, level: float = 0.9, members: list[str] | None = None, k: int = 4, train_on_proxies: bool = False
+) -> DataFrame:
+    """The rows of ``table`` with ``predicted_carbon_density_gCm2`` and the interval that holds the true value at ``level``.
+
+    Measured rows fall into ``k`` folds. For every pair of folds the ensemble
+    learns from the others; its errors on one fold of the pair calibrate the
+    intervals of the other fold, so that nothing about a measured row's interval
+    comes from its own carbon density. Gap rows are predicted by an ensemble
+    fitted on all measured rows and go by the errors of all folds. Habitats with
+    ``CALIBRATION_ROWS`` errors have bounds of their own.
+
+    With fewer measured rows than that, a measured row gets mean, least and
+    greatest density of the others, and a gap's interval spans all of them. With
+    fewer than two, all three columns are NULL.
+    """
+    members, feats = members or models.ENSEMBLE, features.select_features(table)
+    known = measured_sites(table, train_on_proxies)
+    few = known.select(KEY, C.TARGET).limit(CALIBRATION_ROWS).collect()
+    result = ["predicted_carbon_density_gCm2", "lower_gCm2", "upper_gCm2"]
+    if len(few) < 2:
+        return table.withColumns({c: F.lit(None).cast("double") for c in result})
+    vote = models.mean_of([f"pred_{m}" for m in members]).alias("predicted_carbon_density_gCm2")
+    gaps = table.join(known.select(KEY), KEY, "left_anti")
+    try:
+        gaps = models.fit_predict(known, gaps, feats, C.TARGET, members, [KEY, "habitat_type"])[0].select(KEY, "habitat_type", vote)
+    except models.NoTrainingRows:
+        gaps = gaps.select(KEY, "habitat_type", F.lit(None).cast("double").alias("predicted_carbon_density_gCm2"))
+
+    if len(few) < CALIBRATION_ROWS:
+        rows, values = [], [r[C.TARGET] for r in few]
+        for i, r in enumerate(few):
+            others = values[:i] + values[i + 1 :]
+            low, high = min(others), max(others)
+            rows.append((r[KEY], min(max(low, sum(others) / len(others)), high), low, high))
+        own = table.sparkSession.createDataFrame(rows, table.select(KEY, *[F.lit(0.0).alias(c) for c in result]).schema)
+        value = F.coalesce("predicted_carbon_density_gCm2", F.lit(sum(values) / len(values)))
+        gaps = gaps.select(KEY, value.alias(result[0]), F.least(value, F.lit(min(values))).alias(result[1]),
+                           F.greatest(value, F.lit(max(values))).alias(result[2]))
+        return table.join(own.unionByName(gaps), KEY)
+
+    folded = cut_lineage(models.assign_folds(known, KEY, k)[0])
+
+    def held_out(pair: tuple[int, int]) -> DataFrame:
+        inside = F.col("fold").isin(*pair)
+        pred, _, _ = models.fit_predict(
+            folded.where(~inside), folded.where(inside), feats, C.TARGET, members, [KEY, "habitat_type", "fold", C.TARGET])
+        return pred.select(KEY, "habitat_type", "fold", (F.lit(sum(pair)) - F.col("fold")).alias("calibrates"), C.TARGET, vote)
+
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        held = cut_lineage(reduce(DataFrame.unionByName, pool.map(held_out, combinations(range(k), 2))))
+    # Gaps count as one more fold, which every error calibrates.
+    errors = held.select(F.explode(F.array("calibrates", F.lit(k))).alias("fold"), "habitat_type",
+                         (F.col(C.TARGET) - F.col("predicted_carbon_density_gCm2")).alias("error"))
+    bounds = F.percentile_approx("error", [(1 - level) / 2, (1 + level) / 2], 100_000)
+    overall = errors.groupBy("fold").agg(bounds.alias("_all"))
+    own = errors.groupBy("fold", "habitat_type").agg(bounds.alias("_own"), F.count(F.lit(1)).alias("_n"))
+    own = own.where(F.col("_n") >= CALIBRATION_ROWS).drop("_n")
+    predicted = held.groupBy(KEY, "habitat_type", "fold").agg(F.avg(result[0]).alias(result[0]))
+    predicted = predicted.unionByName(gaps.withColumn("fold", F.lit(k)))
+    error = F.coalesce("_own", "_all")
+    intervals = predicted.join(overall, "fold").join(own, ["fold", "habitat_type"], "left").select(
+        KEY, result[0], (F.col(result[0]) + F.least(error[0], F.lit(0.0))).alias(result[1]),
+        (F.col(result[0]) + F.greatest(error[1], F.lit(0.0))).alias(result[2]))
+    return table.join(intervals, KEY)
+
+
 HELPER_COLUMNS = ("predicted_carbon_density_gCm2", "percent_fines_tier", "percent_oc_tier", "isotope_matched", KEY)
 
 

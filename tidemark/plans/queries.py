@@ -491,6 +491,15 @@ def predict_carbon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         "source_rank", "record_no", "site_id", C.TARGET, "predicted_carbon_density_gCm2", "carbon_density_gCm2_final")
 
 
+def predicted_carbon_intervals(spark: SparkSession, data_dir: str, level: float = 0.9) -> DataFrame:
+    """How sure the predicted carbon density of each site is: an interval that holds the true value at ``level``."""
+    t = _tables(spark, data_dir, ["stations", "station_readings", "ocean_grid"])
+    table = jobs.build_feature_table(
+        _enriched(spark, data_dir), t["stations"], t["station_readings"], t["ocean_grid"], fill_features=False)
+    return jobs.carbon_intervals(table, level).select(
+        "source_rank", "record_no", "is_carbon_gap", C.TARGET, "predicted_carbon_density_gCm2", "lower_gCm2", "upper_gCm2")
+
+
 def evaluate_gap_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.evaluate_models(jobs.build_feature_table(_enriched(spark, data_dir), fill_features=False))
 
