@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import contract as C
@@ -251,6 +251,21 @@ def predict_gaps(table: DataFrame, members: list[str] | None = None, train_on_pr
 CALIBRATION_ROWS = 100
 
 
+def error_bounds(error: str, level: float, usual: float = 0.9) -> Column:
+    """An aggregate with ``low`` and ``high``, between which a share ``level`` of the errors lies.
+
+    Carbon densities have a long upper tail, so equal tails would waste width.
+    The tails are cut in the proportion that gives the narrowest bounds at the
+    ``usual`` level. As that doesn't depend on ``level``, bounds of a higher
+    level always enclose those of a lower one.
+    """
+    below = [i / 20 for i in range(21)]
+    ends = [min(1.0, start + share * (1 - x)) for x in (usual, level) for start in (0.0, x) for share in below]
+    at, n = F.percentile_approx(error, ends, 100_000), len(below)
+    return F.array_min(F.array(*[
+        F.struct((at[n + i] - at[i]).alias("width"), at[2 * n + i].alias("low"), at[3 * n + i].alias("high")) for i in range(n)]))
+
+
 def carbon_intervals(
     table: DataFrame, level: float = 0.9, members: list[str] | None = None, k: int = 4, train_on_proxies: bool = False
 ) -> DataFrame:
@@ -259,7 +274,8 @@ def carbon_intervals(
     Measured rows fall into ``k`` folds. For every pair of folds the ensemble
     learns from the others; its errors on one fold of the pair calibrate the
     intervals of the other fold, so that nothing about a measured row's interval
-    comes from its own carbon density. Gap rows are predicted by an ensemble
+    comes from its own carbon density. Bounds are quantiles of the errors that are left
+    after a line from predictions to true values. Gap rows are predicted by an ensemble
     fitted on all measured rows and go by the errors of all folds. Habitats with
     ``CALIBRATION_ROWS`` errors have bounds of their own.
 
@@ -274,11 +290,13 @@ def carbon_intervals(
     if len(few) < 2:
         return table.withColumns({c: F.lit(None).cast("double") for c in result})
     vote = models.mean_of([f"pred_{m}" for m in members]).alias("predicted_carbon_density_gCm2")
-    gaps = table.join(known.select(KEY), KEY, "left_anti")
-    try:
-        gaps = models.fit_predict(known, gaps, feats, C.TARGET, members, [KEY, "habitat_type"])[0].select(KEY, "habitat_type", vote)
-    except models.NoTrainingRows:
-        gaps = gaps.select(KEY, "habitat_type", F.lit(None).cast("double").alias("predicted_carbon_density_gCm2"))
+
+    def predicted_gaps() -> DataFrame:
+        gaps = table.join(known.select(KEY), KEY, "left_anti")
+        try:
+            return models.fit_predict(known, gaps, feats, C.TARGET, members, [KEY, "habitat_type"])[0].select(KEY, "habitat_type", vote)
+        except models.NoTrainingRows:
+            return gaps.select(KEY, "habitat_type", F.lit(None).cast("double").alias("predicted_carbon_density_gCm2"))
 
     if len(few) < CALIBRATION_ROWS:
         rows, values = [], [r[C.TARGET] for r in few]
@@ -288,7 +306,7 @@ def carbon_intervals(
             rows.append((r[KEY], min(max(low, sum(others) / len(others)), high), low, high))
         own = table.sparkSession.createDataFrame(rows, table.select(KEY, *[F.lit(0.0).alias(c) for c in result]).schema)
         value = F.coalesce("predicted_carbon_density_gCm2", F.lit(sum(values) / len(values)))
-        gaps = gaps.select(KEY, value.alias(result[0]), F.least(value, F.lit(min(values))).alias(result[1]),
+        gaps = predicted_gaps().select(KEY, value.alias(result[0]), F.least(value, F.lit(min(values))).alias(result[1]),
                            F.greatest(value, F.lit(max(values))).alias(result[2]))
         return table.join(own.unionByName(gaps), KEY)
 
@@ -300,21 +318,27 @@ def carbon_intervals(
             folded.where(~inside), folded.where(inside), feats, C.TARGET, members, [KEY, "habitat_type", "fold", C.TARGET])
         return pred.select(KEY, "habitat_type", "fold", (F.lit(sum(pair)) - F.col("fold")).alias("calibrates"), C.TARGET, vote)
 
-    with ThreadPoolExecutor(max_workers=k) as pool:
+    with ThreadPoolExecutor(max_workers=models.MAX_PARALLEL_FITS) as pool:
+        gaps = pool.submit(predicted_gaps)
         held = cut_lineage(reduce(DataFrame.unionByName, pool.map(held_out, combinations(range(k), 2))))
     # Gaps count as one more fold, which every error calibrates.
-    errors = held.select(F.explode(F.array("calibrates", F.lit(k))).alias("fold"), "habitat_type",
-                         (F.col(C.TARGET) - F.col("predicted_carbon_density_gCm2")).alias("error"))
-    bounds = F.percentile_approx("error", [(1 - level) / 2, (1 + level) / 2], 100_000)
+    pairs = held.withColumn("fold", F.explode(F.array("calibrates", F.lit(k))))
+    # Predictions for unseen sites scatter more than the truth that they tell; the line through both evens that out.
+    lines = cut_lineage(pairs.groupBy("fold").agg(
+        F.coalesce(F.regr_slope(C.TARGET, result[0]), F.lit(0.0)).alias("_slope"),
+        F.coalesce(F.regr_intercept(C.TARGET, result[0]), F.avg(C.TARGET)).alias("_start")))
+    centre = F.col("_start") + F.col("_slope") * F.col(result[0])
+    errors = pairs.join(lines, "fold").select("fold", "habitat_type", (F.col(C.TARGET) - centre).alias("error"))
+    bounds = error_bounds("error", level)
     overall = errors.groupBy("fold").agg(bounds.alias("_all"))
     own = errors.groupBy("fold", "habitat_type").agg(bounds.alias("_own"), F.count(F.lit(1)).alias("_n"))
     own = own.where(F.col("_n") >= CALIBRATION_ROWS).drop("_n")
     predicted = held.groupBy(KEY, "habitat_type", "fold").agg(F.avg(result[0]).alias(result[0]))
-    predicted = predicted.unionByName(gaps.withColumn("fold", F.lit(k)))
+    predicted = predicted.unionByName(gaps.result().withColumn("fold", F.lit(k)))
     error = F.coalesce("_own", "_all")
-    intervals = predicted.join(overall, "fold").join(own, ["fold", "habitat_type"], "left").select(
-        KEY, result[0], (F.col(result[0]) + F.least(error[0], F.lit(0.0))).alias(result[1]),
-        (F.col(result[0]) + F.greatest(error[1], F.lit(0.0))).alias(result[2]))
+    intervals = predicted.join(lines, "fold").join(overall, "fold").join(own, ["fold", "habitat_type"], "left").select(
+        KEY, result[0], F.least(result[0], centre + error["low"]).alias(result[1]),
+        F.greatest(result[0], centre + error["high"]).alias(result[2]))
     return table.join(intervals, KEY)
 
 
