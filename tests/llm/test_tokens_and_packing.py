@@ -92,6 +92,22 @@ def test_token_files_round_trip(spark, tmp_path, expected):
             assert (x.n_tokens, x.ids_crc32) == (len(own[x.doc_id]) + 1, checksum([*own[x.doc_id], 2]))
 
 
+def test_documents_are_fetched_from_their_own_files(spark, tmp_path, expected):
+    rows = [(i * 7 - 20, t) for i, t in enumerate(TEXTS)] + [(None, "no id"), (8, "again")]
+    path = str(tmp_path / "keyed")
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), path, default_vocabulary())
+    shards = token_files.shard_table(spark, path).collect()
+    assert len({x.file for x in shards}) > 2
+    found = token_files.fetch_documents(token_files.shard_table(spark, path), [-20, 8, 9, 8, 10**12]).collect()
+    again = Tokenizer.from_file(default_vocabulary()).encode("again", add_special_tokens=False).ids
+    assert sorted((x.doc_id, x.ids) for x in found) == sorted([(-20, [*expected[0], 2]), (8, [*expected[4], 2]), (8, [*again, 2])])
+    # The table of one shard is enough to find its documents, and no others.
+    one = next(x for x in shards if x.first_key <= 1 <= x.last_key)
+    table = spark.createDataFrame([one])
+    assert [x.ids for x in token_files.fetch_documents(table, [1]).collect()] == [[*expected[3], 2]]
+    assert token_files.fetch_documents(table, [10**12]).count() == 0
+
+
 def test_empty_tables(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(empty, default_vocabulary()).count() == 0

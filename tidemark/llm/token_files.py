@@ -203,6 +203,57 @@ def read_token_files(spark, path: str) -> DataFrame:
     )
 
 
+def shard_table(spark, path: str) -> DataFrame:
+    """Where keys are: ``file``, ``at`` (the shard's first byte), ``first_key`` and ``last_key`` of every shard below ``path``.
+
+    Reads all files once. Keep the result as a table; ``fetch_documents`` then
+    opens only the files that may hold what it is asked for.
+    """
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, data in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+                data, at = data.as_buffer(), 0
+                while at < len(data):
+                    shard = Shard(data, at)
+                    yield pa.record_batch({
+                        "file": [file], "at": pa.array([at], pa.int64()), "first_key": shard.keys[:1], "last_key": shard.keys[-1:]})
+                    at = shard.at + 1
+
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    return files.mapInArrow(of, "file string, at long, first_key long, last_key long")
+
+
+def fetch_documents(shards: DataFrame, keys: list[int]) -> DataFrame:
+    """``doc_id`` and ``ids`` of the documents with these ``keys``, from the files that ``shards`` names for them.
+
+    Keys that no file holds are absent. Documents that share a key all come back.
+    """
+    wanted = np.unique(np.array(keys, np.int64))
+    holds = F.exists(F.lit(wanted.tolist()).cast("array<bigint>"), lambda key: key.between(F.col("first_key"), F.col("last_key")))
+    places: dict[str, list[int]] = {}
+    for x in shards.where(holds).select("file", "at").collect():
+        places.setdefault(x["file"], []).append(x["at"])
+    spark, schema = shards.sparkSession, "doc_id long, ids array<long>"
+    if not places:
+        return spark.createDataFrame([], schema)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, data in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+                for at in places[file]:
+                    shard = Shard(data.as_buffer(), at)
+                    for key, doc in zip(wanted.tolist(), shard.find(wanted).tolist(), strict=True):
+                        while 0 <= doc < len(shard.keys) and shard.keys[doc] == key:
+                            a, b = shard.span(doc)
+                            ids = pa.array([shard.ids[a:b].astype(np.int64)], pa.list_(pa.int64()))
+                            yield pa.record_batch({"doc_id": pa.array([key], pa.int64()), "ids": ids})
+                            doc += 1
+
+    files = spark.read.format("binaryFile").load(sorted(places)).select("path", "content")
+    return files.mapInArrow(look_up, schema)
+
+
 def encoded_documents(spark, folder: str) -> DataFrame:
     """Write the whole ``documents`` table as token files and read every document back by its key."""
     path = run_dir(spark, "token-files")
