@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.contract import EARTH_RADIUS_KM
 from tidemark.functions import chord_for_km, haversine_km, unit_vector
 from tidemark.operators.components import connected_components
-from tidemark.session import cut_lineage
+from tidemark.session import cut_lineage, materialize
 
 _SPLIT = 4
 _REACH = range(-2, 3)
@@ -55,11 +55,16 @@ def same_place_records(sites: DataFrame, distance_km: float = 0.5) -> DataFrame:
 
 def _links(cells: DataFrame, placed: DataFrame, reach: float, distance_km: float) -> DataFrame:
     """Pairs ``a``, ``b`` of cells that hold points within the distance; ``reach`` is the distance in fine edges."""
+    # A name in a single cell, as most are, links nothing.
+    several = cells.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name")
+    cells = materialize(cells.join(several, "name"), "cells_of_places")
     offsets = [(x, y, z) for x in _REACH for y in _REACH for z in _REACH if (x, y, z) > (0, 0, 0)]
     offset = F.explode(F.array(*[F.array(*map(F.lit, o)) for o in offsets]))
     near = cells.select("*", offset.alias("o")).select(
         "name", F.col("node").alias("a"), *[(F.col(f"c{x}") + F.col("o")[i]).alias(f"c{x}") for i, x in enumerate("xyz")])
-    near = near.join(cells.withColumnRenamed("node", "b"), ["name", "cx", "cy", "cz"]).select("a", "b")
+    # Each cell has many neighbours to look up: far too many rows to broadcast, though the planner can't tell.
+    near = near.hint("merge").join(cells.withColumnRenamed("node", "b"), ["name", "cx", "cy", "cz"]).select("a", "b")
+    near = materialize(near, "near_cells")
 
     def side(df: DataFrame, s: str) -> DataFrame:
         return df.select(*[F.col(c).alias(s if c == "node" else f"{s}_{c}") for c in df.columns if c != "me"])
