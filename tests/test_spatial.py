@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tidemark.contract import EARTH_RADIUS_KM
+from tidemark.operators import nearest
 from tidemark.operators.nearest import far_candidates, nearest_neighbour, radius_count
 
 
@@ -148,3 +150,22 @@ def test_radius_count_property(spark, pts, radius, split):
     df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pts)], "k BIGINT, lat DOUBLE, lon DOUBLE")
     got = {r.k: r.n_within for r in radius_count(df, "k", radius, 6371.0088, split=split).collect()}
     assert got == _brute_counts(pts, radius)
+
+
+def test_radius_count_across_poles_date_line_and_groups(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "_LOCATIONS_AT_ONCE", 20)
+    rnd = random.Random(31)
+    areas = [(89.7, 90, -180, 180), (-90, -89.8, -180, 180), (10, 10.2, 179.8, 180.2), (49, 49.3, -123.5, -123.1)]
+    pts = [(rnd.uniform(a, b), rnd.uniform(c, d)) for a, b, c, d in areas for _ in range(60)]
+    df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pts)], "k BIGINT, lat DOUBLE, lon DOUBLE")
+    got = {r.k: r.n_within for r in radius_count(df, "k", 15.0, 6371.0088).collect()}
+    assert got == _brute_counts(pts, 15.0)
+
+
+def test_radius_count_compares_few_pairs(monkeypatch):
+    compared, within = [], nearest._within
+    monkeypatch.setattr(nearest, "_within", lambda *a: compared.append(len(a[0])) or within(*a))
+    rnd = np.random.default_rng(4)
+    lat, lon = rnd.uniform(49, 49.4, 20_000), rnd.uniform(-124, -123.4, 20_000)
+    found = nearest._counts_within(lat, lon, np.ones(20_000, "int64"), np.ones(20_000, bool), 15.0, 6371.0088, None)
+    assert sum(compared) < 0.1 * found.sum()
