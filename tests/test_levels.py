@@ -54,3 +54,13 @@ def test_median_of_extreme_spreads(spark):
     ):
         df = spark.createDataFrame([(v,) for v in values], "a DOUBLE")
         assert stats.median_map(stats.exact_medians(df, ["a"])) == {"a": median}
+
+
+def test_few_levels_still_unfold_in_many_tasks(spark):
+    df = spark.range(2000).select(F.col("id").alias("record_no"), F.lit("a").alias("region"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = features.one_hot_long(df, ["region"]).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(t["count"] for t in tasks) == 2000 and max(t["count"] for t in tasks) < 1000
