@@ -169,3 +169,8 @@ def test_radius_count_compares_few_pairs(monkeypatch):
     lat, lon = rnd.uniform(49, 49.4, 20_000), rnd.uniform(-124, -123.4, 20_000)
     found = nearest._counts_within(lat, lon, np.ones(20_000, "int64"), np.ones(20_000, bool), 15.0, 6371.0088, None)
     assert sum(compared) < 0.1 * found.sum()
+
+
+def test_radius_count_deals_its_work_whatever_the_size_in_bytes(spark):
+    df = spark.createDataFrame([(i, 49.0 + i / 100, -123.0) for i in range(20)], "k BIGINT, lat DOUBLE, lon DOUBLE")
+    assert "REPARTITION_BY_NUM" in radius_count(df, "k", 15.0)._jdf.queryExecution().executedPlan().toString()
