@@ -44,3 +44,10 @@ def test_published_table_has_no_indicators_or_helpers(table):
     names = jobs.published_columns(table)
     assert jobs.KEY not in names and not [c for c in names if c.endswith("_levels")]
     assert {"site_id", "latitude", C.TARGET} <= set(names)
+
+
+def test_medians_read_neighbour_counts_that_are_written(spark, small_dir, monkeypatch):
+    plans, fill = [], jobs.fill_late_features
+    monkeypatch.setattr(jobs, "fill_late_features", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or fill(df))
+    jobs.build_feature_table(queries._materialised_merged(spark, small_dir))
+    assert len(plans) == 1 and "Join" not in plans[0]
