@@ -54,3 +54,30 @@ def test_sentinels_are_faulty_and_ordinary_values_are_not(spark):
     assert abs(a.clean_mean - sum(sound) / len(sound)) < 1e-9
     assert (found["flat", "temp"].n_faulty, found["flat", "temp"].clean_mean) == (1, 7.0)
     assert found["flat", "sal"].clean_mean == 30.0
+
+
+def test_screening_writes_the_values_once(spark):
+    at = datetime(2023, 5, 1)
+    rows = [(f"s{i % 3}", at + timedelta(hours=i), float(i % 7), 30.0 + i % 4) for i in range(120)]
+    marked = screening.mark_faults(spark.createDataFrame(rows, "station STRING, time TIMESTAMP_NTZ, temp DOUBLE, sal DOUBLE"))
+    plan = marked._jdf.queryExecution().optimizedPlan().toString()
+    # Medians and spreads are met in place: one written table, and no copy of it in between.
+    assert len({file.rsplit("/", 1)[0] for file in marked.inputFiles()}) == 1
+    assert plan.count("strategy=broadcast") == 2
+    assert marked.count() == 240
+
+
+def test_one_batch_of_readings_needs_no_merging(spark):
+    folder, out = (tempfile.mkdtemp(prefix="tidemark-ingest-") for _ in range(2))
+    stations = spark.createDataFrame([("a", "Water_Temp", "tsg")], "station STRING, temp_var STRING, sal_var STRING")
+    at = datetime(2024, 2, 1)
+
+    def ingest(day: int) -> list:
+        rows = [("a", at, 1.0 + day, 2.0, at + timedelta(days=day))] * 2
+        spark.createDataFrame(rows, READINGS).write.mode("append").parquet(folder)
+        table = spark.read.parquet(folder)
+        found = readings.ingest_station_readings(spark, readings.telemetry_stream(spark, folder, table.schema), stations, out)
+        return [found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate"), [tuple(x) for x in found.collect()]]
+
+    assert ingest(0) == [0, [("a", at, 1.0, 2.0, at, 2)]]
+    assert ingest(1) == [1, [("a", at, 2.0, 2.0, at + timedelta(days=1), 4)]]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.stats import exact_medians, long_values
-from tidemark.session import cut_lineage
+from tidemark.session import materialize
 
 GROUP = ["station", "year", "measure"]
 
@@ -21,12 +21,15 @@ def mark_faults(readings: DataFrame, allowed: float = 10.0) -> DataFrame:
     left out.
     """
     yearly = readings.withColumn("year", F.year("time"))
-    values = cut_lineage(
-        long_values(yearly, ["temp", "sal"], ["station", "year", "time"]).withColumnsRenamed({"feature": "measure", "v": "value"}))
-    medians = exact_medians(values, ["value"], GROUP).drop("feature")
-    apart = cut_lineage(values.join(medians, GROUP).withColumn("distance", F.abs(F.col("value") - F.col("median"))))
-    spreads = exact_medians(apart, ["distance"], GROUP).select(*GROUP, F.col("median").alias("spread"))
-    return apart.join(spreads, GROUP).withColumn("is_faulty", F.col("distance") > F.lit(float(allowed)) * F.col("spread"))
+    values = materialize(
+        long_values(yearly, ["temp", "sal"], ["station", "year", "time"]).withColumnsRenamed({"feature": "measure", "v": "value"}),
+        "telemetry-values")
+    # The driver has held the medians, one for each group, so every task can hold them too.
+    medians = exact_medians(values, ["value"], GROUP, stored=True).drop("feature")
+    apart = values.join(F.broadcast(medians), GROUP).withColumn("distance", F.abs(F.col("value") - F.col("median")))
+    spreads = exact_medians(apart, ["distance"], GROUP, stored=True).select(*GROUP, F.col("median").alias("spread"))
+    return apart.join(F.broadcast(spreads), GROUP).withColumn(
+        "is_faulty", F.col("distance") > F.lit(float(allowed)) * F.col("spread"))
 
 
 def faults_by_year(marked: DataFrame) -> DataFrame:

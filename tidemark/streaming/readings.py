@@ -11,6 +11,8 @@ and the summed counts, a bounded aggregation that Spark partitions by key.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +73,9 @@ def ingest_station_readings(
 
 def final_readings(spark: SparkSession, out_dir: str) -> DataFrame:
     inc = spark.read.parquet(f"{out_dir}/increments")
+    if len({posixpath.dirname(file) for file in inc.inputFiles()}) == 1:
+        # A batch holds each key once, so there is nothing to merge yet.
+        return inc.select("station", "time", "temp", "sal", "received_at", F.col("n_copies").cast("bigint").alias("n_copies"))
     return inc.groupBy("station", "time").agg(
         F.max(F.struct("received_at", "temp", "sal")).alias("_w"), F.sum("n_copies").alias("n_copies")
     ).select("station", "time", F.col("_w.temp").alias("temp"), F.col("_w.sal").alias("sal"),
