@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 
-from tidemark.operators import features
+from tidemark.operators import features, models
 
 
 def test_clustering_starts_take_few_tasks(spark, monkeypatch):
@@ -13,3 +13,15 @@ def test_clustering_starts_take_few_tasks(spark, monkeypatch):
     sites = spark.createDataFrame([(i, 48.0 + i % 7, -120.0 - i % 5) for i in range(70)], "record_no INT, latitude DOUBLE, longitude DOUBLE")
     assert features.spatial_clusters(sites, k=3, starts=2).where("spatial_cluster_id is not null").count() == 70
     assert parts == [1, 1]
+
+
+def test_boosted_fits_take_few_tasks_and_forests_keep_theirs(spark, monkeypatch):
+    class Counter:
+        def fit(self, rows):
+            return rows.rdd.getNumPartitions()
+
+    monkeypatch.setattr(models, "estimator", lambda name: Counter())
+    rows = spark.range(100).repartition(6)
+    assert models.fit_member("gbt_deep", rows, 100) == 1
+    assert models.fit_member("gbt_deep", rows, 3 * models.BOOSTED_TASK_ROWS) == 3
+    assert models.fit_member(models.FOREST, rows, 100) == 6
