@@ -25,3 +25,15 @@ def test_boosted_fits_take_few_tasks_and_forests_keep_theirs(spark, monkeypatch)
     assert models.fit_member("gbt_deep", rows, 100) == 1
     assert models.fit_member("gbt_deep", rows, 3 * models.BOOSTED_TASK_ROWS) == 3
     assert models.fit_member(models.FOREST, rows, 100) == 6
+
+
+def test_forests_take_no_more_tasks_than_cores_or_rows_need(spark, monkeypatch):
+    class Counter:
+        def fit(self, rows):
+            return rows.rdd.getNumPartitions()
+
+    monkeypatch.setattr(models, "estimator", lambda name: Counter())
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(1000).repartition(5 * cores)
+    assert models.fit_member(models.FOREST, rows, 1000) == cores
+    assert models.fit_member(models.FOREST, rows, 2 * cores * models.FOREST_TASK_ROWS) == 2 * cores
