@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import Vectors
 
 from tidemark.operators import features, models
 
@@ -37,3 +38,11 @@ def test_forests_take_no_more_tasks_than_cores_or_rows_need(spark, monkeypatch):
     rows = spark.range(1000).repartition(5 * cores)
     assert models.fit_member(models.FOREST, rows, 1000) == cores
     assert models.fit_member(models.FOREST, rows, 2 * cores * models.FOREST_TASK_ROWS) == 2 * cores
+
+
+def test_rows_keep_their_nodes_while_a_forest_grows(spark):
+    rows = spark.createDataFrame([(float(i % 9), Vectors.dense(i % 9, i % 4)) for i in range(90)], ["label", "features"]).coalesce(1)
+    forest = models.estimator(models.FOREST)
+    assert forest.getCacheNodeIds()
+    plain = forest.copy({forest.cacheNodeIds: False})
+    assert forest.fit(rows).toDebugString == plain.fit(rows).toDebugString
