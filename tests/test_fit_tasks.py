@@ -40,6 +40,23 @@ def test_forests_take_no_more_tasks_than_cores_or_rows_need(spark, monkeypatch):
     assert models.fit_member(models.FOREST, rows, 2 * cores * models.FOREST_TASK_ROWS) == 2 * cores
 
 
+def test_forests_that_grow_side_by_side_share_the_cores(spark, monkeypatch):
+    tasks = []
+
+    class Forest:
+        def fit(self, rows):
+            tasks.append(rows.rdd.getNumPartitions())
+            raise ValueError("only the tasks are of interest here")
+
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(models, "estimator", lambda name: Forest())
+    monkeypatch.setattr(models, "cut_lineage", lambda df: df.repartition(4 * cores))
+    rows = spark.range(400).selectExpr("id", "double(id % 7) x", "double(id % 5) y")
+    models.cross_val_predict(rows, "id", ["x"], "y", [models.FOREST], k=4, skip_failures=True)
+    assert len(tasks) == 4
+    assert max(tasks) <= -(-cores // 4)
+
+
 def test_rows_keep_their_nodes_while_a_forest_grows(spark):
     rows = spark.createDataFrame([(float(i % 9), Vectors.dense(i % 9, i % 4)) for i in range(90)], ["label", "features"]).coalesce(1)
     forest = models.estimator(models.FOREST)
